@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
+#: JSON white space.
+JSON_SPACE = " \t\n\r"
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
@@ -17,7 +18,8 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     anything but an object.  The shape test rejects trailing text that the
     JSON reader would silently ignore.
     """
-    shape = text.rlike(_OBJECT_SHAPE)
+    trimmed = F.trim(text, F.lit(JSON_SPACE))
+    shape = trimmed.startswith("{") & trimmed.endswith("}")
     clean = parsed.isNotNull() & parsed["_corrupt"].isNull()
     return (F.when(text.isNull(), F.lit(False))
             .when(clean, shape)

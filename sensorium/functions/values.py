@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Characters ignored around a value.
+WHITE_SPACE = " \t\n\r\f\u000b"
 #: A plain decimal number: sign, digits, optional point, optional exponent.
 DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 #: Not-a-number and infinities, any case and sign.
@@ -19,7 +21,7 @@ def parse_number(raw: Column) -> Column:
     (any case and sign) give NaN and the infinities; text such as ``1,5``,
     units or states gives NULL.
     """
-    text = F.regexp_replace(raw, r"^\s+|\s+$", "")
+    text = F.trim(raw, F.lit(WHITE_SPACE))
     return (F.when(text.rlike(DECIMAL), text.try_cast("double"))
             .when(text.rlike(NAN), F.lit(float("nan")))
             .when(text.rlike(INFINITY),

@@ -62,8 +62,13 @@ def explode_samples(envelopes: DataFrame, *envelope_cols: str) -> DataFrame:
     missing, null or empty ``data`` yields no rows.
     """
     keep = ["kafka_partition", "kafka_offset", *_passthrough(envelopes, "arrival_time"), *envelope_cols]
-    return (envelopes.filter(F.col("parsed"))
-            .select(*keep, F.col("ts").alias("envelope_ts"), F.posexplode("data").alias("pos", "s")))
+    # ``data`` is already NULL for unparsed messages.  A filter on ``parsed``,
+    # or the non-empty filter Spark infers for a plain ``posexplode``, would be
+    # pushed below the projection and parse the JSON again; the outer form
+    # plus a filter on the generated position keeps one parse per message.
+    exploded = envelopes.select(*keep, F.col("ts").alias("envelope_ts"),
+                                F.posexplode_outer("data").alias("pos", "s"))
+    return exploded.filter(F.col("pos").isNotNull())
 
 
 def resolved_ts(sample_ts: Column, envelope_ts: Column, fallback: bool = True) -> Column:

@@ -18,6 +18,7 @@ from sensorium import schemas
 from sensorium.functions.json import is_json_object
 from sensorium.functions.keys import registry_key
 from sensorium.operators.joins import small_side
+from sensorium.session import ship_package
 
 KEY = ["tenant_id", "dsn", "metric"]
 REGISTRY_COLUMNS = ["tenant_id", "dsn", "metric", "dn", "load_id", "redis_key"]
@@ -109,6 +110,7 @@ def resolve_misses_with(misses: DataFrame, fetch: Callable[[str, str, str], str
             out["found"] = [x != "0" for x in dns]
             yield out
 
+    ship_package(misses.sparkSession)
     return misses.select(*KEY).mapInPandas(ask, FETCH_SCHEMA)
 
 

@@ -30,7 +30,8 @@ def build_session(master: str | None = None, app_name: str = "sensorium",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
@@ -76,3 +77,31 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (like ``--py-files``).
+
+    Needed only by operators that run Python on executors (evaluators,
+    lookup-service fetchers, stateful evaluators).  The package is zipped once
+    per session into the work folder and added with ``addPyFile``.
+    """
+    import zipfile
+
+    import sensorium
+
+    sc = spark.sparkContext
+    if getattr(sc, "_sensorium_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(sensorium.__file__))
+    target = new_work_dir(spark, "pyfiles")
+    local = target[len("file:"):] if target.startswith("file:") else target
+    archive = os.path.join(local, "sensorium.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._sensorium_shipped = True

@@ -26,9 +26,25 @@ def _as_messages(records: DataFrame) -> DataFrame:
     )
 
 
+def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Spread a small input over all cores before heavy per-row work.
+
+    When a scan yields fewer partitions than the session's default
+    parallelism (a small table stored in few row groups), JSON parsing would
+    run on only that many cores; a round-robin repartition of the raw rows
+    fixes that at the price of a small shuffle.  A large input already has
+    more scan partitions than cores and is left alone, so no shuffle is added
+    at scale.
+    """
+    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_message_table(spark: SparkSession, base_dir: str, topic: str = "dn_messages") -> DataFrame:
     """Stored records of a topic as a batch table."""
-    return _as_messages(spark.read.parquet(table_path(base_dir, topic)))
+    return spread(_as_messages(spark.read.parquet(table_path(base_dir, topic))))
 
 
 STORED_RECORD_SCHEMA = "kafka_offset BIGINT, kafka_partition INT, msg_key STRING, value STRING, arrival_time TIMESTAMP"

@@ -23,7 +23,7 @@ def parse_registry_documents(documents: DataFrame) -> DataFrame:
         F.from_json("body", schemas.REGISTRY_DOCUMENT_TEXT, schemas.JSON_OPTIONS).alias("_d"))
     readable = is_json_object(F.col("body"), F.col("_d")) & F.col("_d.data").isNotNull()
     return parsed.select("load_id", "fetched_at", "body", readable.alias("readable"),
-                         F.col("_d.data").alias("data"))
+                         F.when(readable, F.col("_d.data")).alias("data"))
 
 
 def read_registry(documents: DataFrame) -> DataFrame:
@@ -32,9 +32,9 @@ def read_registry(documents: DataFrame) -> DataFrame:
     ``position`` is the element's 0-based index; ``tenant_id`` is the decimal
     text of ``tenantId``, quoted or not; missing fields are NULL.
     """
-    docs = parse_registry_documents(documents).filter(F.col("readable"))
-    entries = docs.select("load_id", "fetched_at", F.posexplode("data").alias("position", "e"))
-    return entries.filter(F.col("e").isNotNull()).select(
+    docs = parse_registry_documents(documents)
+    entries = docs.select("load_id", "fetched_at", F.posexplode_outer("data").alias("position", "e"))
+    return entries.filter(F.col("position").isNotNull() & F.col("e").isNotNull()).select(
         "load_id", "fetched_at", F.col("position").cast("int").alias("position"),
         F.col("e.tenantId").alias("tenant_id"), F.col("e.dsn").alias("dsn"),
         F.col("e.metricName").alias("metric"), F.col("e.dn").alias("dn"))
