@@ -169,7 +169,7 @@ typed AS (
   FROM elems)
 SELECT kafka_partition, kafka_offset, arrival_time, pos,
        coalesce(CAST(tid AS VARCHAR), '0') AS tenant_id,
-       upper(dn_text) AS dn, coalesce(sample_ts, env_ts, 0) AS ts_ms, metric, raw_value,
+       dn_text, upper(dn_text) AS dn, coalesce(sample_ts, env_ts, 0) AS ts_ms, metric, raw_value,
        CASE WHEN null_sample THEN 'null_sample'
             WHEN dn_text IS NULL OR dn_text = '' OR dn_text = '0' THEN 'no_dn'
             WHEN NOT regexp_full_match(dn_text, '[0-9a-fA-F]{32}') THEN 'bad_dn'
@@ -243,3 +243,16 @@ REJECT_SUMMARY_SQL = (
     "SELECT CAST(CAST(arrival_time AT TIME ZONE 'UTC' AS DATE) AS VARCHAR) AS day, reason, count(*)::BIGINT AS n "
     "FROM r GROUP BY 1, 2")
 WITH_DAY_SQL = _over_points("SELECT DISTINCT ts_ms, day FROM points")
+
+DECODE_HEX_DNS_SQL = ("WITH s AS (" + DN_SAMPLES_SQL + ")\n"
+                      "SELECT DISTINCT dn_text, CASE WHEN regexp_full_match(dn_text, '[0-9a-fA-F]{32}') "
+                      "THEN upper(dn_text) END AS dn_hex FROM (SELECT dn_text FROM s "
+                      "WHERE reason IS DISTINCT FROM 'null_sample') WHERE dn_text IS NOT NULL")
+
+SPLIT_DNS_SQL = ("WITH h AS (SELECT DISTINCT dn_hex FROM (" + DECODE_HEX_DNS_SQL + ") WHERE dn_hex IS NOT NULL),\n"
+                 "u AS (SELECT dn_hex, ('0x' || substr(dn_hex, 1, 8))::BIGINT AS t_u, ('0x' || substr(dn_hex, 9, 8))::BIGINT AS th_u,\n"
+                 "      ('0x' || substr(dn_hex, 17, 8))::BIGINT AS hi_u, ('0x' || substr(dn_hex, 25, 8))::BIGINT AS lo_u FROM h)\n"
+                 "SELECT dn_hex, (CASE WHEN t_u >= 2147483648 THEN t_u - 4294967296 ELSE t_u END)::INT AS tenant,\n"
+                 "       (CASE WHEN th_u >= 2147483648 THEN th_u - 4294967296 ELSE th_u END)::INT AS thing,\n"
+                 "       ((CASE WHEN hi_u >= 2147483648 THEN hi_u - 4294967296 ELSE hi_u END) * 4294967296 + lo_u)::BIGINT\n"
+                 "         AS component FROM u")

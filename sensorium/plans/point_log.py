@@ -70,3 +70,51 @@ def encode_dns(spark: SparkSession, base_dir: str) -> DataFrame:
     hex_dn = dnf.encode_hex(F.col("tenant"), F.col("thing_id"), F.col("component_id"))
     return triples.select("tenant", "thing_id", "component_id", F.unhex(hex_dn).alias("dn_bin"),
                           hex_dn.alias("dn_hex"), F.base64(F.unhex(hex_dn)).alias("dn_b64"))
+
+
+# Reference SQL (DuckDB) over the stored ``point_log`` table, used by the tests.
+
+READ_POINT_LOG_SQL = r"""
+WITH t AS (
+  SELECT string_split_regex(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS tok FROM point_log),
+v AS (
+  SELECT list_transform(tok, lambda x: substr(x, strpos(x, ':') + 1)) AS val FROM t
+  WHERE len(tok) = 5 AND list_bool_and(list_transform(tok, lambda x: strpos(x, ':') > 0))),
+typed AS (
+  SELECT val[1] AS tenant_id,
+         CASE WHEN regexp_full_match(val[2], '[+-]?[0-9]+') THEN TRY_CAST(val[2] AS BIGINT) END AS ts_ms,
+         CASE WHEN regexp_full_match(val[3], '[+-]?[0-9]+') THEN TRY_CAST(val[3] AS BIGINT) END AS component_id,
+         CASE WHEN regexp_full_match(val[4], '[+-]?[0-9]+') THEN TRY_CAST(val[4] AS INTEGER) END AS thing_id,
+         val[5] AS dn
+  FROM v)
+SELECT tenant_id, ts_ms, component_id, thing_id, dn FROM typed
+WHERE tenant_id <> '' AND ts_ms IS NOT NULL AND component_id IS NOT NULL AND thing_id IS NOT NULL AND dn <> ''
+"""
+
+POINT_LOG_REPORT_SQL = r"""
+WITH p AS (SELECT *, CAST(CAST(epoch_ms(ts_ms) AS DATE) AS VARCHAR) AS day FROM (""" + READ_POINT_LOG_SQL + r""")),
+lt AS (SELECT thing_id, arg_max(tenant_id, (ts_ms, tenant_id)) AS tenant_id,
+              CAST(CAST(epoch_ms(max(ts_ms)) AS DATE) AS VARCHAR) AS day FROM p GROUP BY thing_id),
+lc AS (SELECT component_id, arg_max(tenant_id, (ts_ms, tenant_id)) AS tenant_id,
+              CAST(CAST(epoch_ms(max(ts_ms)) AS DATE) AS VARCHAR) AS day FROM p GROUP BY component_id)
+SELECT 'points_total' AS stat, NULL::VARCHAR AS tenant_id, NULL::VARCHAR AS day, count(*)::BIGINT AS n FROM p
+UNION ALL SELECT 'points_by_tenant', tenant_id, NULL, count(*) FROM p GROUP BY tenant_id
+UNION ALL SELECT 'points_by_tenant_day', tenant_id, day, count(*) FROM p GROUP BY tenant_id, day
+UNION ALL SELECT 'points_by_day', NULL, day, count(*) FROM p GROUP BY day
+UNION ALL SELECT 'distinct_dns', NULL, NULL, count(DISTINCT dn) FROM p
+UNION ALL SELECT 'distinct_things', NULL, NULL, count(DISTINCT thing_id) FROM p
+UNION ALL SELECT 'last_seen_things_by_day', NULL, day, count(*) FROM lt GROUP BY day
+UNION ALL SELECT 'last_seen_things_by_tenant_day', tenant_id, day, count(*) FROM lt GROUP BY tenant_id, day
+UNION ALL SELECT 'last_seen_components_by_tenant_day', tenant_id, day, count(*) FROM lc GROUP BY tenant_id, day
+"""
+
+ENCODE_DNS_SQL = r"""
+WITH t AS (
+  SELECT DISTINCT TRY_CAST(tenant_id AS INTEGER) AS tenant, thing_id, component_id
+  FROM (""" + READ_POINT_LOG_SQL + r""")
+  WHERE regexp_full_match(tenant_id, '[+-]?[0-9]+') AND TRY_CAST(tenant_id AS INTEGER) IS NOT NULL),
+h AS (
+  SELECT *, lpad(hex(tenant::BIGINT & 4294967295), 8, '0') || lpad(hex(thing_id::BIGINT & 4294967295), 8, '0')
+            || lpad(hex(component_id), 16, '0') AS dn_hex FROM t)
+SELECT tenant, thing_id, component_id, unhex(dn_hex) AS dn_bin, dn_hex, to_base64(unhex(dn_hex)) AS dn_b64 FROM h
+"""

@@ -173,3 +173,41 @@ def apply_stateful_evaluator(spark: SparkSession, base_dir: str) -> DataFrame:
     folder, stream = _replayed(spark, base_dir, "stateful-evaluator")
     snapshot = alarm_ops.load_rules(read_table(spark, base_dir, "rule_entries"))
     return stateful.run_stateful_evaluator(stream, snapshot, folder)
+
+
+# Reference SQL (DuckDB) for the final tables of the streaming jobs.
+
+def _over_dn_points(select: str) -> str:
+    from sensorium.plans.dn_points import DN_POINTS_SQL
+    return "WITH points AS (" + DN_POINTS_SQL + ")\n" + select
+
+
+RUNNING_COUNTS_SQL = _over_dn_points(
+    "SELECT 'total' AS stat, NULL::VARCHAR AS tenant_id, NULL::VARCHAR AS day, NULL::BIGINT AS component_id, "
+    "count(*)::BIGINT AS n FROM points\n"
+    "UNION ALL SELECT 'tenant', tenant_id, NULL, NULL, count(*) FROM points GROUP BY tenant_id\n"
+    "UNION ALL SELECT 'tenant_day', tenant_id, day, NULL, count(*) FROM points GROUP BY tenant_id, day\n"
+    "UNION ALL SELECT 'day', NULL, day, NULL, count(*) FROM points GROUP BY day\n"
+    "UNION ALL SELECT 'component', NULL, NULL, component_id, count(*) FROM points GROUP BY component_id")
+
+RUNNING_DISTINCTS_SQL = _over_dn_points(
+    "SELECT 'dns' AS stat, NULL::VARCHAR AS tenant_id, NULL::VARCHAR AS day, count(DISTINCT dn)::BIGINT AS n "
+    "FROM points\n"
+    "UNION ALL SELECT 'things', NULL, NULL, count(DISTINCT thing_id) FROM points\n"
+    "UNION ALL SELECT 'things_day', NULL, day, count(DISTINCT thing_id) FROM points GROUP BY day\n"
+    "UNION ALL SELECT 'things_tenant_day', tenant_id, day, count(DISTINCT thing_id) FROM points "
+    "GROUP BY tenant_id, day\n"
+    "UNION ALL SELECT 'components_tenant_day', tenant_id, day, count(DISTINCT component_id) FROM points "
+    "GROUP BY tenant_id, day")
+
+WRITE_COUNTERS_SQL = _over_dn_points(
+    "SELECT 'htstream:total:dp' AS key, count(*)::BIGINT AS total FROM points\n"
+    "UNION ALL SELECT 'htstream:total:dp:tenanid:' || tenant_id, count(*) FROM points GROUP BY tenant_id\n"
+    "UNION ALL SELECT 'htstream:total:dp:tenantid:' || tenant_id || ':date:' || day, count(*) FROM points "
+    "GROUP BY tenant_id, day\n"
+    "UNION ALL SELECT 'htstream:total:dp:date:' || day, count(*) FROM points GROUP BY day\n"
+    "UNION ALL SELECT 'htstream:total:dp:compid:' || component_id, count(*) FROM points GROUP BY component_id")
+
+WRITE_MEMBERS_SQL = _over_dn_points(
+    "SELECT DISTINCT 'htstream:unique:thingid:tenantid:' || tenant_id || ':date:' || day AS set_key, "
+    "tenant_id, day, thing_id FROM points")
