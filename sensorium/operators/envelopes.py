@@ -71,6 +71,21 @@ def explode_samples(envelopes: DataFrame, *envelope_cols: str) -> DataFrame:
     return exploded.filter(F.col("pos").isNotNull())
 
 
+def explode_elements(envelopes: DataFrame, *envelope_cols: str) -> DataFrame:
+    """One row per data element of a parsed envelope (with ``pos``) and one
+    row per unparsable message (``pos`` NULL, its text in ``raw``).
+
+    Points and rejects then come from a single scan and parse.  Only
+    unparsable messages carry their text, so sample rows stay small.
+    """
+    keep = ["kafka_partition", "kafka_offset", *_passthrough(envelopes, "arrival_time"), *envelope_cols]
+    exploded = envelopes.select(
+        *keep, F.col("ts").alias("envelope_ts"), "parsed",
+        F.when(~F.col("parsed"), F.col("value")).alias("raw"),
+        F.posexplode_outer("data").alias("pos", "s"))
+    return exploded.filter(F.col("pos").isNotNull() | ~F.col("parsed"))
+
+
 def resolved_ts(sample_ts: Column, envelope_ts: Column, fallback: bool = True) -> Column:
     """Event time of a sample: its own ``ts``, else the envelope's, else 0."""
     if fallback:
@@ -96,14 +111,15 @@ def filter_identified(envelopes: DataFrame) -> DataFrame:
 
 
 def classify_dn_samples(envelopes: DataFrame, ts_fallback: bool = True) -> DataFrame:
-    """Every data element of a parsed envelope with its decoded point columns
-    and ``reason``: NULL for a point, else the first of null_sample, no_dn,
-    bad_dn, bad_ts that applies."""
-    s = explode_samples(envelopes, "tid")
+    """Every data element of a parsed envelope, and every unparsable message,
+    with decoded point columns and ``reason``: NULL for a point, else the
+    first of bad_json, null_sample, no_dn, bad_dn, bad_ts that applies."""
+    s = explode_elements(envelopes, "tid")
     text = F.col("s.dn")
     hex_dn = dn.hex_dn(text)
     ts_ms = resolved_ts(F.col("s.ts"), F.col("envelope_ts"), ts_fallback)
-    reason = (F.when(F.col("s").isNull(), F.lit("null_sample"))
+    reason = (F.when(~F.col("parsed"), F.lit("bad_json"))
+              .when(F.col("s").isNull(), F.lit("null_sample"))
               .when(text.isNull() | (text == "") | (text == "0"), F.lit("no_dn"))
               .when(hex_dn.isNull(), F.lit("bad_dn"))
               .when(~valid_ts(ts_ms), F.lit("bad_ts")))
@@ -112,12 +128,12 @@ def classify_dn_samples(envelopes: DataFrame, ts_fallback: bool = True) -> DataF
         F.coalesce(F.col("tid").cast("string"), F.lit("0")).alias("tenant_id"),
         hex_dn.alias("dn"), ts_ms.alias("ts_ms"),
         F.col("s.k").alias("metric"), F.col("s.v").alias("raw_value"),
-        reason.alias("reason"))
+        reason.alias("reason"), "raw")
     return staged.select(
         "kafka_partition", "kafka_offset", *_passthrough(staged, "arrival_time"), "pos", "tenant_id",
         F.when(F.col("reason").isNull(), dn.thing_of(F.col("dn"))).alias("thing_id"),
         F.when(F.col("reason").isNull(), dn.component_of(F.col("dn"))).alias("component_id"),
-        "dn", "ts_ms", "metric", "raw_value", "reason")
+        "dn", "ts_ms", "metric", "raw_value", "reason", "raw")
 
 
 def points_of(classified: DataFrame) -> DataFrame:
@@ -134,20 +150,17 @@ def flatten_dn_points(envelopes: DataFrame, ts_fallback: bool = True) -> DataFra
     return points_of(classify_dn_samples(envelopes, ts_fallback))
 
 
-def rejects_of(envelopes: DataFrame, classified: DataFrame) -> DataFrame:
-    """Unparsable messages (``bad_json``, raw value kept) and rejected samples."""
-    extra = ["arrival_time"] if "arrival_time" in envelopes.columns else []
-    bad_messages = envelopes.filter(~F.col("parsed")).select(
-        "kafka_partition", "kafka_offset", F.lit(None).cast("int").alias("pos"),
-        F.lit("bad_json").alias("reason"), F.col("value").alias("raw"), *extra)
-    bad_samples = classified.filter(F.col("reason").isNotNull()).select(
-        "kafka_partition", "kafka_offset", "pos", "reason", F.lit(None).cast("string").alias("raw"), *extra)
-    return bad_messages.unionByName(bad_samples)
+def rejects_of(classified: DataFrame) -> DataFrame:
+    """The rejects of a classified frame: unparsable messages (``pos`` NULL,
+    raw text kept) and rejected samples."""
+    extra = ["arrival_time"] if "arrival_time" in classified.columns else []
+    return (classified.filter(F.col("reason").isNotNull())
+            .select("kafka_partition", "kafka_offset", "pos", "reason", "raw", *extra))
 
 
 def split_rejects(envelopes: DataFrame, ts_fallback: bool = True) -> DataFrame:
     """Quarantine: one row per unparsable message and per rejected sample."""
-    return rejects_of(envelopes, classify_dn_samples(envelopes, ts_fallback))
+    return rejects_of(classify_dn_samples(envelopes, ts_fallback))
 
 
 def reject_summary(rejects: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from sensorium import schemas
 from sensorium.functions import device_numbers as dnf
 from sensorium.functions.json import is_json_object
 from sensorium.functions.time import day_of, valid_ts
-from sensorium.operators.envelopes import _passthrough, explode_samples, resolved_ts
+from sensorium.operators.envelopes import _passthrough, explode_elements, explode_samples, resolved_ts
 from sensorium.operators.registry import lookup_device_numbers
 
 POINT_COLUMNS = list(schemas.POINT_COLUMNS)
@@ -40,30 +40,34 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
     )
 
 
-def plain_samples(envelopes: DataFrame) -> DataFrame:
-    """Every data element of a parsed envelope with its lookup key."""
-    s = explode_samples(envelopes, "tid", "dsn")
+def plain_samples(envelopes: DataFrame, with_messages: bool = False) -> DataFrame:
+    """Every data element of a parsed envelope with its lookup key; with
+    ``with_messages`` also one row per unparsable message (``pos`` NULL)."""
+    s = explode_elements(envelopes, "tid", "dsn") if with_messages else explode_samples(envelopes, "tid", "dsn")
+    extra = ["parsed", "raw"] if with_messages else []
     return s.select("kafka_partition", "kafka_offset", *_passthrough(s, "arrival_time"), "pos",
                     F.col("tid").alias("tenant_id"), "dsn", F.col("s.k").alias("metric"),
                     F.col("s.v").alias("raw_value"), F.col("s.ts").alias("sample_ts"), "envelope_ts",
-                    F.col("s").isNull().alias("null_sample"))
+                    (F.col("s").isNull() & F.col("pos").isNotNull()).alias("null_sample"), *extra)
 
 
 def classify_plain_samples(envelopes: DataFrame, registry: DataFrame, ts_fallback: bool = True,
                            max_broadcast_rows: int | None = None) -> DataFrame:
-    """Every data element with its registry dn and ``reason``: NULL for a
-    point, else the first of null_sample, unresolved, bad_dn, bad_ts."""
-    looked = lookup_device_numbers(plain_samples(envelopes), registry, max_broadcast_rows)
+    """Every data element, and every unparsable message, with its registry
+    dn and ``reason``: NULL for a point, else the first of bad_json,
+    null_sample, unresolved, bad_dn, bad_ts."""
+    looked = lookup_device_numbers(plain_samples(envelopes, with_messages=True), registry, max_broadcast_rows)
     hex_dn = dnf.base64_dn_to_hex(F.col("dn_b64"))
     ts_ms = resolved_ts(F.col("sample_ts"), F.col("envelope_ts"), ts_fallback)
-    reason = (F.when(F.col("null_sample"), F.lit("null_sample"))
+    reason = (F.when(~F.col("parsed"), F.lit("bad_json"))
+              .when(F.col("null_sample"), F.lit("null_sample"))
               .when(F.col("dn_b64").isNull(), F.lit("unresolved"))
               .when(hex_dn.isNull(), F.lit("bad_dn"))
               .when(~valid_ts(ts_ms), F.lit("bad_ts")))
     staged = looked.select(
         "kafka_partition", "kafka_offset", *_passthrough(looked, "arrival_time"), "pos",
         "tenant_id", "dsn", "dn_b64", hex_dn.alias("dn"), ts_ms.alias("ts_ms"), "metric", "raw_value",
-        reason.alias("reason"))
+        reason.alias("reason"), "raw")
     return staged.select(
         "*",
         F.when(F.col("reason").isNull(), dnf.thing_of(F.col("dn"))).alias("thing_id"),
@@ -79,14 +83,11 @@ def flatten_points(envelopes: DataFrame, registry: DataFrame, ts_fallback: bool
     return points_of(classify_plain_samples(envelopes, registry, ts_fallback))
 
 
-def rejects_of(envelopes: DataFrame, classified: DataFrame) -> DataFrame:
-    extra = ["arrival_time"] if "arrival_time" in envelopes.columns else []
-    bad_messages = envelopes.filter(~F.col("parsed")).select(
-        "kafka_partition", "kafka_offset", F.lit(None).cast("int").alias("pos"),
-        F.lit("bad_json").alias("reason"), F.col("value").alias("raw"), *extra)
-    bad_samples = classified.filter(F.col("reason").isNotNull()).select(
-        "kafka_partition", "kafka_offset", "pos", "reason", F.lit(None).cast("string").alias("raw"), *extra)
-    return bad_messages.unionByName(bad_samples)
+def rejects_of(classified: DataFrame) -> DataFrame:
+    """The rejects of a classified frame, unparsable messages included."""
+    extra = ["arrival_time"] if "arrival_time" in classified.columns else []
+    return (classified.filter(F.col("reason").isNotNull())
+            .select("kafka_partition", "kafka_offset", "pos", "reason", "raw", *extra))
 
 
 def to_stat_points(points: DataFrame, tz: str = "UTC") -> DataFrame:

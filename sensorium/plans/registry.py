@@ -89,7 +89,7 @@ def flatten_points(spark: SparkSession, base_dir: str) -> DataFrame:
 def split_plain_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     envelopes = plain_envelopes(spark, base_dir)
     classified = plain.classify_plain_samples(envelopes, registry_table(spark, base_dir))
-    return plain.rejects_of(envelopes, classified).select("kafka_partition", "kafka_offset", "pos", "reason", "raw")
+    return plain.rejects_of(classified).select("kafka_partition", "kafka_offset", "pos", "reason", "raw")
 
 
 def to_stat_points(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFrame:

@@ -43,6 +43,22 @@ def start(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpo
     return writer.trigger(processingTime=trigger).start()
 
 
+def member_first_seen(entries: DataFrame, keys: list[str]) -> DataFrame:
+    """Streaming aggregation per member key marking the batch it was first seen in.
+
+    ``current_timestamp()`` is fixed per micro-batch (and reused when a batch
+    is replayed), so a member is new in a batch exactly when the least and
+    the greatest batch stamp of its key are equal.  Unlike a streaming
+    ``dropDuplicates``, an aggregation reduces rows map-side before its
+    shuffle, so a device with a huge share of a batch still reaches the
+    state store as one row per task.  Run in update mode; the batch holds
+    the keys it touched, with ``is_new``.
+    """
+    stamped = entries.withColumn("_stamp", F.current_timestamp())
+    agg = stamped.groupBy(*keys).agg(F.min("_stamp").alias("_first"), F.max("_stamp").alias("_last"))
+    return agg.select(*keys, (F.col("_first") == F.col("_last")).alias("is_new"))
+
+
 def dn_points_stream(messages: DataFrame) -> DataFrame:
     """Points of a DN message stream (stateless, keeps ``arrival_time``)."""
     return env.flatten_dn_points(env.parse_dn_envelopes(messages))
@@ -183,19 +199,22 @@ def running_distincts(messages: DataFrame, folder: str, trigger: Trigger = "avai
                       distincts: dict = RUNNING_DISTINCTS) -> DataFrame:
     """Exact cumulative distinct counts.
 
-    Members are deduplicated by the state store, so each (statistic, group,
-    member) passes once in the whole stream; every batch writes the number
-    of its new members per group as deltas under its batch id.  The state
-    grows with the distinct members, which is what an exact count needs.
+    Members are kept in the state store (one row per statistic, group and
+    member), so each passes as new once in the whole stream; every batch
+    writes the number of its new members per group as deltas under its
+    batch id.  The state grows with the distinct members, which is what an
+    exact count needs.
     """
     spark = messages.sparkSession
-    members = member_entries(points_of(messages), distincts).dropDuplicates(["stat", "tenant_id", "day", "member"])
+    members = member_first_seen(member_entries(points_of(messages), distincts),
+                                ["stat", "tenant_id", "day", "member"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy("stat", "tenant_id", "day").agg(F.count(F.lit(1)).alias("n"))
+        deltas = (batch.filter(F.col("is_new"))
+                  .groupBy("stat", "tenant_id", "day").agg(F.count(F.lit(1)).alias("n")))
         sinks.write_batch(deltas, f"{folder}/deltas", batch_id)
 
-    start(members, on_batch, f"{folder}/checkpoint", trigger)
+    start(members, on_batch, f"{folder}/checkpoint", trigger, output_mode="update")
     return sinks.counter_totals(spark, f"{folder}/deltas", ["stat", "tenant_id", "day"],
                                 "stat STRING, tenant_id STRING, day STRING")
 
@@ -206,14 +225,14 @@ def write_members(messages: DataFrame, folder: str, trigger: Trigger = "availabl
     stored is never added again (the state store remembers it)."""
     spark = messages.sparkSession
     p = points_of(messages).withColumn("day", day_of(F.col("ts_ms")))
-    members = p.select("tenant_id", "day", "thing_id").dropDuplicates(["tenant_id", "day", "thing_id"])
+    members = member_first_seen(p.select("tenant_id", "day", "thing_id"), ["tenant_id", "day", "thing_id"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.select(statistic_key("distinct_things_by_tenant_day", prefix, tenant=F.col("tenant_id"),
+        keyed = batch.filter(F.col("is_new")).select(statistic_key("distinct_things_by_tenant_day", prefix, tenant=F.col("tenant_id"),
                                            day=F.col("day")).alias("set_key"), "tenant_id", "day", "thing_id")
         sinks.write_batch(keyed, f"{folder}/members", batch_id)
 
-    start(members, on_batch, f"{folder}/checkpoint", trigger)
+    start(members, on_batch, f"{folder}/checkpoint", trigger, output_mode="update")
     return sinks.read_batches(spark, f"{folder}/members",
                               "set_key STRING, tenant_id STRING, day STRING, thing_id INT").drop("batch_id")
 
@@ -251,7 +270,7 @@ def window_counts(messages: DataFrame, folder: str, trigger: Trigger = "availabl
                   gauge_keys: bool = True) -> DataFrame:
     """Exact distinct members per arrival-time window, kept as a stream.
 
-    Rows are expanded into their windows, deduplicated per (window, group,
+    Rows are expanded into their windows and aggregated per (window, group,
     member) with a watermark on the window end (so state for closed windows
     is dropped once ``lateness`` has passed), and each batch writes the
     number of its new members per window and group as deltas.  After the
@@ -261,12 +280,13 @@ def window_counts(messages: DataFrame, folder: str, trigger: Trigger = "availabl
     """
     spark = messages.sparkSession
     length_us = _seconds(length) * 1_000_000
-    members = (window_members(points_of(messages), families, length, slide)
-               .withWatermark("window_end", lateness)
-               .dropDuplicates(["family", "window_end", "tenant_id", "member"]))
+    members = member_first_seen(window_members(points_of(messages), families, length, slide)
+                                .withWatermark("window_end", lateness),
+                                ["family", "window_end", "tenant_id", "member"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy("family", "window_end", "tenant_id").agg(F.count(F.lit(1)).alias("n"))
+        deltas = (batch.filter(F.col("is_new"))
+                  .groupBy("family", "window_end", "tenant_id").agg(F.count(F.lit(1)).alias("n")))
         sinks.write_batch(deltas, f"{folder}/deltas", batch_id)
         if gauge_keys:
             touched = sinks.read_batches(spark, f"{folder}/deltas", f"{WINDOW_SCHEMA}, n BIGINT")
@@ -282,7 +302,7 @@ def window_counts(messages: DataFrame, folder: str, trigger: Trigger = "availabl
             sinks.write_batch(current.select(key.alias("key"), F.col("value").cast("bigint").alias("value"),
                                              "window_end"), f"{folder}/gauges", batch_id)
 
-    start(members, on_batch, f"{folder}/checkpoint", trigger)
+    start(members, on_batch, f"{folder}/checkpoint", trigger, output_mode="update")
     totals = sinks.counter_totals(spark, f"{folder}/deltas", ["family", "window_end", "tenant_id"], WINDOW_SCHEMA)
     return totals.select("family", F.timestamp_micros(F.unix_micros("window_end") - length_us).alias("window_start"),
                          "window_end", "tenant_id", "n")
@@ -322,7 +342,7 @@ def monitor_job(messages: DataFrame, rules: DataFrame, folder: str, trigger: Tri
         classified = env.classify_dn_samples(envelopes).persist()
         try:
             points = env.points_of(classified)
-            sinks.write_batch(env.rejects_of(envelopes, classified), f"{folder}/rejects", batch_id)
+            sinks.write_batch(env.rejects_of(classified), f"{folder}/rejects", batch_id)
             counters = (points.withColumn("day", day_of(F.col("ts_ms"))).select("tenant_id", "day")
                         .cube("tenant_id", "day").agg(F.count(F.lit(1)).alias("n")))
             sinks.write_batch(counters, f"{folder}/counters", batch_id)
