@@ -113,11 +113,10 @@ def gauge_snapshot(points: DataFrame, as_of, length: str | int = "30 seconds", s
     as_of_us = F.unix_micros(F.lit(as_of).cast("timestamp"))
     end = as_of_us - F.pmod(as_of_us, F.lit(slide_us))
     t = F.unix_micros(F.col(time_col))
-    known = points.filter(t <= as_of_us).select("tenant_id").distinct()
-    recent = (points.filter((t >= end - length_us) & (t < end))
-              .groupBy("tenant_id")
-              .agg(F.count_distinct("thing_id").alias("active_things"),
-                   F.count_distinct("component_id").alias("active_components")))
-    return (known.join(recent, "tenant_id", "left")
-            .select("tenant_id", F.coalesce("active_things", F.lit(0)).cast("bigint").alias("active_things"),
-                    F.coalesce("active_components", F.lit(0)).cast("bigint").alias("active_components")))
+    recent = (t >= end - length_us) & (t < end)
+    # One pass: every known tenant is a group, and the distinct counts only
+    # see its points inside the window (NULL members are not counted).
+    return (points.filter(t <= as_of_us)
+            .groupBy("tenant_id")
+            .agg(F.count_distinct(F.when(recent, F.col("thing_id"))).cast("bigint").alias("active_things"),
+                 F.count_distinct(F.when(recent, F.col("component_id"))).cast("bigint").alias("active_components")))

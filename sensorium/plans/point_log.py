@@ -54,11 +54,24 @@ def report(points: DataFrame) -> DataFrame:
 
 
 def point_log_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The offline report; lines that yield no row are written beside it."""
-    lines = point_log_lines(spark, base_dir)
+    """The offline report.
+
+    The log is parsed once into a columnar table in the job folder (rejected
+    lines keep their text and reason there, for reporting); the nine
+    statistics then read only the columns they need from it.
+    """
     target = new_work_dir(spark, "point-log-report")
-    log.point_log_rejects(lines).write.mode("overwrite").parquet(f"{target}/rejected_lines")
-    return report(log.read_point_log(lines))
+    parsed = log.parse_point_log(point_log_lines(spark, base_dir))
+    parsed.select(*log.POINT_LOG_COLUMNS, "reason",
+                  F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")) \
+        .write.mode("overwrite").parquet(f"{target}/lines")
+    table = spark.read.parquet(f"{target}/lines")
+    return report(table.filter(F.col("reason").isNull()).select(*log.POINT_LOG_COLUMNS))
+
+
+def rejected_lines(spark: SparkSession, report_dir: str) -> DataFrame:
+    """Lines of a report run that yielded no row, with the reason."""
+    return spark.read.parquet(f"{report_dir}/lines").filter(F.col("reason").isNotNull()).select("line", "reason")
 
 
 def encode_dns(spark: SparkSession, base_dir: str) -> DataFrame:

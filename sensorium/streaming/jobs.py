@@ -11,6 +11,7 @@ its checkpoint.
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import gcd
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -246,21 +247,37 @@ GAUGE_FAMILIES = {
     "active_components_by_tenant": (["tenant_id"], "component_id"),
 }
 
-WINDOW_SCHEMA = "family STRING, window_end TIMESTAMP, tenant_id STRING"
+SLOT_SCHEMA = "family STRING, slot TIMESTAMP, tenant_id STRING, member STRING"
 
 
-def window_members(points: DataFrame, families: dict, length: str | int, slide: str | int,
-                   time_col: str = "arrival_time") -> DataFrame:
-    """One row per point, family and window containing the point's time."""
-    length_s, slide_s = _seconds(length), _seconds(slide)
-    ends = window_ends(F.unix_micros(F.col(time_col)), length_s, slide_s)
+def slot_members(points: DataFrame, families: dict, length: str | int, slide: str | int,
+                 time_col: str = "arrival_time") -> DataFrame:
+    """One row per point and family, with the start of the point's slot.
+
+    Slots are ``gcd(length, slide)`` long: every time inside a slot belongs
+    to the same windows, so a window's members are the union of the members
+    of its slots.
+    """
+    g_us = gcd(_seconds(length), _seconds(slide)) * 1_000_000
+    t = F.unix_micros(F.col(time_col))
     spec = [F.struct(F.lit(fam).alias("family"),
                      (F.col("tenant_id") if "tenant_id" in keys else F.lit(None).cast("string")).alias("tenant_id"),
                      F.col(member).cast("string").alias("member"))
             for fam, (keys, member) in families.items()]
-    rows = points.select(ends.alias("_ends"), F.array(*spec).alias("_specs"))
-    rows = rows.select(F.explode("_ends").alias("_end"), "_specs").select("_end", F.explode("_specs").alias("e"))
-    return rows.select("e.family", F.timestamp_micros("_end").alias("window_end"), "e.tenant_id", "e.member")
+    rows = points.select(F.timestamp_micros(t - F.pmod(t, F.lit(g_us))).alias("slot"),
+                         F.explode(F.array(*spec)).alias("e"))
+    return rows.select("e.family", "slot", "e.tenant_id", "e.member")
+
+
+def windows_of_slots(members: DataFrame, length: str | int, slide: str | int) -> DataFrame:
+    """Distinct members per window and group from slot members:
+    ``family, window_start, window_end, tenant_id, n``."""
+    length_s, slide_s = _seconds(length), _seconds(slide)
+    ends = window_ends(F.unix_micros("slot"), length_s, slide_s)
+    rows = members.select("family", "tenant_id", "member", F.explode(ends).alias("_end"))
+    agg = rows.groupBy("family", "_end", "tenant_id").agg(F.count_distinct("member").alias("n"))
+    return agg.select("family", F.timestamp_micros(F.col("_end") - length_s * 1_000_000).alias("window_start"),
+                      F.timestamp_micros("_end").alias("window_end"), "tenant_id", "n")
 
 
 def window_counts(messages: DataFrame, folder: str, trigger: Trigger = "available",
@@ -270,42 +287,49 @@ def window_counts(messages: DataFrame, folder: str, trigger: Trigger = "availabl
                   gauge_keys: bool = True) -> DataFrame:
     """Exact distinct members per arrival-time window, kept as a stream.
 
-    Rows are expanded into their windows and aggregated per (window, group,
-    member) with a watermark on the window end (so state for closed windows
-    is dropped once ``lateness`` has passed), and each batch writes the
-    number of its new members per window and group as deltas.  After the
-    deltas, the batch also writes the gauge values of the windows it touched
+    The stream keeps one state row per (slot, family, group, member), with a
+    watermark on the slot so closed slots leave the state after
+    ``lateness``; each batch writes the members new to their slot under its
+    batch id.  A window's members are the union of its slots' members, so
+    window counts are an aggregation over that table.  With ``gauge_keys``
+    each batch also writes the current values of the windows it touched
     (store key, value, window end).  Returns the window table
     ``family, window_start, window_end, tenant_id, n``.
     """
     spark = messages.sparkSession
     length_us = _seconds(length) * 1_000_000
-    members = member_first_seen(window_members(points_of(messages), families, length, slide)
-                                .withWatermark("window_end", lateness),
-                                ["family", "window_end", "tenant_id", "member"])
+    members = member_first_seen(slot_members(points_of(messages), families, length, slide)
+                                .withWatermark("slot", lateness),
+                                ["family", "slot", "tenant_id", "member"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        deltas = (batch.filter(F.col("is_new"))
-                  .groupBy("family", "window_end", "tenant_id").agg(F.count(F.lit(1)).alias("n")))
-        sinks.write_batch(deltas, f"{folder}/deltas", batch_id)
-        if gauge_keys:
-            touched = sinks.read_batches(spark, f"{folder}/deltas", f"{WINDOW_SCHEMA}, n BIGINT")
-            touched = touched.filter(F.col("batch_id") == batch_id).select("family", "window_end", "tenant_id")
-            all_deltas = sinks.read_batches(spark, f"{folder}/deltas", f"{WINDOW_SCHEMA}, n BIGINT")
-            current = (all_deltas.filter(F.col("batch_id") <= batch_id)
-                       .join(touched, ["family", "window_end", "tenant_id"], "left_semi")
-                       .groupBy("family", "window_end", "tenant_id").agg(F.sum("n").alias("value")))
-            key = None
-            for fam in families:
-                k = statistic_key(fam, prefix, tenant=F.col("tenant_id"))
-                key = F.when(F.col("family") == fam, k) if key is None else key.when(F.col("family") == fam, k)
-            sinks.write_batch(current.select(key.alias("key"), F.col("value").cast("bigint").alias("value"),
-                                             "window_end"), f"{folder}/gauges", batch_id)
+        sinks.write_batch(batch.filter(F.col("is_new")).drop("is_new"), f"{folder}/slots", batch_id)
+        if not gauge_keys:
+            return
+        stored = sinks.read_batches(spark, f"{folder}/slots", SLOT_SCHEMA)
+        new = stored.filter(F.col("batch_id") == batch_id)
+        bounds = new.agg(F.min("slot"), F.max("slot")).first()
+        if bounds[0] is None:
+            sinks.write_batch(spark.createDataFrame([], "key STRING, value BIGINT, window_end TIMESTAMP"),
+                              f"{folder}/gauges", batch_id)
+            return
+        # Windows touched by this batch, recounted from the slots they span.
+        touched = windows_of_slots(new, length, slide).select("family", "window_end", "tenant_id")
+        lo = F.lit(bounds[0]).cast("timestamp") - F.expr(f"INTERVAL {length_us} MICROSECONDS")
+        hi = F.lit(bounds[1]).cast("timestamp") + F.expr(f"INTERVAL {length_us} MICROSECONDS")
+        span = stored.filter((F.col("batch_id") <= batch_id) & (F.col("slot") > lo) & (F.col("slot") < hi))
+        current = (windows_of_slots(span.drop("batch_id"), length, slide)
+                   .join(touched, ["family", "window_end", "tenant_id"], "left_semi"))
+        key = None
+        for fam in families:
+            k = statistic_key(fam, prefix, tenant=F.col("tenant_id"))
+            key = F.when(F.col("family") == fam, k) if key is None else key.when(F.col("family") == fam, k)
+        sinks.write_batch(current.select(key.alias("key"), F.col("n").cast("bigint").alias("value"),
+                                         "window_end"), f"{folder}/gauges", batch_id)
 
     start(members, on_batch, f"{folder}/checkpoint", trigger, output_mode="update")
-    totals = sinks.counter_totals(spark, f"{folder}/deltas", ["family", "window_end", "tenant_id"], WINDOW_SCHEMA)
-    return totals.select("family", F.timestamp_micros(F.unix_micros("window_end") - length_us).alias("window_start"),
-                         "window_end", "tenant_id", "n")
+    stored = sinks.read_batches(spark, f"{folder}/slots", SLOT_SCHEMA).drop("batch_id")
+    return windows_of_slots(stored, length, slide)
 
 
 def gauges(spark: SparkSession, folder: str) -> DataFrame:
