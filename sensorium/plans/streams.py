@@ -30,9 +30,14 @@ def _replayed(spark: SparkSession, base_dir: str, name: str, topic: str = "dn_me
     return folder, stream
 
 
-def read_messages(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The DN topic read as a stream of raw messages and stored batch by batch."""
-    folder, stream = _replayed(spark, base_dir, "read-messages")
+def read_messages(spark: SparkSession, base_dir: str, segments: int = SEGMENTS, max_files_per_trigger: int = 1,
+                  min_partitions: int | None = None) -> DataFrame:
+    """The DN topic read as a stream of raw messages (at most
+    ``max_files_per_trigger`` segments per batch, spread over
+    ``min_partitions`` tasks) and stored batch by batch."""
+    folder = new_work_dir(spark, "read-messages")
+    stream = replay.replay_topic(spark, base_dir, "dn_messages", f"{folder}/topic", segments,
+                                 max_files_per_trigger, min_partitions)
     return jobs.run_stream_transform(stream, lambda m: m, folder).drop("batch_id")
 
 

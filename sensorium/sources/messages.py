@@ -50,17 +50,22 @@ def read_message_table(spark: SparkSession, base_dir: str, topic: str = "dn_mess
 STORED_RECORD_SCHEMA = "kafka_offset BIGINT, kafka_partition INT, msg_key STRING, value STRING, arrival_time TIMESTAMP"
 
 
-def read_message_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_message_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                       min_partitions: int | None = None) -> DataFrame:
     """Stored records of a topic in a folder of Parquet files, read as a stream.
 
     The schema is fixed, never inferred.  ``max_files_per_trigger`` caps each
     micro-batch; new files dropped into the folder are picked up by later
     batches, and the checkpoint records which files were consumed.
+    ``min_partitions`` spreads each batch over at least that many tasks (a
+    round-robin shuffle of the raw records; Kafka's ``minPartitions`` does the
+    same without one).
     """
     reader = spark.readStream.schema(STORED_RECORD_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _as_messages(reader.load(folder))
+    messages = _as_messages(reader.load(folder))
+    return messages.repartition(min_partitions) if min_partitions else messages
 
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,

@@ -35,8 +35,9 @@ def publish(records_with_segment: DataFrame, folder: str, first: int, last: int)
 
 
 def replay_topic(spark: SparkSession, base_dir: str, topic: str, folder: str, segments: int = 4,
-                 max_files_per_trigger: int = 1) -> DataFrame:
-    """Spool a stored topic into ``folder`` and return it as a message stream."""
+                 max_files_per_trigger: int = 1, min_partitions: int | None = None) -> DataFrame:
+    """Spool a stored topic into ``folder`` and return it as a message stream
+    of at most ``max_files_per_trigger`` segment files per batch."""
     records = segmented(spark.read.parquet(table_path(base_dir, topic)), segments)
     publish(records, folder, 0, segments - 1)
-    return read_message_files(spark, folder, max_files_per_trigger)
+    return read_message_files(spark, folder, max_files_per_trigger, min_partitions)
