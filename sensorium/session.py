@@ -84,9 +84,12 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (like ``--py-files``).
 
     Needed only by operators that run Python on executors (evaluators,
-    lookup-service fetchers, stateful evaluators).  The package is zipped once
-    per session into the work folder and added with ``addPyFile``.
+    lookup-service fetchers, stateful evaluators).  The package is zipped in
+    memory once per session, written to the shared work folder (through
+    Hadoop's file system API when that folder is remote) and added with
+    ``addPyFile``.
     """
+    import io
     import zipfile
 
     import sensorium
@@ -95,14 +98,24 @@ def ship_package(spark: SparkSession) -> None:
     if getattr(sc, "_sensorium_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(sensorium.__file__))
-    target = new_work_dir(spark, "pyfiles")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    archive = os.path.join(local, "sensorium.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    target = f"{new_work_dir(spark, 'pyfiles')}/sensorium.zip"
+    if target.startswith("file:") or "://" not in target:
+        with open(target[len("file:"):] if target.startswith("file:") else target, "wb") as out:
+            out.write(buffer.getvalue())
+    else:
+        jvm = spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(target)
+        stream = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+        try:
+            stream.write(bytearray(buffer.getvalue()))
+        finally:
+            stream.close()
+    sc.addPyFile(target)
     sc._sensorium_shipped = True
