@@ -67,9 +67,9 @@ def write_members(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.write_members(stream, folder)
 
 
-def _windows(spark: SparkSession, base_dir: str, name: str) -> tuple[str, DataFrame]:
+def _windows(spark: SparkSession, base_dir: str, name: str, gauge_keys: bool = False) -> tuple[str, DataFrame]:
     folder, stream = _replayed(spark, base_dir, name)
-    return folder, jobs.window_counts(stream, folder)
+    return folder, jobs.window_counts(stream, folder, gauge_keys=gauge_keys)
 
 
 def active_dns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def active_components_by_tenant(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def write_gauges(spark: SparkSession, base_dir: str) -> DataFrame:
-    folder, windows = _windows(spark, base_dir, "write-gauges")
+    folder, windows = _windows(spark, base_dir, "write-gauges", gauge_keys=True)
     return jobs.gauges(spark, folder)
 
 

@@ -357,11 +357,11 @@ def monitor_job(messages: DataFrame, rules: DataFrame, folder: str, trigger: Tri
     all alarms written.
     """
     spark = messages.sparkSession
-    snapshot = {"rules": rules}
+    snapshot = {"rules": alarm_ops.prepare_rules(rules)}
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if reload_rules and rules_loader is not None:
-            snapshot["rules"] = rules_loader()
+            snapshot["rules"] = alarm_ops.prepare_rules(rules_loader())
         envelopes = env.parse_dn_envelopes(batch)
         classified = env.classify_dn_samples(envelopes).persist()
         try:
@@ -370,7 +370,7 @@ def monitor_job(messages: DataFrame, rules: DataFrame, folder: str, trigger: Tri
             counters = (points.withColumn("day", day_of(F.col("ts_ms"))).select("tenant_id", "day")
                         .cube("tenant_id", "day").agg(F.count(F.lit(1)).alias("n")))
             sinks.write_batch(counters, f"{folder}/counters", batch_id)
-            found = alarm_ops.detect_alarms(to_readings(points), snapshot["rules"])
+            found = alarm_ops.detect_prepared(to_readings(points), snapshot["rules"])
             sinks.write_batch(found, f"{folder}/alarms", batch_id)
             written = spark.read.parquet(f"{folder}/alarms/batch_id={batch_id}")
             sinks.write_batch(alarm_ops.alarm_messages(written, alarm_key), f"{folder}/alarm_messages", batch_id)
