@@ -7,6 +7,8 @@ micro-batch, and returns the job's final table.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from sensorium.functions.keys import DEFAULT_PREFIX, statistic_key
 from sensorium.operators import alarms as alarm_ops
 from sensorium.operators.keys import render_keys
 from sensorium.plans.registry import registry_table
-from sensorium.session import new_work_dir, ship_package
+from sensorium.session import new_work_dir, ship_package, shuffle_partitions
 from sensorium.sources import replay
 from sensorium.sources.messages import read_message_files
 from sensorium.sources.tables import read_table, table_path
@@ -23,6 +25,16 @@ from sensorium.streaming import jobs, stateful
 SEGMENTS = 4
 
 
+def sized_state(job):
+    """Run a streaming job with as many state partitions as the cluster has
+    cores (the session default may be far more than a replay needs)."""
+    @functools.wraps(job)
+    def run(spark: SparkSession, base_dir: str, *args, **kwargs):
+        with shuffle_partitions(spark, spark.sparkContext.defaultParallelism):
+            return job(spark, base_dir, *args, **kwargs)
+    return run
+
+
 def _replayed(spark: SparkSession, base_dir: str, name: str, topic: str = "dn_messages",
               segments: int = SEGMENTS) -> tuple[str, DataFrame]:
     folder = new_work_dir(spark, name)
@@ -30,6 +42,7 @@ def _replayed(spark: SparkSession, base_dir: str, name: str, topic: str = "dn_me
     return folder, stream
 
 
+@sized_state
 def read_messages(spark: SparkSession, base_dir: str, segments: int = SEGMENTS, max_files_per_trigger: int = 1,
                   min_partitions: int | None = None) -> DataFrame:
     """The DN topic read as a stream of raw messages (at most
@@ -41,27 +54,32 @@ def read_messages(spark: SparkSession, base_dir: str, segments: int = SEGMENTS,
     return jobs.run_stream_transform(stream, lambda m: m, folder).drop("batch_id")
 
 
+@sized_state
 def run_stream_transform(spark: SparkSession, base_dir: str) -> DataFrame:
     """Example transform attached to the DN stream: its points."""
     folder, stream = _replayed(spark, base_dir, "stream-transform")
     return jobs.run_stream_transform(stream, jobs.dn_points_stream, folder).drop("batch_id")
 
 
+@sized_state
 def running_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     folder, stream = _replayed(spark, base_dir, "running-counts")
     return jobs.running_counts(stream, folder)
 
 
+@sized_state
 def running_distincts(spark: SparkSession, base_dir: str) -> DataFrame:
     folder, stream = _replayed(spark, base_dir, "running-distincts")
     return jobs.running_distincts(stream, folder)
 
 
+@sized_state
 def write_counters(spark: SparkSession, base_dir: str) -> DataFrame:
     folder, stream = _replayed(spark, base_dir, "write-counters")
     return jobs.write_counters(stream, folder)
 
 
+@sized_state
 def write_members(spark: SparkSession, base_dir: str) -> DataFrame:
     folder, stream = _replayed(spark, base_dir, "write-members")
     return jobs.write_members(stream, folder)
@@ -72,6 +90,7 @@ def _windows(spark: SparkSession, base_dir: str, name: str, gauge_keys: bool = F
     return folder, jobs.window_counts(stream, folder, gauge_keys=gauge_keys)
 
 
+@sized_state
 def active_dns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct dns per sliding 30-second arrival window, kept by a stream."""
     _, windows = _windows(spark, base_dir, "active-dns")
@@ -79,6 +98,7 @@ def active_dns(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("window_start", "window_end", F.col("n").alias("active_dns")))
 
 
+@sized_state
 def active_things_by_tenant(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct things per tenant and sliding arrival window, kept by a stream."""
     _, windows = _windows(spark, base_dir, "active-things")
@@ -86,6 +106,7 @@ def active_things_by_tenant(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("window_start", "window_end", "tenant_id", F.col("n").alias("active_things")))
 
 
+@sized_state
 def active_components_by_tenant(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct components per tenant and sliding arrival window, kept by a stream."""
     _, windows = _windows(spark, base_dir, "active-components")
@@ -93,16 +114,19 @@ def active_components_by_tenant(spark: SparkSession, base_dir: str) -> DataFrame
             .select("window_start", "window_end", "tenant_id", F.col("n").alias("active_components")))
 
 
+@sized_state
 def write_gauges(spark: SparkSession, base_dir: str) -> DataFrame:
     folder, windows = _windows(spark, base_dir, "write-gauges", gauge_keys=True)
     return jobs.gauges(spark, folder)
 
 
+@sized_state
 def monitor_job(spark: SparkSession, base_dir: str) -> DataFrame:
     folder, stream = _replayed(spark, base_dir, "monitor")
     return jobs.monitor_job(stream, read_table(spark, base_dir, "alarm_rules"), folder)
 
 
+@sized_state
 def restart_from_checkpoint(spark: SparkSession, base_dir: str, rounds: int = 3) -> DataFrame:
     """The cube counter job stopped and restarted from its checkpoint while
     the topic grows: each round publishes more segments and runs the job
@@ -124,6 +148,7 @@ def _plain_points(registry: DataFrame):
     return lambda messages: jobs.plain_points_stream(messages, registry)
 
 
+@sized_state
 def statistics_job(spark: SparkSession, base_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """All thirteen statistics over the plain topic resolved through the
     registry: ten counters and distinct counts plus the latest gauge per key."""
@@ -148,6 +173,7 @@ def statistics_job(spark: SparkSession, base_dir: str, prefix: str = DEFAULT_PRE
             .unionByName(distinct_keys).unionByName(gauge_rows))
 
 
+@sized_state
 def light_statistics_job(spark: SparkSession, base_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Four counters (one pass, per-batch deltas) plus the distinct dns and
     things of the latest 5-second arrival interval that had points."""
@@ -171,6 +197,7 @@ def light_statistics_job(spark: SparkSession, base_dir: str, prefix: str = DEFAU
     return counters.unionByName(gauges)
 
 
+@sized_state
 def apply_stateful_evaluator(spark: SparkSession, base_dir: str) -> DataFrame:
     """The debounced threshold evaluator run per device number over the DN
     stream, with rules from the rule store."""

@@ -8,6 +8,7 @@ own, as tests do.
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
 import uuid
@@ -119,3 +120,20 @@ def ship_package(spark: SparkSession) -> None:
             stream.close()
     sc.addPyFile(target)
     sc._sensorium_shipped = True
+
+
+@contextlib.contextmanager
+def shuffle_partitions(spark: SparkSession, partitions: int):
+    """Run a block with ``spark.sql.shuffle.partitions`` set to ``partitions``.
+
+    A streaming query copies the session settings when it starts and keeps
+    its state partition count in the checkpoint, so this sizes a job's state
+    without changing the caller's session afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
