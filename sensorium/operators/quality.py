@@ -31,17 +31,21 @@ def redeliveries_by_day(messages: DataFrame) -> DataFrame:
     Two aggregations keyed by the message text (each with a partial step,
     so a text repeated a million times reduces map-side): copies per
     (text, day), and the first arrival per text.  A day's redeliveries are
-    its copies minus the first deliveries that fall on it.  Empty and NULL
-    values are not messages and are left out.
+    its copies minus the first deliveries that fall on it.  The text is
+    represented by its length and two independent hashes (96 hash bits), so
+    the shuffles carry a few bytes per message instead of its text.  Empty
+    and NULL values are not messages and are left out.
     """
+    fingerprint = [F.length("value").alias("len"), F.xxhash64("value").alias("h64"), F.hash("value").alias("h32")]
+    text = ["len", "h64", "h32"]
     m = (messages.filter(F.col("value").isNotNull() & (F.length("value") > 0))
-         .select("value", "arrival_time", "kafka_partition", "kafka_offset",
+         .select(*fingerprint, "arrival_time", "kafka_partition", "kafka_offset",
                  day_of(F.unix_millis("arrival_time")).alias("day")))
-    per_day = m.groupBy("value", "day").agg(F.count(F.lit(1)).alias("copies"))
-    first = (m.groupBy("value")
+    per_day = m.groupBy(*text, "day").agg(F.count(F.lit(1)).alias("copies"))
+    first = (m.groupBy(*text)
              .agg(F.min(F.struct("arrival_time", "kafka_partition", "kafka_offset")).alias("first"))
-             .select("value", day_of(F.unix_millis("first.arrival_time")).alias("first_day")))
-    joined = per_day.join(first, "value")
+             .select(*text, day_of(F.unix_millis("first.arrival_time")).alias("first_day")))
+    joined = per_day.join(first, text)
     return (joined.groupBy("day")
             .agg(F.sum("copies").cast("bigint").alias("messages"),
                  (F.sum("copies") - F.count(F.when(F.col("first_day") == F.col("day"), 1))).cast("bigint")
