@@ -10,6 +10,7 @@ its checkpoint.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
 from math import gcd
 
@@ -247,7 +248,7 @@ GAUGE_FAMILIES = {
     "active_components_by_tenant": (["tenant_id"], "component_id"),
 }
 
-SLOT_SCHEMA = "family STRING, slot TIMESTAMP, tenant_id STRING, member STRING"
+SLOT_SCHEMA = "family STRING, slot TIMESTAMP, tenant_id STRING, member STRING, slot_day STRING"
 
 
 def slot_members(points: DataFrame, families: dict, length: str | int, slide: str | int,
@@ -303,7 +304,9 @@ def window_counts(messages: DataFrame, folder: str, trigger: Trigger = "availabl
                                 ["family", "slot", "tenant_id", "member"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch.filter(F.col("is_new")).drop("is_new"), f"{folder}/slots", batch_id)
+        fresh = batch.filter(F.col("is_new")).drop("is_new").withColumn(
+            "slot_day", day_of(F.unix_millis("slot")))
+        sinks.write_batch_by(fresh, f"{folder}/slots", batch_id, "slot_day")
         if not gauge_keys:
             return
         stored = sinks.read_batches(spark, f"{folder}/slots", SLOT_SCHEMA)
@@ -317,8 +320,12 @@ def window_counts(messages: DataFrame, folder: str, trigger: Trigger = "availabl
         touched = windows_of_slots(new, length, slide).select("family", "window_end", "tenant_id")
         lo = F.lit(bounds[0]).cast("timestamp") - F.expr(f"INTERVAL {length_us} MICROSECONDS")
         hi = F.lit(bounds[1]).cast("timestamp") + F.expr(f"INTERVAL {length_us} MICROSECONDS")
-        span = stored.filter((F.col("batch_id") <= batch_id) & (F.col("slot") > lo) & (F.col("slot") < hi))
-        current = (windows_of_slots(span.drop("batch_id"), length, slide)
+        # Slot days the touched windows can reach, for partition pruning.
+        first_day = (bounds[0] - datetime.timedelta(microseconds=length_us)).date()
+        days = [str(first_day + datetime.timedelta(days=i)) for i in range((bounds[1].date() - first_day).days + 1)]
+        span = stored.filter(F.col("slot_day").isin(days) & (F.col("batch_id") <= batch_id)
+                             & (F.col("slot") > lo) & (F.col("slot") < hi))
+        current = (windows_of_slots(span.drop("batch_id", "slot_day"), length, slide)
                    .join(touched, ["family", "window_end", "tenant_id"], "left_semi"))
         key = None
         for fam in families:
@@ -328,7 +335,7 @@ def window_counts(messages: DataFrame, folder: str, trigger: Trigger = "availabl
                                          "window_end"), f"{folder}/gauges", batch_id)
 
     start(members, on_batch, f"{folder}/checkpoint", trigger, output_mode="update")
-    stored = sinks.read_batches(spark, f"{folder}/slots", SLOT_SCHEMA).drop("batch_id")
+    stored = sinks.read_batches(spark, f"{folder}/slots", SLOT_SCHEMA).drop("batch_id", "slot_day")
     return windows_of_slots(stored, length, slide)
 
 

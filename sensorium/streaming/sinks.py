@@ -13,6 +13,15 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
+def write_batch_by(df: DataFrame, folder: str, batch_id: int, partition_col: str) -> None:
+    """Write one micro-batch's rows partitioned by ``partition_col`` and the
+    batch id; a replay of the batch overwrites exactly its own partitions.
+    Readers filtering on ``partition_col`` list only the folders they need."""
+    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col, "batch_id").parquet(folder))
+
+
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All batches written to ``folder`` (with their ``batch_id``), or an
     empty frame when nothing was written yet."""
