@@ -191,10 +191,13 @@ SELECT kafka_partition, kafka_offset, pos, tenant_id,
        (CASE WHEN thing_u >= 2147483648 THEN thing_u - 4294967296 ELSE thing_u END)::INT AS thing_id,
        ((CASE WHEN hi_u >= 2147483648 THEN hi_u - 4294967296 ELSE hi_u END) * 4294967296 + lo_u)::BIGINT
          AS component_id,
-       dn, ts_ms, metric, raw_value, CAST(CAST(epoch_ms(ts_ms) AS DATE) AS VARCHAR) AS day
+       dn, ts_ms, metric, raw_value, CAST(CAST(epoch_ms(ts_ms) AS DATE) AS VARCHAR) AS day, arrival_time
 FROM p
 """
 
+#: Points of the plain topic, with their UTC day and arrival time.
+PLAIN_POINTS_SQL = _PLAIN_POINTS
+
 FLATTEN_POINTS_SQL = (f"WITH q AS ({_PLAIN_POINTS}) SELECT kafka_partition, kafka_offset, pos, tenant_id, "
                       "thing_id, component_id, dn, ts_ms, metric, raw_value FROM q")
 TO_STAT_POINTS_SQL = (f"WITH q AS ({_PLAIN_POINTS}) SELECT kafka_partition, kafka_offset, pos, tenant_id, "

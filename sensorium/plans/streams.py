@@ -12,8 +12,9 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorium.functions.keys import DEFAULT_PREFIX, statistic_key
+from sensorium.functions.keys import DEFAULT_PREFIX
 from sensorium.operators import alarms as alarm_ops
+from sensorium.operators import plain
 from sensorium.operators.keys import render_keys
 from sensorium.plans.registry import registry_table
 from sensorium.session import new_work_dir, ship_package, shuffle_partitions
@@ -144,53 +145,56 @@ def restart_from_checkpoint(spark: SparkSession, base_dir: str, rounds: int = 3)
     return result
 
 
-def _plain_points(registry: DataFrame):
-    return lambda messages: jobs.plain_points_stream(messages, registry)
+def _plain_ingest(spark: SparkSession, base_dir: str, folder: str, prefix: str) -> DataFrame:
+    """Replay the plain topic and parse it once into points, rejects and
+    counter deltas, resolving device numbers through a registry snapshot
+    written to the job folder.  Returns the points as a stream."""
+    stream = replay.replay_topic(spark, base_dir, "plain_messages", f"{folder}/topic", SEGMENTS)
+    registry_table(spark, base_dir).write.mode("overwrite").parquet(f"{folder}/registry")
+    registry = spark.read.parquet(f"{folder}/registry")
+
+    def classify(batch: DataFrame) -> DataFrame:
+        return plain.classify_plain_samples(plain.parse_envelopes(batch), registry)
+
+    jobs.ingest_points(stream, classify, f"{folder}/ingest", prefix=prefix)
+    return jobs.read_points(spark, f"{folder}/ingest", 1)
 
 
 @sized_state
 def statistics_job(spark: SparkSession, base_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """All thirteen statistics over the plain topic resolved through the
-    registry: ten counters and distinct counts plus the latest gauge per key."""
+    registry: ten counters and distinct counts plus the latest gauge per key.
+
+    The topic is parsed once by an ingest stream (points, rejects, counter
+    deltas); exact distincts, member sets and window gauges are streams over
+    the stored points, each with its own checkpoint.
+    """
     folder = new_work_dir(spark, "statistics")
-    stream = replay.replay_topic(spark, base_dir, "plain_messages", f"{folder}/topic", SEGMENTS)
-    registry = registry_table(spark, base_dir)
-    registry.write.mode("overwrite").parquet(f"{folder}/registry")
-    registry = spark.read.parquet(f"{folder}/registry")
-    points_of = _plain_points(registry)
-    counters = jobs.write_counters(stream, f"{folder}/counters", prefix=prefix, points_of=points_of)
+    points = _plain_ingest(spark, base_dir, folder, prefix)
+    counters = jobs.ingest_counter_totals(spark, f"{folder}/ingest")
     distinct_names = {"dns": "distinct_dns", "things": "distinct_things", "things_day": "distinct_things_by_day",
                       "things_tenant_day": "distinct_things_by_tenant_day",
                       "components_tenant_day": "distinct_components_by_tenant_day"}
-    distincts = jobs.running_distincts(stream, f"{folder}/distincts", points_of=points_of)
+    distincts = jobs.running_distincts(points, f"{folder}/distincts", points_of=jobs.same)
     mapping = F.create_map(*[x for k, v in distinct_names.items() for x in (F.lit(k), F.lit(v))])
     distinct_keys = render_keys(distincts.select(mapping[F.col("stat")].alias("stat"), "tenant_id", "day",
                                                  F.lit(None).cast("bigint").alias("component_id"), "n"), prefix)
-    jobs.write_members(stream, f"{folder}/members", prefix=prefix, points_of=points_of)
-    jobs.window_counts(stream, f"{folder}/windows", points_of=points_of, prefix=prefix)
+    jobs.write_members(points, f"{folder}/members", prefix=prefix, points_of=jobs.same)
+    jobs.window_counts(points, f"{folder}/windows", points_of=jobs.same, prefix=prefix)
     gauge_rows = jobs.gauges(spark, f"{folder}/windows").select("key", "value")
-    return (counters.select("key", F.col("total").alias("value"))
-            .unionByName(distinct_keys).unionByName(gauge_rows))
+    return counters.unionByName(distinct_keys).unionByName(gauge_rows)
 
 
 @sized_state
 def light_statistics_job(spark: SparkSession, base_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Four counters (one pass, per-batch deltas) plus the distinct dns and
-    things of the latest 5-second arrival interval that had points."""
+    """Four counters plus the distinct dns and things of the latest 5-second
+    arrival interval that had points, from one parse of the plain topic."""
     folder = new_work_dir(spark, "light-statistics")
-    stream = replay.replay_topic(spark, base_dir, "plain_messages", f"{folder}/topic", SEGMENTS)
-    registry = registry_table(spark, base_dir)
-    registry.write.mode("overwrite").parquet(f"{folder}/registry")
-    points_of = _plain_points(spark.read.parquet(f"{folder}/registry"))
-    cube = jobs.cube_counters(stream, f"{folder}/counters", points_of=points_of)
-    t, d = F.col("tenant_id"), F.col("day")
-    key = (F.when(t.isNull() & d.isNull(), statistic_key("points_total", prefix))
-           .when(d.isNull(), statistic_key("points_by_tenant", prefix, tenant=t))
-           .when(t.isNull(), statistic_key("points_by_day", prefix, day=d))
-           .otherwise(statistic_key("points_by_tenant_day", prefix, tenant=t, day=d)))
-    counters = cube.select(key.alias("key"), F.col("n").alias("value"))
+    points = _plain_ingest(spark, base_dir, folder, prefix)
+    counters = jobs.ingest_counter_totals(spark, f"{folder}/ingest").filter(
+        ~F.col("key").startswith(f"{prefix}total:dp:compid:"))
     families = {"unique:dn": ([], "dn"), "unique:thingid": ([], "thing_id")}
-    intervals = jobs.window_counts(stream, f"{folder}/intervals", points_of=points_of, families=families,
+    intervals = jobs.window_counts(points, f"{folder}/intervals", points_of=jobs.same, families=families,
                                    length="5 seconds", slide="5 seconds", gauge_keys=False)
     latest = intervals.groupBy("family").agg(F.max_by("n", "window_end").alias("value"))
     gauges = latest.select(F.concat(F.lit(prefix), F.col("family")).alias("key"), "value")
@@ -243,3 +247,50 @@ WRITE_COUNTERS_SQL = _over_dn_points(
 WRITE_MEMBERS_SQL = _over_dn_points(
     "SELECT DISTINCT 'htstream:unique:thingid:tenantid:' || tenant_id || ':date:' || day AS set_key, "
     "tenant_id, day, thing_id FROM points")
+
+
+def _latest_gauges_sql(points_sql: str, with_end: bool = False) -> str:
+    """Per gauge key, its value in the latest 30-second window with points."""
+    end = ", make_timestamp(max(end_us)) AS window_end" if with_end else ""
+    return (
+        "WITH points AS (" + points_sql + "),\n"
+        "w AS (SELECT p.*, ((epoch_us(arrival_time) // 5000000) + k) * 5000000 AS end_us\n"
+        "      FROM points p, range(1, 7) r(k)),\n"
+        "f AS (SELECT 'htstream:unique:dn:active:30' AS key, end_us, count(DISTINCT dn) AS v FROM w GROUP BY end_us\n"
+        "  UNION ALL SELECT 'htstream:unique:thingid:active:30:tenantid:' || tenant_id, end_us,\n"
+        "         count(DISTINCT thing_id) FROM w GROUP BY tenant_id, end_us\n"
+        "  UNION ALL SELECT 'htstream:unique:compid:active:30:tenantid:' || tenant_id, end_us,\n"
+        "         count(DISTINCT component_id) FROM w GROUP BY tenant_id, end_us)\n"
+        f"SELECT key, arg_max(v, end_us)::BIGINT AS value{end} FROM f GROUP BY key")
+
+
+def _plain_statistics_sql() -> str:
+    from sensorium.plans.keys import _keys_over
+    from sensorium.plans.registry import PLAIN_POINTS_SQL
+    return ("SELECT * FROM (" + _keys_over(PLAIN_POINTS_SQL) + ")\nUNION ALL SELECT * FROM ("
+            + _latest_gauges_sql(PLAIN_POINTS_SQL) + ")")
+
+
+def _write_gauges_sql() -> str:
+    from sensorium.plans.dn_points import DN_POINTS_SQL
+    return _latest_gauges_sql(DN_POINTS_SQL, with_end=True)
+
+
+def _light_statistics_sql() -> str:
+    from sensorium.plans.registry import PLAIN_POINTS_SQL
+    return (
+        "WITH points AS (" + PLAIN_POINTS_SQL + "),\n"
+        "i AS (SELECT *, epoch_us(arrival_time) // 5000000 AS slot FROM points)\n"
+        "SELECT 'htstream:total:dp' AS key, count(*)::BIGINT AS value FROM points\n"
+        "UNION ALL SELECT 'htstream:total:dp:tenanid:' || tenant_id, count(*) FROM points GROUP BY tenant_id\n"
+        "UNION ALL SELECT 'htstream:total:dp:tenantid:' || tenant_id || ':date:' || day, count(*) FROM points\n"
+        "  GROUP BY tenant_id, day\n"
+        "UNION ALL SELECT 'htstream:total:dp:date:' || day, count(*) FROM points GROUP BY day\n"
+        "UNION ALL SELECT 'htstream:unique:dn', count(DISTINCT dn) FROM i WHERE slot = (SELECT max(slot) FROM i)\n"
+        "UNION ALL SELECT 'htstream:unique:thingid', count(DISTINCT thing_id) FROM i\n"
+        "  WHERE slot = (SELECT max(slot) FROM i)")
+
+
+STATISTICS_JOB_SQL = _plain_statistics_sql()
+LIGHT_STATISTICS_JOB_SQL = _light_statistics_sql()
+WRITE_GAUGES_SQL = _write_gauges_sql()

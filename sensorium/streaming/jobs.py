@@ -325,8 +325,12 @@ def window_counts(messages: DataFrame, folder: str, trigger: Trigger = "availabl
         days = [str(first_day + datetime.timedelta(days=i)) for i in range((bounds[1].date() - first_day).days + 1)]
         span = stored.filter(F.col("slot_day").isin(days) & (F.col("batch_id") <= batch_id)
                              & (F.col("slot") > lo) & (F.col("slot") < hi))
-        current = (windows_of_slots(span.drop("batch_id", "slot_day"), length, slide)
-                   .join(touched, ["family", "window_end", "tenant_id"], "left_semi"))
+        counted = windows_of_slots(span.drop("batch_id", "slot_day"), length, slide).alias("c")
+        t = touched.alias("t")
+        # Null-safe on tenant_id: families counted across all tenants have none.
+        same_window = ((F.col("c.family") == F.col("t.family")) & (F.col("c.window_end") == F.col("t.window_end"))
+                       & F.col("c.tenant_id").eqNullSafe(F.col("t.tenant_id")))
+        current = counted.join(t, same_window, "left_semi")
         key = None
         for fam in families:
             k = statistic_key(fam, prefix, tenant=F.col("tenant_id"))
@@ -346,6 +350,58 @@ def gauges(spark: SparkSession, folder: str) -> DataFrame:
                                "key STRING, value BIGINT, window_end TIMESTAMP", ["window_end"])
 
 
+# Parse once, then stream the points -----------------------------------------
+
+POINTS_SCHEMA = ("kafka_partition INT, kafka_offset BIGINT, pos INT, tenant_id STRING, thing_id INT, "
+                 "component_id BIGINT, dn STRING, ts_ms BIGINT, metric STRING, raw_value STRING, "
+                 "arrival_time TIMESTAMP")
+
+
+def ingest_points(messages: DataFrame, classify: Callable[[DataFrame], DataFrame], folder: str,
+                  trigger: Trigger = "available", prefix: str = DEFAULT_PREFIX) -> StreamingQuery:
+    """Parse each micro-batch once into points, rejects and counter deltas.
+
+    ``classify`` turns a batch of messages into a classified frame (points
+    with a NULL ``reason``, rejects with theirs).  The batch is persisted
+    after parsing and written three ways under its batch id: ``points``
+    (read by later streams with :func:`read_points`), ``rejects`` and the
+    five counters' ``deltas`` as store keys.
+    """
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        classified = classify(batch).persist()
+        try:
+            points = classified.filter(F.col("reason").isNull()).select(
+                *[c.split(" ")[0] for c in POINTS_SCHEMA.split(", ")])
+            sinks.write_batch(points, f"{folder}/points", batch_id)
+            sinks.write_batch(classified.filter(F.col("reason").isNotNull())
+                              .select("kafka_partition", "kafka_offset", "pos", "reason", "raw", "arrival_time"),
+                              f"{folder}/rejects", batch_id)
+            sinks.write_batch(rendered(counter_deltas(points, KEY_COUNTERS), prefix), f"{folder}/deltas", batch_id)
+        finally:
+            classified.unpersist()
+
+    return start(messages, on_batch, f"{folder}/checkpoint", trigger)
+
+
+def read_points(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The points written by :func:`ingest_points`, read as a stream.  A
+    replayed ingest batch rewrites its points; the distinct and window
+    streams keep members in state, so reading them twice changes nothing."""
+    reader = spark.readStream.schema(f"{POINTS_SCHEMA}, batch_id BIGINT").format("parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(f"{folder}/points").drop("batch_id")
+
+
+def ingest_counter_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return sinks.counter_totals(spark, f"{folder}/deltas", ["key"], "key STRING").select(
+        "key", F.col("n").alias("value"))
+
+
+def same(df: DataFrame) -> DataFrame:
+    return df
+
+
 # Monitor --------------------------------------------------------------------
 
 ALARM_SCHEMA = ("rule_id BIGINT, kafka_partition INT, kafka_offset BIGINT, pos INT, tenant_id STRING, "
