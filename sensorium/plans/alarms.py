@@ -103,3 +103,19 @@ DETECT_ALARMS_SQL = (
     "FROM r JOIN ru ON r.component_id = ru.component_id AND r.metric = ru.metric AND" + _RULE_MATCH)
 
 LOAD_RULES_SQL = "SELECT entry_key AS rule_key, payload FROM rule_entries WHERE starts_with(entry_key, 'event_')"
+
+#: The bundled threshold-expression evaluator over rule-store payloads.
+APPLY_EVALUATOR_SQL = (
+    "WITH r AS (" + TO_READINGS_SQL + "),\n"
+    "e AS (SELECT entry_key AS rule_key, payload FROM rule_entries\n"
+    "      WHERE starts_with(entry_key, 'event_') AND json_valid(payload)),\n"
+    "p AS (SELECT rule_key, TRY_CAST(json_extract_string(payload, '$.component') AS BIGINT) AS component_id,\n"
+    "             json_extract_string(payload, '$.metric') AS metric,\n"
+    "             string_split(json_extract_string(payload, '$.expr'), ' ') AS parts FROM e),\n"
+    "ru AS (SELECT rule_key, component_id, metric, parts[2] AS op, TRY_CAST(parts[3] AS DOUBLE) AS threshold\n"
+    "       FROM p WHERE len(parts) = 3 AND parts[1] = 'value' AND parts[2] IN ('gt', 'ge', 'lt', 'le', 'eq', 'ne')\n"
+    "         AND component_id IS NOT NULL AND metric IS NOT NULL)\n"
+    "SELECT r.kafka_partition, r.kafka_offset, r.pos, r.tenant_id, r.thing_id, r.component_id, r.dn, r.metric,\n"
+    "       r.value, r.ts_ms, ru.rule_key, 'threshold-expr-1' AS evaluator_version\n"
+    "FROM r JOIN ru ON r.component_id = ru.component_id AND r.metric = ru.metric\n"
+    "  AND ru.threshold IS NOT NULL AND NOT isnan(ru.threshold) AND" + _RULE_MATCH)

@@ -112,3 +112,33 @@ def test_day_in_time_zone(spark):
     got = df.select(day_of(F.col("ts_ms")).alias("utc"), day_of(F.col("ts_ms"), "Asia/Shanghai").alias("sh")).collect()
     assert [(r.utc, r.sh) for r in got] == [("2017-09-07", "2017-09-08"), ("1970-01-01", "1970-01-01"),
                                            ("1969-12-31", "1970-01-01")]
+
+
+def test_approximate_counts_within_bounds(spark, data_root):
+    import os
+
+    from sensorium.plans import activity, dn_points
+    base = os.path.join(data_root, "sf0.01")
+    pairs = [
+        (dn_points.approx_distinct_things_by_tenant_day, dn_points.distinct_things_by_tenant_day,
+         ["tenant_id", "day"], "n", "n"),
+        (dn_points.approx_distinct_dns_by_day, None, ["day"], "n", None),
+        (activity.approx_active_things_by_tenant, activity.active_things_by_tenant,
+         ["window_end", "tenant_id"], "active_things", "active_things"),
+    ]
+    for approx_job, exact_job, keys, approx_col, exact_col in pairs:
+        approx = {tuple(r[k] for k in keys): r[approx_col] for r in approx_job(spark, base).collect()}
+        if exact_job is None:
+            from sensorium.operators import stats
+            points = dn_points.dn_points(spark, base)
+            exact_rows = stats.with_day(points).groupBy("day").agg(F.count_distinct("dn").alias("n")).collect()
+            exact = {(r.day,): r.n for r in exact_rows}
+        else:
+            exact = {tuple(r[k] for k in keys): r[exact_col] for r in exact_job(spark, base).collect()}
+        assert approx.keys() == exact.keys()
+        errors = []
+        for key, n in exact.items():
+            assert approx[key] >= 1 and abs(approx[key] - n) <= 0.2 * n, (key, approx[key], n)
+            errors.append((approx[key] - n) / n)
+        rmse = math.sqrt(sum(e * e for e in errors) / len(errors))
+        assert rmse <= 0.05
