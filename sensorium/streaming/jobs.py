@@ -410,14 +410,17 @@ ALARM_SCHEMA = ("rule_id BIGINT, kafka_partition INT, kafka_offset BIGINT, pos I
 
 def monitor_job(messages: DataFrame, rules: DataFrame, folder: str, trigger: Trigger = "available",
                 alarm_key: str = "bullet", prefix: str = DEFAULT_PREFIX, reload_rules: bool = False,
-                rules_loader: Callable[[], DataFrame] | None = None) -> DataFrame:
+                rules_loader: Callable[[], DataFrame] | None = None,
+                publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """DN messages parsed once per batch, feeding counters, rejects and alarms.
 
     Each batch is persisted after parsing; from it the job writes the four
     cube counters as deltas, the rejects, the alarms and one JSON message per
-    alarm, all under the batch id.  Rules are a snapshot taken at start, or
-    reloaded per batch with ``reload_rules`` and ``rules_loader``.  Returns
-    all alarms written.
+    alarm, all under the batch id; ``publish`` (for example a call of
+    ``alarms.publish_alarm_messages`` for a Kafka topic) also receives each
+    batch's messages.  Rules are a snapshot taken at start, or reloaded per
+    batch with ``reload_rules`` and ``rules_loader``.  Returns all alarms
+    written.
     """
     spark = messages.sparkSession
     snapshot = {"rules": alarm_ops.prepare_rules(rules)}
@@ -437,6 +440,8 @@ def monitor_job(messages: DataFrame, rules: DataFrame, folder: str, trigger: Tri
             sinks.write_batch(found, f"{folder}/alarms", batch_id)
             written = spark.read.parquet(f"{folder}/alarms/batch_id={batch_id}")
             sinks.write_batch(alarm_ops.alarm_messages(written, alarm_key), f"{folder}/alarm_messages", batch_id)
+            if publish is not None:
+                publish(spark.read.parquet(f"{folder}/alarm_messages/batch_id={batch_id}"))
         finally:
             classified.unpersist()
 

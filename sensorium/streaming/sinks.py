@@ -43,3 +43,33 @@ def latest_values(spark: SparkSession, folder: str, keys: list[str], schema: str
     value_cols = [c.strip().split(" ")[0] for c in schema.split(",") if c.strip().split(" ")[0] not in keys]
     latest = F.max_by(F.struct(*value_cols), F.struct(*order, "batch_id")).alias("v")
     return rows.groupBy(*keys).agg(latest).select(*keys, "v.*")
+
+
+def export_to_store(rows: DataFrame, make_client, command: str = "set", batch_size: int = 500) -> None:
+    """Export ``key, value`` rows to an external key-value store.
+
+    ``make_client()`` is called once per partition on the executors and must
+    return an object with a ``pipeline(commands)`` method taking a list of
+    ``(command, key, value)`` tuples (``command`` is ``"set"`` for absolute
+    values such as totals and gauges, ``"sadd"`` for set members) and an
+    optional ``close()``.  Rows go out in batches of ``batch_size``; a
+    retried task re-sends the same absolute values, so exports of totals are
+    idempotent.
+    """
+    def send(partition):
+        client = make_client()
+        try:
+            pending = []
+            for row in partition:
+                pending.append((command, row["key"], row["value"]))
+                if len(pending) >= batch_size:
+                    client.pipeline(pending)
+                    pending = []
+            if pending:
+                client.pipeline(pending)
+        finally:
+            close = getattr(client, "close", None)
+            if close is not None:
+                close()
+
+    rows.select("key", "value").foreachPartition(send)
