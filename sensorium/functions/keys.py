@@ -1,4 +1,4 @@
-"""Store keys of the usage statistics, the export contract of the counters.
+"""Store keys of the usage statistics, the export format of the counters.
 
 The templates below are the key formats consumers read; ``{tenant}``,
 ``{day}`` and ``{component}`` are filled with decimal ids and yyyy-MM-dd days.
