@@ -35,8 +35,3 @@ def day_of(ts_ms: Column, tz: str = "UTC") -> Column:
 def epoch_ntz(ts_ms: Column) -> Column:
     """Zone-less timestamp of an epoch-millisecond time."""
     return F.timestamp_add("MILLISECOND", ts_ms, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
-
-
-def to_micros(ts: Column) -> Column:
-    """Epoch microseconds of a TIMESTAMP column."""
-    return F.unix_micros(ts)

@@ -53,14 +53,16 @@ def report(points: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def point_log_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def point_log_report(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """The offline report.
 
-    The log is parsed once into a columnar table in the job folder (rejected
-    lines keep their text and reason there, for reporting); the nine
-    statistics then read only the columns they need from it.
+    The log is parsed once into a columnar table in the job folder
+    (``work_dir``, by default a new folder under the checkpoint root);
+    rejected lines keep their text and reason there, for reporting with
+    :func:`rejected_lines`.  The nine statistics then read only the columns
+    they need from it.
     """
-    target = new_work_dir(spark, "point-log-report")
+    target = work_dir or new_work_dir(spark, "point-log-report")
     parsed = log.parse_point_log(point_log_lines(spark, base_dir))
     parsed.select(*log.POINT_LOG_COLUMNS, "reason",
                   F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")) \

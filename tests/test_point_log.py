@@ -52,3 +52,15 @@ def test_odd_lines(spark):
         ("1", 5, 7, 8, "abc"), ("1", 5, 7, 8, "abc"), ("1", 5, 7, 8, "a:b")]
     assert log.point_log_rejects(df).count() == len(lines) - 3
     assert log.point_log_rejects(df).filter(F.col("reason").isNull()).count() == 0
+
+
+def test_report_keeps_rejected_lines(spark, data_root, work_dir):
+    import os
+
+    from sensorium.plans.point_log import point_log_report, rejected_lines
+    path = os.path.join(data_root, "odd", "point_log.parquet")
+    assert point_log_report(spark, os.path.join(data_root, "odd"), work_dir).count() > 0
+    rejected = rejected_lines(spark, work_dir)
+    lines = spark.read.parquet(path)
+    assert rejected.count() + log.read_point_log(lines).count() == lines.count()
+    assert rejected.filter(F.col("reason").isNull() | F.col("line").isNull()).count() == 0
