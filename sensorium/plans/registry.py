@@ -96,13 +96,15 @@ def to_stat_points(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataF
     return plain.to_stat_points(plain_points(spark, base_dir), tz)
 
 
-def resolve_registry_misses(spark: SparkSession, base_dir: str) -> DataFrame:
+def resolve_registry_misses(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Answer every key the registry misses from the recorded lookup-service
-    responses, once per key, and write the found ones back as a new load."""
+    responses, once per key, and write the found ones back as a new load:
+    ``resolved`` and the updated ``registry`` land in ``work_dir`` (by
+    default a new folder under the checkpoint root)."""
     lookups = lookup_device_numbers(spark, base_dir)
     misses = reg.registry_misses(lookups)
     resolved = reg.resolve_misses_from_responses(misses, read_table(spark, base_dir, "registry_responses"))
-    target = new_work_dir(spark, "registry-misses")
+    target = work_dir or new_work_dir(spark, "registry-misses")
     resolved.write.mode("overwrite").parquet(f"{target}/resolved")
     result = spark.read.parquet(f"{target}/resolved")
     entries = reg.found_entries(result, load_id=-1, fetched_at=None)

@@ -78,3 +78,19 @@ def test_responses_and_fetcher(spark):
     assert {r.dsn: r.found for r in fetched} == {"X": True, "Y": False, "Z": False}
     entries = reg.found_entries(reg.resolve_misses_with(misses, lambda t, d, m: answers.get(d)), 9, T2)
     assert [r.dsn for r in entries.collect()] == ["X"]
+
+
+def test_misses_written_back(spark, data_root, work_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from sensorium.plans import registry as plan
+    base = os.path.join(data_root, "sf0.01")
+    resolved = plan.resolve_registry_misses(spark, base, work_dir)
+    found = {(r.tenant_id, r.dsn, r.metric): r.dn for r in resolved.filter("found").collect()}
+    updated = spark.read.parquet(f"{work_dir}/registry")
+    assert updated.filter(F.col("dn") == "0").count() == 0
+    stored = {(r.tenant_id, r.dsn, r.metric): r.dn for r in updated.collect()}
+    assert all(stored[k] == v for k, v in found.items())
+    assert len(stored) == plan.upsert_registry(spark, base).count() + len(found)
