@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from sensorium.plans import activity, alarms, dn_points, keys, registry
 
@@ -56,3 +57,21 @@ def test_store_keys_in_one_pass(spark, base):
 def test_projection_reaches_the_scan(spark, base):
     plan = _plan(dn_points.points_by_tenant_day(spark, base))
     assert "ReadSchema: struct<value:string>" in plan
+
+
+def test_broadcast_needs_both_bounds(spark):
+    from sensorium.operators.joins import small_side
+    df = spark.createDataFrame([(i, "x" * 100) for i in range(50)], "id INT, name STRING")
+    big = spark.range(10).select(F.col("id").alias("k"))
+
+    def broadcast_in(side):
+        return "BroadcastHashJoin" in _plan(big.join(side, big.k == side.id))
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert broadcast_in(small_side(df))
+        assert not broadcast_in(small_side(df, max_rows=10))
+        assert not broadcast_in(small_side(df, max_bytes=1000))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
