@@ -193,11 +193,12 @@ def light_statistics_job(spark: SparkSession, base_dir: str, prefix: str = DEFAU
     points = _plain_ingest(spark, base_dir, folder, prefix)
     counters = jobs.ingest_counter_totals(spark, f"{folder}/ingest").filter(
         ~F.col("key").startswith(f"{prefix}total:dp:compid:"))
+    # Each batch overwrites the two gauges with the counts of the latest
+    # 5-second arrival interval it touched; the latest interval wins.
     families = {"unique:dn": ([], "dn"), "unique:thingid": ([], "thing_id")}
-    intervals = jobs.window_counts(points, f"{folder}/intervals", points_of=jobs.same, families=families,
-                                   length="5 seconds", slide="5 seconds", gauge_keys=False)
-    latest = intervals.groupBy("family").agg(F.max_by("n", "window_end").alias("value"))
-    gauges = latest.select(F.concat(F.lit(prefix), F.col("family")).alias("key"), "value")
+    jobs.window_counts(points, f"{folder}/intervals", points_of=jobs.same, families=families,
+                       length="5 seconds", slide="5 seconds", prefix=prefix)
+    gauges = jobs.gauges(spark, f"{folder}/intervals").select("key", "value")
     return counters.unionByName(gauges)
 
 

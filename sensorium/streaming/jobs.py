@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorium.functions.keys import DEFAULT_PREFIX, statistic_key
+from sensorium.functions.keys import DEFAULT_PREFIX, KEY_TEMPLATES, statistic_key
 from sensorium.functions.time import day_of
 from sensorium.operators import alarms as alarm_ops
 from sensorium.operators import envelopes as env
@@ -295,7 +295,9 @@ def window_counts(messages: DataFrame, folder: str, trigger: Trigger = "availabl
     window counts are an aggregation over that table.  With ``gauge_keys``
     each batch also writes the current values of the windows it touched
     (store key, value, window end).  Returns the window table
-    ``family, window_start, window_end, tenant_id, n``.
+    ``family, window_start, window_end, tenant_id, n``.  Families named in
+    the store-key templates get their templated key; others are keyed by
+    ``prefix`` plus the family name.
     """
     spark = messages.sparkSession
     length_us = _seconds(length) * 1_000_000
@@ -333,7 +335,8 @@ def window_counts(messages: DataFrame, folder: str, trigger: Trigger = "availabl
         current = counted.join(t, same_window, "left_semi")
         key = None
         for fam in families:
-            k = statistic_key(fam, prefix, tenant=F.col("tenant_id"))
+            k = (statistic_key(fam, prefix, tenant=F.col("tenant_id")) if fam in KEY_TEMPLATES
+                 else F.lit(prefix + fam))
             key = F.when(F.col("family") == fam, k) if key is None else key.when(F.col("family") == fam, k)
         sinks.write_batch(current.select(key.alias("key"), F.col("n").cast("bigint").alias("value"),
                                          "window_end"), f"{folder}/gauges", batch_id)
