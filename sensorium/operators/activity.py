@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 _US = 1_000_000
 
 
-def _seconds(duration: str | int) -> int:
+def duration_seconds(duration: str | int) -> int:
+    """Seconds of a duration such as ``"30 seconds"``, ``"1 hour"`` or an int."""
     if isinstance(duration, int):
         return duration
     amount, _, unit = duration.strip().partition(" ")
@@ -50,7 +51,7 @@ def active_counts(points: DataFrame, member: str, keys: list[str], out: str,
     idle keys have no row.  With ``approx_rsd`` the count is a HyperLogLog++
     estimate, otherwise exact.
     """
-    length_s, slide_s = _seconds(length), _seconds(slide)
+    length_s, slide_s = duration_seconds(length), duration_seconds(slide)
     g_us = gcd(length_s, slide_s) * _US
     t = F.unix_micros(F.col(time_col))
     slots = (points.select(*keys, member, (t - F.pmod(t, F.lit(g_us))).alias("_slot"))
@@ -86,7 +87,7 @@ def interval_distincts(points: DataFrame, member: str, out: str, interval: str |
                        time_col: str = "arrival_time") -> DataFrame:
     """Different ``member`` values per tumbling interval of arrival time, the
     table form of a per-micro-batch distinct count."""
-    step = _seconds(interval) * _US
+    step = duration_seconds(interval) * _US
     t = F.unix_micros(F.col(time_col))
     start = t - F.pmod(t, F.lit(step))
     agg = points.groupBy(start.alias("_start")).agg(F.count_distinct(member).alias(out))
@@ -109,7 +110,7 @@ def gauge_snapshot(points: DataFrame, as_of, length: str | int = "30 seconds", s
     Known tenants are those with any point at or before ``as_of``; the window
     is the one ending at ``as_of`` rounded down to a multiple of ``slide``.
     """
-    length_us, slide_us = _seconds(length) * _US, _seconds(slide) * _US
+    length_us, slide_us = duration_seconds(length) * _US, duration_seconds(slide) * _US
     as_of_us = F.unix_micros(F.lit(as_of).cast("timestamp"))
     end = as_of_us - F.pmod(as_of_us, F.lit(slide_us))
     t = F.unix_micros(F.col(time_col))

@@ -23,7 +23,7 @@ from sensorium.functions.time import day_of
 from sensorium.operators import alarms as alarm_ops
 from sensorium.operators import envelopes as env
 from sensorium.operators import plain
-from sensorium.operators.activity import _seconds, window_ends
+from sensorium.operators.activity import duration_seconds, window_ends
 from sensorium.operators.readings import to_readings
 from sensorium.streaming import sinks
 
@@ -259,7 +259,7 @@ def slot_members(points: DataFrame, families: dict, length: str | int, slide: st
     to the same windows, so a window's members are the union of the members
     of its slots.
     """
-    g_us = gcd(_seconds(length), _seconds(slide)) * 1_000_000
+    g_us = gcd(duration_seconds(length), duration_seconds(slide)) * 1_000_000
     t = F.unix_micros(F.col(time_col))
     spec = [F.struct(F.lit(fam).alias("family"),
                      (F.col("tenant_id") if "tenant_id" in keys else F.lit(None).cast("string")).alias("tenant_id"),
@@ -273,7 +273,7 @@ def slot_members(points: DataFrame, families: dict, length: str | int, slide: st
 def windows_of_slots(members: DataFrame, length: str | int, slide: str | int) -> DataFrame:
     """Distinct members per window and group from slot members:
     ``family, window_start, window_end, tenant_id, n``."""
-    length_s, slide_s = _seconds(length), _seconds(slide)
+    length_s, slide_s = duration_seconds(length), duration_seconds(slide)
     ends = window_ends(F.unix_micros("slot"), length_s, slide_s)
     rows = members.select("family", "tenant_id", "member", F.explode(ends).alias("_end"))
     agg = rows.groupBy("family", "_end", "tenant_id").agg(F.count_distinct("member").alias("n"))
@@ -300,7 +300,7 @@ def window_counts(messages: DataFrame, folder: str, trigger: Trigger = "availabl
     ``prefix`` plus the family name.
     """
     spark = messages.sparkSession
-    length_us = _seconds(length) * 1_000_000
+    length_us = duration_seconds(length) * 1_000_000
     members = member_first_seen(slot_members(points_of(messages), families, length, slide)
                                 .withWatermark("slot", lateness),
                                 ["family", "slot", "tenant_id", "member"])
