@@ -86,15 +86,17 @@ def write_members(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.write_members(stream, folder)
 
 
-def _windows(spark: SparkSession, base_dir: str, name: str, gauge_keys: bool = False) -> tuple[str, DataFrame]:
+def _windows(spark: SparkSession, base_dir: str, name: str, gauge_keys: bool = False,
+             family: str | None = None) -> tuple[str, DataFrame]:
     folder, stream = _replayed(spark, base_dir, name)
-    return folder, jobs.window_counts(stream, folder, gauge_keys=gauge_keys)
+    families = {family: jobs.GAUGE_FAMILIES[family]} if family else jobs.GAUGE_FAMILIES
+    return folder, jobs.window_counts(stream, folder, families=families, gauge_keys=gauge_keys)
 
 
 @sized_state
 def active_dns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct dns per sliding 30-second arrival window, kept by a stream."""
-    _, windows = _windows(spark, base_dir, "active-dns")
+    _, windows = _windows(spark, base_dir, "active-dns", family="active_dns")
     return (windows.filter(F.col("family") == "active_dns")
             .select("window_start", "window_end", F.col("n").alias("active_dns")))
 
@@ -102,7 +104,7 @@ def active_dns(spark: SparkSession, base_dir: str) -> DataFrame:
 @sized_state
 def active_things_by_tenant(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct things per tenant and sliding arrival window, kept by a stream."""
-    _, windows = _windows(spark, base_dir, "active-things")
+    _, windows = _windows(spark, base_dir, "active-things", family="active_things_by_tenant")
     return (windows.filter(F.col("family") == "active_things_by_tenant")
             .select("window_start", "window_end", "tenant_id", F.col("n").alias("active_things")))
 
@@ -110,7 +112,7 @@ def active_things_by_tenant(spark: SparkSession, base_dir: str) -> DataFrame:
 @sized_state
 def active_components_by_tenant(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct components per tenant and sliding arrival window, kept by a stream."""
-    _, windows = _windows(spark, base_dir, "active-components")
+    _, windows = _windows(spark, base_dir, "active-components", family="active_components_by_tenant")
     return (windows.filter(F.col("family") == "active_components_by_tenant")
             .select("window_start", "window_end", "tenant_id", F.col("n").alias("active_components")))
 
