@@ -126,7 +126,8 @@ WITH docs AS (
 el AS (
   SELECT load_id, fetched_at, i AS position, json_extract(j, '$.data[' || i || ']') AS e
   FROM docs, range(0, json_array_length(j, '$.data')::BIGINT) AS r(i))
-SELECT load_id, fetched_at, position::INT AS position, json_extract_string(e, '$.tenantId') AS tenant_id,
+SELECT load_id, fetched_at AT TIME ZONE 'UTC' AS fetched_at, position::INT AS position,
+       json_extract_string(e, '$.tenantId') AS tenant_id,
        json_extract_string(e, '$.dsn') AS dsn, json_extract_string(e, '$.metricName') AS metric,
        json_extract_string(e, '$.dn') AS dn
 FROM el WHERE json_type(e) <> 'NULL'
