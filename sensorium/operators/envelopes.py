@@ -6,9 +6,9 @@ needed.  The tenant of a point comes from the envelope; thing and component
 come from the device number, whose tenant bytes are not compared.
 
 The message is parsed once; :func:`classify_dn_samples` then gives every data
-element either a NULL ``reason`` (a point) or the first reason it is rejected,
-so points and rejects are two filters of the same frame and every element is
-accounted for.
+element, and every message that is not a JSON object, either a NULL
+``reason`` (a point) or the first reason it is rejected, so points and
+rejects are two filters of the same frame and every element is accounted for.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from sensorium.functions import device_numbers as dn
 from sensorium.functions.json import is_json_object
 from sensorium.functions.time import day_of, valid_ts
 
+#: Reject reasons of DN input, in the order they are tested.
 REJECT_REASONS = ("bad_json", "null_sample", "no_dn", "bad_dn", "bad_ts")
 
 REJECT_COLUMNS = ["kafka_partition", "kafka_offset", "pos", "reason", "raw"]

@@ -83,3 +83,10 @@ def test_filter_identified(spark):
     rows = env.filter_identified(envelopes).orderBy("kafka_offset", "pos").collect()
     assert [(r.pos, r.dn_text) for r in rows] == [
         (0, "00000001000000100000000000036ACE"), (2, "ABC"), (3, "00000001000000100000000000036acf")]
+
+
+def test_reject_reasons_are_the_documented_ones(spark):
+    envelopes = env.parse_dn_envelopes(messages_frame(spark, ODD))
+    reasons = {r.reason for r in env.split_rejects(envelopes).select("reason").distinct().collect()}
+    assert reasons <= set(env.REJECT_REASONS)
+    assert reasons == set(env.REJECT_REASONS)
