@@ -44,20 +44,22 @@ def upsert_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     return registry_table(spark, base_dir).select(*reg.REGISTRY_COLUMNS)
 
 
-def registry_sync(spark: SparkSession, base_dir: str, registry_dir: str | None = None) -> DataFrame:
+def registry_sync(spark: SparkSession, base_dir: str, registry_dir: str | None = None,
+                  work_dir: str | None = None) -> DataFrame:
     """Bulk-load all registry documents into a registry table and return it.
 
     Unreadable documents are written beside the table for reporting.  With an
     existing ``registry_dir`` the new entries are merged on top of it (keys
     absent from the documents are kept) and the merged table is written to a
-    new version folder; otherwise a fresh table is created under the
-    checkpoint root.
+    new version folder.  The table lands in ``work_dir/current`` (by default
+    a new folder under the checkpoint root), ready to be the next run's
+    ``registry_dir``.
     """
     documents = read_table(spark, base_dir, "registry_documents")
     existing = None
     if registry_dir is not None:
         existing = spark.read.parquet(f"{registry_dir}/current")
-    target = new_work_dir(spark, "registry")
+    target = work_dir or new_work_dir(spark, "registry")
     docs.unreadable_documents(documents).write.mode("overwrite").parquet(f"{target}/unreadable")
     merged = reg.upsert_registry(docs.read_registry(documents), existing)
     merged.write.mode("overwrite").parquet(f"{target}/current")

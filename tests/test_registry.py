@@ -94,3 +94,23 @@ def test_misses_written_back(spark, data_root, work_dir):
     stored = {(r.tenant_id, r.dsn, r.metric): r.dn for r in updated.collect()}
     assert all(stored[k] == v for k, v in found.items())
     assert len(stored) == plan.upsert_registry(spark, base).count() + len(found)
+
+
+def test_registry_sync_merges_onto_the_existing_table(spark, data_root):
+    import os
+    import tempfile
+
+    from sensorium.plans import registry as plan
+    base = os.path.join(data_root, "sf0.01")
+    first_dir, existing_dir, merged_dir = (tempfile.mkdtemp(prefix="sensorium-test-") for _ in range(3))
+    first = {(r.tenant_id, r.dsn, r.metric): r.dn for r in plan.registry_sync(spark, base, work_dir=first_dir).collect()}
+    # A made-up older entry that the documents never mention must survive the merge.
+    old = spark.createDataFrame(
+        [("9", "OLD", "flow", "AAAAAQAAABAAAAAAAANqzg==", 0, "ht:dn:tid:9:dsn:OLD:metric:flow",
+          datetime.datetime(2020, 1, 1), 0)],
+        "tenant_id STRING, dsn STRING, metric STRING, dn STRING, load_id BIGINT, redis_key STRING, "
+        "fetched_at TIMESTAMP, position INT")
+    spark.read.parquet(f"{first_dir}/current").unionByName(old).write.parquet(f"{existing_dir}/current")
+    merged = {(r.tenant_id, r.dsn, r.metric): r.dn
+              for r in plan.registry_sync(spark, base, registry_dir=existing_dir, work_dir=merged_dir).collect()}
+    assert merged == {**first, ("9", "OLD", "flow"): "AAAAAQAAABAAAAAAAANqzg=="}
