@@ -39,12 +39,11 @@ def redeliveries_by_day(messages: DataFrame) -> DataFrame:
     fingerprint = [F.length("value").alias("len"), F.xxhash64("value").alias("h64"), F.hash("value").alias("h32")]
     text = ["len", "h64", "h32"]
     m = (messages.filter(F.col("value").isNotNull() & (F.length("value") > 0))
-         .select(*fingerprint, "arrival_time", "kafka_partition", "kafka_offset",
-                 day_of(F.unix_millis("arrival_time")).alias("day")))
+         .select(*fingerprint, "arrival_time", day_of(F.unix_millis("arrival_time")).alias("day")))
     per_day = m.groupBy(*text, "day").agg(F.count(F.lit(1)).alias("copies"))
-    first = (m.groupBy(*text)
-             .agg(F.min(F.struct("arrival_time", "kafka_partition", "kafka_offset")).alias("first"))
-             .select(*text, day_of(F.unix_millis("first.arrival_time")).alias("first_day")))
+    # The first delivery's day depends on its arrival time alone.
+    first = (m.groupBy(*text).agg(F.min("arrival_time").alias("first"))
+             .select(*text, day_of(F.unix_millis("first")).alias("first_day")))
     joined = per_day.join(first, text)
     return (joined.groupBy("day")
             .agg(F.sum("copies").cast("bigint").alias("messages"),

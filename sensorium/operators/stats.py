@@ -93,12 +93,15 @@ def last_points(points: DataFrame, entity: str) -> DataFrame:
     """The tenant and time of each entity's last point.
 
     The last point has the greatest ``ts_ms``; ties go to the greatest
-    ``tenant_id``.  ``max`` of a struct compares field by field and has a
-    partial step, so an entity with a huge share of the points still reduces
-    map-side.
+    ``tenant_id``.  Points are first reduced by a hash aggregation to the
+    latest time per (entity, tenant), which has a fixed-width buffer and a
+    map-side partial step, so an entity with a huge share of the points
+    reduces before any shuffle.  Only those few rows per entity then go
+    through ``max`` of a (time, tenant) struct, which compares field by field.
     """
+    per_tenant = points.groupBy(entity, "tenant_id").agg(F.max("ts_ms").alias("ts_ms"))
     last = F.max(F.struct("ts_ms", "tenant_id")).alias("last")
-    return points.groupBy(entity).agg(last).select(
+    return per_tenant.groupBy(entity).agg(last).select(
         entity, F.col("last.tenant_id").alias("tenant_id"), F.col("last.ts_ms").alias("ts_ms"))
 
 

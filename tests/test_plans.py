@@ -75,3 +75,21 @@ def test_broadcast_needs_both_bounds(spark):
         assert not broadcast_in(small_side(df, max_bytes=1000))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_statistics_aggregate_map_side_before_every_shuffle(spark, base):
+    import re
+    for job in (dn_points.points_by_tenant_day, dn_points.distinct_things_by_tenant_day,
+                dn_points.last_seen_things_by_tenant_day, keys.render_keys, activity.active_things_by_tenant,
+                registry.upsert_registry):
+        plan = _plan(job(spark, base))
+        lines = plan.splitlines()
+        for i, line in enumerate(lines):
+            if "Exchange hashpartitioning" in line:
+                below = "\n".join(lines[i + 1:i + 4])
+                assert re.search(r"Aggregate\(keys?=.*functions=\[(partial_|merge_)|Aggregate\(keys?=.*functions=\[\]",
+                                 below), (job.__name__, line)
+        if job is not registry.upsert_registry:
+            # The point-sized aggregations are hash based (no sort of the points).
+            first_agg = [x for x in lines if "Aggregate(" in x][-1]
+            assert "HashAggregate" in first_agg, (job.__name__, first_agg)
