@@ -31,7 +31,11 @@ def sized_state(job):
     cores (the session default may be far more than a replay needs)."""
     @functools.wraps(job)
     def run(spark: SparkSession, base_dir: str, *args, **kwargs):
-        with shuffle_partitions(spark, spark.sparkContext.defaultParallelism):
+        try:
+            cores = spark.sparkContext.defaultParallelism
+        except Exception:
+            return job(spark, base_dir, *args, **kwargs)
+        with shuffle_partitions(spark, cores):
             return job(spark, base_dir, *args, **kwargs)
     return run
 

@@ -36,10 +36,13 @@ def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
     more scan partitions than cores and is left alone, so no shuffle is added
     at scale.
     """
-    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the scan's layout.
+        return df
+    return df.repartition(target) if partitions < target else df
 
 
 def read_message_table(spark: SparkSession, base_dir: str, topic: str = "dn_messages") -> DataFrame:
