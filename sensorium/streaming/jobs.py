@@ -417,9 +417,10 @@ def monitor_job(messages: DataFrame, rules: DataFrame, folder: str, trigger: Tri
                 publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """DN messages parsed once per batch, feeding counters, rejects and alarms.
 
-    Each batch is persisted after parsing; from it the job writes the four
-    cube counters as deltas, the rejects, the alarms and one JSON message per
-    alarm, all under the batch id; ``publish`` (for example a call of
+    Each batch is persisted after parsing; from it the job writes three
+    tables under the batch id: the rejects, the four cube counters as deltas,
+    and the alarms, each stored with its message (``key``, ``message``; see
+    :func:`monitor_messages`).  ``publish`` (for example a call of
     ``alarms.publish_alarm_messages`` for a Kafka topic) also receives each
     batch's messages.  Rules are a snapshot taken at start, or reloaded per
     batch with ``reload_rules`` and ``rules_loader``.  Returns all alarms
@@ -440,11 +441,12 @@ def monitor_job(messages: DataFrame, rules: DataFrame, folder: str, trigger: Tri
                         .cube("tenant_id", "day").agg(F.count(F.lit(1)).alias("n")))
             sinks.write_batch(counters, f"{folder}/counters", batch_id)
             found = alarm_ops.detect_prepared(to_readings(points), snapshot["rules"])
-            sinks.write_batch(found, f"{folder}/alarms", batch_id)
-            written = spark.read.parquet(f"{folder}/alarms/batch_id={batch_id}")
-            sinks.write_batch(alarm_ops.alarm_messages(written, alarm_key), f"{folder}/alarm_messages", batch_id)
+            with_messages = found.select("*", F.lit(alarm_key).alias("key"),
+                                         alarm_ops.message_body().alias("message"))
+            sinks.write_batch(with_messages, f"{folder}/alarms", batch_id)
             if publish is not None:
-                publish(spark.read.parquet(f"{folder}/alarm_messages/batch_id={batch_id}"))
+                written = spark.read.parquet(f"{folder}/alarms/batch_id={batch_id}")
+                publish(written.select("key", F.col("message").alias("value")))
         finally:
             classified.unpersist()
 
@@ -452,6 +454,12 @@ def monitor_job(messages: DataFrame, rules: DataFrame, folder: str, trigger: Tri
     return sinks.read_batches(spark, f"{folder}/alarms", ALARM_SCHEMA).drop("batch_id")
 
 
+def monitor_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The alarm messages a monitor job wrote (``key, value``), one per alarm."""
+    alarms = sinks.read_batches(spark, f"{folder}/alarms", f"{ALARM_SCHEMA}, key STRING, message STRING")
+    return alarms.select("key", F.col("message").alias("value"))
+
+
 def monitor_counters(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.counter_totals(spark, f"{folder}/counters", ["tenant_id", "day"], "tenant_id STRING, day STRING")
 
