@@ -142,3 +142,18 @@ def test_approximate_counts_within_bounds(spark, data_root):
             errors.append((approx[key] - n) / n)
         rmse = math.sqrt(sum(e * e for e in errors) / len(errors))
         assert rmse <= 0.05
+
+
+def test_cube_equals_the_four_counters(spark, data_root):
+    import os
+
+    from sensorium.plans import dn_points
+    base = os.path.join(data_root, "sf0.01")
+    cube = {(r.tenant_id, r.day): r.n for r in dn_points.point_counts_cube(spark, base).collect()}
+    assert cube[(None, None)] == dn_points.points_total(spark, base).first().n
+    assert {t: n for (t, d), n in cube.items() if t is not None and d is None} == {
+        r.tenant_id: r.n for r in dn_points.points_by_tenant(spark, base).collect()}
+    assert {(t, d): n for (t, d), n in cube.items() if t is not None and d is not None} == {
+        (r.tenant_id, r.day): r.n for r in dn_points.points_by_tenant_day(spark, base).collect()}
+    assert {d: n for (t, d), n in cube.items() if t is None and d is not None} == {
+        r.day: r.n for r in dn_points.points_by_day(spark, base).collect()}
