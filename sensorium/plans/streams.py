@@ -68,24 +68,32 @@ def run_stream_transform(spark: SparkSession, base_dir: str) -> DataFrame:
 
 @sized_state
 def running_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Point counters (total, tenant, tenant-day, day, component) kept by a
+    stateful streaming aggregation over the replayed DN topic."""
     folder, stream = _replayed(spark, base_dir, "running-counts")
     return jobs.running_counts(stream, folder)
 
 
 @sized_state
 def running_distincts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact cumulative distinct counts of dns, things and components kept as
+    the replayed DN topic streams in."""
     folder, stream = _replayed(spark, base_dir, "running-distincts")
     return jobs.running_distincts(stream, folder)
 
 
 @sized_state
 def write_counters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-batch counter deltas written under the batch id; returns the
+    absolute totals per store key."""
     folder, stream = _replayed(spark, base_dir, "write-counters")
     return jobs.write_counters(stream, folder)
 
 
 @sized_state
 def write_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Things seen per tenant and day added to member sets, each member
+    stored once."""
     folder, stream = _replayed(spark, base_dir, "write-members")
     return jobs.write_members(stream, folder)
 
@@ -123,12 +131,16 @@ def active_components_by_tenant(spark: SparkSession, base_dir: str) -> DataFrame
 
 @sized_state
 def write_gauges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three activity gauges rewritten every batch; returns the latest
+    value of every gauge key ever written."""
     folder, windows = _windows(spark, base_dir, "write-gauges", gauge_keys=True)
     return jobs.gauges(spark, folder)
 
 
 @sized_state
 def monitor_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The monitor over the replayed DN topic: rejects, cube counters and
+    alarms with their messages per batch; returns all alarms."""
     folder, stream = _replayed(spark, base_dir, "monitor")
     return jobs.monitor_job(stream, read_table(spark, base_dir, "alarm_rules"), folder)
 
