@@ -49,3 +49,12 @@ def redeliveries_by_day(messages: DataFrame) -> DataFrame:
             .agg(F.sum("copies").cast("bigint").alias("messages"),
                  (F.sum("copies") - F.count(F.when(F.col("first_day") == F.col("day"), 1))).cast("bigint")
                  .alias("redelivered")))
+
+
+def points_by_metric_day(points: DataFrame) -> DataFrame:
+    """Points and different components per metric name (exact text) and UTC
+    day of the event.  Names that differ only in case or spelling show up as
+    separate rows with few components, which is how drifting names are found."""
+    return (points.select("metric", day_of(F.col("ts_ms")).alias("day"), "component_id")
+            .groupBy("metric", "day")
+            .agg(F.count(F.lit(1)).alias("points"), F.count_distinct("component_id").alias("components")))

@@ -18,6 +18,10 @@ def redeliveries_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.redeliveries_by_day(read_message_table(spark, base_dir, "dn_messages"))
 
 
+def points_by_metric_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.points_by_metric_day(dn_points(spark, base_dir))
+
+
 # Reference SQL (DuckDB), used by the tests.
 
 CLOCK_SKEW_BY_TENANT_DAY_SQL = (
@@ -36,3 +40,8 @@ WITH m AS (
 SELECT day, count(*)::BIGINT AS messages, count(*) FILTER (WHERE copy > 1)::BIGINT AS redelivered
 FROM m GROUP BY day
 """
+
+POINTS_BY_METRIC_DAY_SQL = (
+    "WITH points AS (" + DN_POINTS_SQL + ")\n"
+    "SELECT metric, day, count(*)::BIGINT AS points, count(DISTINCT component_id)::BIGINT AS components\n"
+    "FROM points GROUP BY metric, day")
