@@ -58,3 +58,13 @@ def points_by_metric_day(points: DataFrame) -> DataFrame:
     return (points.select("metric", day_of(F.col("ts_ms")).alias("day"), "component_id")
             .groupBy("metric", "day")
             .agg(F.count(F.lit(1)).alias("points"), F.count_distinct("component_id").alias("components")))
+
+
+def unresolved_keys_by_tenant(lookups: DataFrame) -> DataFrame:
+    """Plain samples the registry could not resolve, per tenant and device
+    serial: how many samples and how many different metrics, to direct
+    registry fixes.  Samples lacking a tenant or serial are grouped under a
+    NULL tenant or serial."""
+    return (lookups.filter(F.col("dn_b64").isNull())
+            .groupBy("tenant_id", "dsn")
+            .agg(F.count(F.lit(1)).alias("samples"), F.count_distinct("metric").alias("metrics")))

@@ -22,6 +22,11 @@ def points_by_metric_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.points_by_metric_day(dn_points(spark, base_dir))
 
 
+def unresolved_keys_by_tenant(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sensorium.plans.registry import lookup_device_numbers
+    return quality.unresolved_keys_by_tenant(lookup_device_numbers(spark, base_dir))
+
+
 # Reference SQL (DuckDB), used by the tests.
 
 CLOCK_SKEW_BY_TENANT_DAY_SQL = (
@@ -45,3 +50,13 @@ POINTS_BY_METRIC_DAY_SQL = (
     "WITH points AS (" + DN_POINTS_SQL + ")\n"
     "SELECT metric, day, count(*)::BIGINT AS points, count(DISTINCT component_id)::BIGINT AS components\n"
     "FROM points GROUP BY metric, day")
+
+
+def _unresolved_sql() -> str:
+    from sensorium.plans.registry import LOOKUP_DEVICE_NUMBERS_SQL
+    return ("WITH l AS (" + LOOKUP_DEVICE_NUMBERS_SQL + ")\n"
+            "SELECT tenant_id, dsn, count(*)::BIGINT AS samples, count(DISTINCT metric)::BIGINT AS metrics\n"
+            "FROM l WHERE dn_b64 IS NULL GROUP BY tenant_id, dsn")
+
+
+UNRESOLVED_KEYS_BY_TENANT_SQL = _unresolved_sql()
