@@ -110,3 +110,35 @@ def test_apply_evaluator_hooks(spark):
     out = alarms.apply_evaluator(reads, snapshot, alarms.ThresholdPayloadEvaluator).collect()
     assert sorted((r.pos, r.rule_key) for r in out) == [(0, "event_1"), (5, "event_2"), (8, "event_1")]
     assert {r.evaluator_version for r in out} == {"threshold-expr-1"}
+
+
+def test_evaluator_hooks_run_once_per_task(spark, work_dir):
+    log_path = f"{work_dir}/hooks.log"
+
+    class Recording:
+        """Made-up evaluator that records its hooks and flags every reading above 100."""
+
+        def version(self):
+            return "recording-1"
+
+        def init(self):
+            with open(log_path, "a") as out:
+                out.write("init\n")
+
+        def evaluate(self, reading, rules):
+            return [key for key, _ in rules] if reading["value"] is not None and reading["value"] > 100 else []
+
+        def destroy(self):
+            with open(log_path, "a") as out:
+                out.write("destroy\n")
+
+    _, reads = _frames(spark)
+    snapshot = spark.createDataFrame([("event_9", json.dumps({"component": 10, "metric": "flow"}))],
+                                     "rule_key STRING, payload STRING")
+    readings_in = reads.repartition(3)
+    out = alarms.apply_evaluator(readings_in, snapshot, Recording)
+    rows = out.collect()
+    assert sorted(r.pos for r in rows) == [0, 8]
+    assert {r.evaluator_version for r in rows} == {"recording-1"}
+    hooks = open(log_path).read().split()
+    assert hooks.count("init") == hooks.count("destroy") >= 1
