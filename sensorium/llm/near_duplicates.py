@@ -9,8 +9,9 @@
 3.  Bands of the signature form buckets.  In each bucket all texts are compared
     with the one that shares most buckets with others; this links most of a
     large family with few comparisons.
-4.  Pairs in a bucket that are not yet in one class are compared by signature, and
-    those that may be similar by text, so that no link between classes is lost.
+4.  In buckets that still hold several classes, texts of different classes are
+    compared by signature and, where that leaves it possible, by text, so that no
+    link between classes is lost.
 
 Comparisons by text use the exact overlap of the multisets of shingles.
 """
@@ -161,37 +162,63 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame
     return both.mapInArrow(run, "a BIGINT, b BIGINT")
 
 
-def likely_pairs(members: DataFrame, least: float) -> DataFrame:
-    """Pairs of one bucket but different classes whose sketches do not rule out the similarity.
+def missing_links(members: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a``, ``b`` that join different classes found in one bucket, as many as it takes to join them.
 
-    ``members``: ``band``, ``n`` (its size), ``node``, ``class_id``, ``sketch``.
-    Large buckets are dealt into blocks, and each pair of blocks is compared on
-    its own.  A similarity lower by four standard deviations is ruled out.
+    ``members``: ``band``, ``n`` (the bucket's size), ``node``, ``class_id``,
+    ``bands``, ``sketch`` and ``text``.  Large buckets are dealt into blocks, and
+    each pair of blocks is compared on its own.  A pair is compared only in the first
+    bucket that it shares, and by text only if the sketches leave it possible: a
+    similarity lower by four standard deviations is ruled out.
     """
     bound = (least - 4 * (least * (1 - least) / SIZE) ** 0.5) * SIZE
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    dealt = (members.select("band", "node", "class_id", "sketch", block.alias("block"),
-                            F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    dealt = (members.withColumns({"block": block, "other": F.explode(F.sequence(F.lit(0), blocks - 1))})
              .select("band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block",
-                     "node", "class_id", "sketch")
+                     "node", "class_id", "bands", "sketch", F.col("text").cast("binary").alias("text"))
              .repartition("band", "i", "j").sortWithinPartitions("band", "i", "j"))
     ship_package(members.sparkSession)
 
-    def compare(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        i, j, block, node, owner = (table.column(c).to_numpy() for c in ("i", "j", "block", "node", "class_id"))
-        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(node), SIZE)
-        left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
-        for at in range(0, len(left), 50):
-            part = left[at:at + 50]
-            agree = (sketch[part][:, None, :] == sketch[right][None, :, :]).sum(2)
-            x, y = np.nonzero((agree >= bound) & (owner[part][:, None] != owner[right][None, :]))
-            yield node[part[x]], node[right[y]]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[int, np.ndarray] = {}
+
+        def shingles(node: int, text: pa.Scalar) -> np.ndarray:
+            if node not in known:
+                if len(known) > 2000:
+                    known.clear()
+                known[node] = counted(shingle_hashes(text.as_py()))
+            return known[node]
+
+        def links(table: pa.Table) -> list[tuple[int, int]]:
+            band, i, j = (table.column(c)[0].as_py() for c in ("band", "i", "j"))
+            block, node, owner = (table.column(c).to_numpy() for c in ("block", "node", "class_id"))
+            sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(node), SIZE)
+            bands = np.stack(table.column("bands").to_numpy())
+            joined: dict[int, int] = {}
+
+            def root(c: int) -> int:
+                while c in joined:
+                    c = joined[c]
+                return c
+
+            found, left, right = [], np.flatnonzero(block == i), np.flatnonzero(block == j)
+            for at in range(0, len(left), 50):
+                part = left[at:at + 50]
+                agree = (sketch[part][:, None, :] == sketch[right][None, :, :]).sum(2)
+                x, y = np.nonzero((agree >= bound) & (owner[part][:, None] != owner[right][None, :]))
+                for a, b in zip(part[x], right[y]):
+                    if ((one := root(owner[a])) != (two := root(owner[b]))
+                            and bands[a][(bands[a] == bands[b]).argmax()] == band
+                            and similarity(shingles(node[a], table.column("text")[int(a)]),
+                                           shingles(node[b], table.column("text")[int(b)])) >= least):
+                        joined[one] = two
+                        found.append((node[a], node[b]))
+            return found
+
         def emit(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            for a, b in compare(table):
-                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
+            if found := links(table):
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], ["a", "b"])
 
         held = None
         for batch in batches:
@@ -205,7 +232,7 @@ def likely_pairs(members: DataFrame, least: float) -> DataFrame:
         if held is not None:
             yield from emit(held)
 
-    return dealt.mapInArrow(run, "a BIGINT, b BIGINT").distinct()
+    return dealt.mapInArrow(run, "a BIGINT, b BIGINT")
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -238,9 +265,8 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     members = (buckets.join(classes, "node", "left")
                .select("band", "n", "node", F.coalesce("component", "node").alias("class_id")))
     mixed = members.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
-    members = members.join(mixed.select("band"), "band", "left_semi").join(nodes.select("node", "sketch").distinct(), "node")
-    more = similar_pairs(likely_pairs(members, least), texts, least)
-    classes = connected_components(links.union(more))
+    members = members.join(mixed.select("band"), "band", "left_semi").join(nodes, "node").join(texts, "node")
+    classes = connected_components(links.union(missing_links(members, least)))
 
     by_text = (equal.join(classes, "node", "left")
                .select("text_hash", F.coalesce("component", "node").alias("class_id")))
