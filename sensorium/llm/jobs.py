@@ -72,10 +72,13 @@ def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Documents that are more likely toxic than not, with the probability of each category."""
+    """The probability of each category of toxicity, and whether the document counts as toxic.
+
+    The threshold is low because labelled toxic texts are rare, which draws probabilities down.
+    """
     docs = read_table(spark, base_dir, "documents")
     chain = toxicity.train_toxicity(docs, read_table(spark, base_dir, "labels"))
-    return toxicity.score_toxicity(docs, chain).withColumn("toxic", F.col("p_toxic") >= 0.5)
+    return toxicity.score_toxicity(docs, chain).withColumn("toxic", F.col("p_toxic") >= 0.2)
 
 
 def token_counts_by_document(spark: SparkSession, base_dir: str) -> DataFrame:

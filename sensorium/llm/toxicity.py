@@ -8,6 +8,7 @@ models learn how far earlier ones can be trusted.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,9 +42,15 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def text_words(text: bytes) -> set[bytes]:
-    """Different words of a text, with A-Z in lower case."""
-    return set(text.translate(WORD_BYTES).split())
+def text_words(text: bytes, stem: int = 6) -> set[bytes]:
+    """Different words of a text, with A-Z in lower case, and the stems of longer words.
+
+    A stem is the first ``stem`` bytes and a star, or two stars if two or more
+    different words share it; so inflected and compound words count together.
+    """
+    words = set(text.translate(WORD_BYTES).split())
+    stems = Counter([word[:stem] for word in words if len(word) > stem])
+    return words.union([s + b"*" for s in stems], [s + b"**" for s, n in stems.items() if n > 1])
 
 
 def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, rounds: int = 200) -> np.ndarray:
