@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HEX32 = r"^[0-9a-fA-F]{32}$"
+HEX32 = r"^[0-9a-fA-F]{32}\z"
 #: Padded standard base64 of exactly 16 bytes: 22 alphabet characters and "==".
-BASE64_16 = r"^[A-Za-z0-9+/]{22}==$"
+BASE64_16 = r"^[A-Za-z0-9+/]{22}==\z"
 
 _TWO_32 = 4294967296
 _TWO_31 = 2147483648

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 #: Characters ignored around a value.
 WHITE_SPACE = " \t\n\r\f\u000b"
 #: A plain decimal number: sign, digits, optional point, optional exponent.
-DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 #: Not-a-number and infinities, any case and sign.
-NAN = r"^(?i)[+-]?nan$"
-INFINITY = r"^(?i)[+-]?inf(inity)?$"
+NAN = r"^(?i)[+-]?nan\z"
+INFINITY = r"^(?i)[+-]?inf(inity)?\z"
 
 
 def parse_number(raw: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sensorium import schemas
 from sensorium.functions import device_numbers as dn
-from sensorium.functions.json import is_json_object
+from sensorium.functions.json import is_json_object, object_elements
 from sensorium.functions.time import day_of, valid_ts
 
 #: Reject reasons of DN input, in the order they are tested.
@@ -44,7 +44,7 @@ def parse_dn_envelopes(messages: DataFrame) -> DataFrame:
         F.from_json("value", schemas.DN_ENVELOPE_TEXT, schemas.JSON_OPTIONS).alias("_e"))
     ok = is_json_object(F.col("value"), F.col("_e"))
     e = F.col("_e")
-    data = F.transform(e["data"], lambda s: F.when(s.isNotNull(), F.struct(
+    data = F.transform(object_elements(F.col("value"), e, schemas.DN_SAMPLE_TEXT), lambda s: F.when(s.isNotNull(), F.struct(
         s["ts"].try_cast("bigint").alias("ts"), s["k"].alias("k"), s["v"].alias("v"), s["dn"].alias("dn"))))
     return raw.select(
         "kafka_partition", "kafka_offset", *_passthrough(raw, "arrival_time"), "value",

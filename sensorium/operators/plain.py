@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorium import schemas
 from sensorium.functions import device_numbers as dnf
-from sensorium.functions.json import is_json_object
+from sensorium.functions.json import is_json_object, object_elements
 from sensorium.functions.time import day_of, valid_ts
 from sensorium.operators.envelopes import _passthrough, explode_elements, explode_samples, resolved_ts
 from sensorium.operators.registry import lookup_device_numbers
@@ -28,7 +28,7 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
         F.from_json("value", schemas.PLAIN_ENVELOPE_TEXT, schemas.JSON_OPTIONS).alias("_e"))
     ok = is_json_object(F.col("value"), F.col("_e"))
     e = F.col("_e")
-    data = F.transform(e["data"], lambda s: F.when(s.isNotNull(), F.struct(
+    data = F.transform(object_elements(F.col("value"), e, schemas.PLAIN_SAMPLE_TEXT), lambda s: F.when(s.isNotNull(), F.struct(
         s["ts"].try_cast("bigint").alias("ts"), s["k"].alias("k"), s["v"].alias("v"))))
     return raw.select(
         "kafka_partition", "kafka_offset", *_passthrough(raw, "arrival_time"), "value",

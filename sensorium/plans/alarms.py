@@ -36,6 +36,11 @@ def detect_alarms(spark: SparkSession, base_dir: str) -> DataFrame:
     return alarms.detect_alarms(dn_readings(spark, base_dir), alarm_rules(spark, base_dir))
 
 
+def alarms_by_rule_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings and alarms per rule and event day, to tune thresholds that fire too often or never."""
+    return alarms.alarms_by_rule_day(dn_readings(spark, base_dir), alarm_rules(spark, base_dir))
+
+
 def load_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     return alarms.load_rules(read_table(spark, base_dir, "rule_entries"))
 

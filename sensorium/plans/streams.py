@@ -1,8 +1,8 @@
 """Streaming jobs run over a replay of the stored topics.
 
-Each job spools the stored topic into arrival-ordered segments under a new
-job folder in the checkpoint root, streams it with one segment file per
-micro-batch, and returns the job's final table.
+Each job streams the files of the stored topic where they lie, in any order,
+keeps its checkpoint and tables in a new folder under the checkpoint root, and
+returns its final table.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from sensorium.sources.tables import read_table, table_path
 from sensorium.streaming import jobs, stateful
 
 SEGMENTS = 4
+#: Stored files read in one micro-batch at most.
+MAX_FILES = 10_000
 
 
 def sized_state(job):
@@ -40,11 +42,14 @@ def sized_state(job):
     return run
 
 
-def _replayed(spark: SparkSession, base_dir: str, name: str, topic: str = "dn_messages",
-              segments: int = SEGMENTS) -> tuple[str, DataFrame]:
-    folder = new_work_dir(spark, name)
-    stream = replay.replay_topic(spark, base_dir, topic, f"{folder}/topic", segments)
-    return folder, stream
+def _stored_topic(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
+    """The files of a stored topic as a stream, read where they lie."""
+    path = table_path(base_dir, topic)
+    return read_message_files(spark, f"{path[:-1]}[{path[-1]}]", MAX_FILES)  # as a glob, the path may also be one file
+
+
+def _replayed(spark: SparkSession, base_dir: str, name: str, topic: str = "dn_messages") -> tuple[str, DataFrame]:
+    return new_work_dir(spark, name), _stored_topic(spark, base_dir, topic)
 
 
 @sized_state
@@ -167,7 +172,7 @@ def _plain_ingest(spark: SparkSession, base_dir: str, folder: str, prefix: str)
     """Replay the plain topic and parse it once into points, rejects and
     counter deltas, resolving device numbers through a registry snapshot
     written to the job folder.  Returns the points as a stream."""
-    stream = replay.replay_topic(spark, base_dir, "plain_messages", f"{folder}/topic", SEGMENTS)
+    stream = _stored_topic(spark, base_dir, "plain_messages")
     registry_table(spark, base_dir).write.mode("overwrite").parquet(f"{folder}/registry")
     registry = spark.read.parquet(f"{folder}/registry")
 
@@ -175,7 +180,7 @@ def _plain_ingest(spark: SparkSession, base_dir: str, folder: str, prefix: str)
         return plain.classify_plain_samples(plain.parse_envelopes(batch), registry)
 
     jobs.ingest_points(stream, classify, f"{folder}/ingest", prefix=prefix)
-    return jobs.read_points(spark, f"{folder}/ingest", 1)
+    return jobs.read_points(spark, f"{folder}/ingest", MAX_FILES)
 
 
 @sized_state

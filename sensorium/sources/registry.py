@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorium import schemas
-from sensorium.functions.json import is_json_object
+from sensorium.functions.json import is_json_object, object_elements
 
 
 def parse_registry_documents(documents: DataFrame) -> DataFrame:
@@ -21,9 +21,10 @@ def parse_registry_documents(documents: DataFrame) -> DataFrame:
     parsed = documents.select(
         "load_id", "fetched_at", "body",
         F.from_json("body", schemas.REGISTRY_DOCUMENT_TEXT, schemas.JSON_OPTIONS).alias("_d"))
-    readable = is_json_object(F.col("body"), F.col("_d")) & F.col("_d.data").isNotNull()
+    data = object_elements(F.col("body"), F.col("_d"), schemas.REGISTRY_ENTRY_TEXT)
+    readable = is_json_object(F.col("body"), F.col("_d")) & data.isNotNull()
     return parsed.select("load_id", "fetched_at", "body", readable.alias("readable"),
-                         F.when(readable, F.col("_d.data")).alias("data"))
+                         F.when(readable, data).alias("data"))
 
 
 def read_registry(documents: DataFrame) -> DataFrame:

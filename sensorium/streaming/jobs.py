@@ -284,15 +284,14 @@ def windows_of_slots(members: DataFrame, length: str | int, slide: str | int) ->
 def window_counts(messages: DataFrame, folder: str, trigger: Trigger = "available",
                   points_of: Callable[[DataFrame], DataFrame] = dn_points_stream,
                   families: dict = GAUGE_FAMILIES, length: str | int = "30 seconds",
-                  slide: str | int = "5 seconds", lateness: str = "10 minutes", prefix: str = DEFAULT_PREFIX,
+                  slide: str | int = "5 seconds", prefix: str = DEFAULT_PREFIX,
                   gauge_keys: bool = True) -> DataFrame:
     """Exact distinct members per arrival-time window, kept as a stream.
 
-    The stream keeps one state row per (slot, family, group, member), with a
-    watermark on the slot so closed slots leave the state after
-    ``lateness``; each batch writes the members new to their slot under its
-    batch id.  A window's members are the union of its slots' members, so
-    window counts are an aggregation over that table.  With ``gauge_keys``
+    Each batch writes the distinct members of its slots under its batch id.  A
+    window's members are the union of its slots' members, so window counts are
+    an aggregation over that table.  Nothing is kept in state and no row is too
+    late: members that several batches hold count once.  With ``gauge_keys``
     each batch also writes the current values of the windows it touched
     (store key, value, window end).  Returns the window table
     ``family, window_start, window_end, tenant_id, n``.  Families named in
@@ -301,32 +300,28 @@ def window_counts(messages: DataFrame, folder: str, trigger: Trigger = "availabl
     """
     spark = messages.sparkSession
     length_us = duration_seconds(length) * 1_000_000
-    members = member_first_seen(slot_members(points_of(messages), families, length, slide)
-                                .withWatermark("slot", lateness),
-                                ["family", "slot", "tenant_id", "member"])
+    members = slot_members(points_of(messages), families, length, slide)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.filter(F.col("is_new")).drop("is_new").withColumn(
-            "slot_day", day_of(F.unix_millis("slot")))
+        fresh = batch.distinct().withColumn("slot_day", day_of(F.unix_millis("slot")))
         sinks.write_batch_by(fresh, f"{folder}/slots", batch_id, "slot_day")
         if not gauge_keys:
             return
         stored = sinks.read_batches(spark, f"{folder}/slots", SLOT_SCHEMA)
         new = stored.filter(F.col("batch_id") == batch_id)
-        bounds = new.agg(F.min("slot"), F.max("slot")).first()
+        bounds = new.agg(F.min(F.unix_micros("slot")), F.max(F.unix_micros("slot"))).first()
         if bounds[0] is None:
             sinks.write_batch(spark.createDataFrame([], "key STRING, value BIGINT, window_end TIMESTAMP"),
                               f"{folder}/gauges", batch_id)
             return
         # Windows touched by this batch, recounted from the slots they span.
         touched = windows_of_slots(new, length, slide).select("family", "window_end", "tenant_id")
-        lo = F.lit(bounds[0]).cast("timestamp") - F.expr(f"INTERVAL {length_us} MICROSECONDS")
-        hi = F.lit(bounds[1]).cast("timestamp") + F.expr(f"INTERVAL {length_us} MICROSECONDS")
-        # Slot days the touched windows can reach, for partition pruning.
-        first_day = (bounds[0] - datetime.timedelta(microseconds=length_us)).date()
-        days = [str(first_day + datetime.timedelta(days=i)) for i in range((bounds[1].date() - first_day).days + 1)]
+        lo, hi = bounds[0] - length_us, bounds[1] + length_us
+        # Slot days (UTC) the touched windows can reach, for partition pruning.
+        day_us = 86_400_000_000
+        days = [str(datetime.date(1970, 1, 1) + datetime.timedelta(days=d)) for d in range(lo // day_us, hi // day_us + 1)]
         span = stored.filter(F.col("slot_day").isin(days) & (F.col("batch_id") <= batch_id)
-                             & (F.col("slot") > lo) & (F.col("slot") < hi))
+                             & (F.unix_micros("slot") > lo) & (F.unix_micros("slot") < hi))
         counted = windows_of_slots(span.drop("batch_id", "slot_day"), length, slide).alias("c")
         t = touched.alias("t")
         # Null-safe on tenant_id: families counted across all tenants have none.
@@ -341,7 +336,7 @@ def window_counts(messages: DataFrame, folder: str, trigger: Trigger = "availabl
         sinks.write_batch(current.select(key.alias("key"), F.col("n").cast("bigint").alias("value"),
                                          "window_end"), f"{folder}/gauges", batch_id)
 
-    start(members, on_batch, f"{folder}/checkpoint", trigger, output_mode="update")
+    start(members, on_batch, f"{folder}/checkpoint", trigger)
     stored = sinks.read_batches(spark, f"{folder}/slots", SLOT_SCHEMA).drop("batch_id", "slot_day")
     return windows_of_slots(stored, length, slide)
 

@@ -112,15 +112,16 @@ def run_stateful_evaluator(messages: DataFrame, snapshot: DataFrame, folder: str
     """Run a stateful evaluator per device number over a DN message stream.
 
     Rule-store entries are routed to sensors and joined to the readings
-    (stream-static, broadcast when proven small); readings are grouped by dn
-    and handed to the evaluator batch by batch.  Output rows are written
+    (stream-static, broadcast when proven small); all readings, with or without
+    rules, are grouped by dn and handed to the evaluator batch by batch, in the
+    order of their event times within a batch.  Output rows are written
     under the batch id; returns everything written.
     """
     spark = messages.sparkSession
     readings = to_readings(dn_points_stream(messages))
     routed = (route(snapshot).groupBy("component_id", "metric")
               .agg(F.collect_list(F.struct("rule_key", "payload")).alias("candidates")))
-    joined = readings.join(small_side(routed), ["component_id", "metric"], "inner").select(
+    joined = readings.join(small_side(routed), ["component_id", "metric"], "left").select(
         "dn", "kafka_partition", "kafka_offset", "pos", "ts_ms", "value", "candidates")
     evaluated = joined.groupBy("dn").applyInPandasWithState(
         evaluate_groups(make_evaluator), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
