@@ -26,7 +26,8 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     shape = trimmed.startswith("{") & trimmed.endswith("}")
     clean = parsed.isNotNull() & parsed["_corrupt"].isNull()
     alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
-    whole = shape & (~text.rlike(AFTER_OBJECT) | F.coalesce(alone, F.lit(False)))
+    # A conditional, so that only such values are read twice: Spark may compute both sides of an "or" for all rows.
+    whole = shape & F.when(text.rlike(AFTER_OBJECT), F.coalesce(alone, F.lit(False))).otherwise(F.lit(True))
     return (F.when(text.isNull(), F.lit(False))
             .when(clean, whole)
             .otherwise(whole & F.json_object_keys(text).isNotNull()))

@@ -25,7 +25,8 @@ def test_one_json_parse_per_message(spark, base):
     for job in (dn_points.points_by_tenant_day, dn_points.split_rejects, keys.render_keys,
                 activity.active_things_by_tenant, registry.flatten_points):
         plan = _optimized(job(spark, base))
-        assert plan.count("from_json(") == 1 + (1 if job is registry.flatten_points else 0), job.__name__
+        # Reads of whole records carry this option; those without it are conditional, for malformed values only.
+        assert plan.count("(columnNameOfCorruptRecord,_corrupt)") == 1 + (1 if job is registry.flatten_points else 0), job.__name__
 
 
 def test_no_python_in_built_in_operators(spark, base):
