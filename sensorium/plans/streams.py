@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sensorium.functions.keys import DEFAULT_PREFIX
 from sensorium.operators import alarms as alarm_ops
 from sensorium.operators import plain
+from sensorium.operators.evaluators import ThresholdEvaluator
 from sensorium.operators.keys import render_keys
 from sensorium.plans.registry import registry_table
 from sensorium.session import new_work_dir, ship_package, shuffle_partitions
@@ -150,6 +151,21 @@ def monitor_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.monitor_job(stream, read_table(spark, base_dir, "alarm_rules"), folder)
 
 
+@sized_state
+def evaluator_monitor_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The monitor with an evaluator that reads thresholds from the rule store; returns all alarms."""
+    folder, stream = _replayed(spark, base_dir, "evaluator-monitor")
+    snapshot = alarm_ops.load_rules(read_table(spark, base_dir, "rule_entries"))
+    return jobs.evaluator_monitor_job(stream, snapshot, ThresholdEvaluator, folder)
+
+
+@sized_state
+def latest_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current value of every sensor, kept by a stream over the DN topic."""
+    folder, stream = _replayed(spark, base_dir, "latest-readings")
+    return jobs.latest_readings(stream, folder)
+
+
 @sized_state
 def restart_from_checkpoint(spark: SparkSession, base_dir: str, rounds: int = 3) -> DataFrame:
     """The cube counter job stopped and restarted from its checkpoint while
@@ -318,3 +334,22 @@ def _light_statistics_sql() -> str:
 STATISTICS_JOB_SQL = _plain_statistics_sql()
 LIGHT_STATISTICS_JOB_SQL = _light_statistics_sql()
 WRITE_GAUGES_SQL = _write_gauges_sql()
+
+
+def _evaluator_monitor_sql() -> str:
+    from sensorium.plans.alarms import APPLY_EVALUATOR_SQL
+    return ("SELECT a.rule_key, json_extract_string(e.payload, '$.level') AS level, a.* EXCLUDE (rule_key, evaluator_version)\n"
+            "FROM (" + APPLY_EVALUATOR_SQL + ") a JOIN rule_entries e ON e.entry_key = a.rule_key")
+
+
+def _latest_readings_sql() -> str:
+    from sensorium.plans.alarms import TO_READINGS_SQL
+    from sensorium.plans.dn_points import DN_POINTS_SQL
+    return ("SELECT p.tenant_id, p.dn, p.metric, p.ts_ms, p.raw_value, r.value, p.arrival_time AT TIME ZONE 'UTC' AS arrival_time\n"
+            "FROM (" + DN_POINTS_SQL + ") p JOIN (" + TO_READINGS_SQL + ") r USING (kafka_partition, kafka_offset, pos)\n"
+            "QUALIFY row_number() OVER (PARTITION BY p.tenant_id, p.dn, p.metric ORDER BY p.ts_ms DESC, p.arrival_time DESC,\n"
+            "                           kafka_partition DESC, kafka_offset DESC, pos DESC) = 1")
+
+
+EVALUATOR_MONITOR_SQL = _evaluator_monitor_sql()
+LATEST_READINGS_SQL = _latest_readings_sql()

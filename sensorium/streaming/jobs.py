@@ -14,7 +14,7 @@ import datetime
 from collections.abc import Callable
 from math import gcd
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +22,7 @@ from sensorium.functions.keys import DEFAULT_PREFIX, KEY_TEMPLATES, statistic_ke
 from sensorium.functions.time import day_of
 from sensorium.operators import alarms as alarm_ops
 from sensorium.operators import envelopes as env
-from sensorium.operators import plain
+from sensorium.operators import evaluators, plain, sensors
 from sensorium.operators.activity import duration_seconds, window_ends
 from sensorium.operators.readings import to_readings
 from sensorium.streaming import sinks
@@ -406,39 +406,29 @@ ALARM_SCHEMA = ("rule_id BIGINT, kafka_partition INT, kafka_offset BIGINT, pos I
                 "thing_id INT, component_id BIGINT, dn STRING, metric STRING, value DOUBLE, ts_ms BIGINT")
 
 
-def monitor_job(messages: DataFrame, rules: DataFrame, folder: str, trigger: Trigger = "available",
-                alarm_key: str = "bullet", prefix: str = DEFAULT_PREFIX, reload_rules: bool = False,
-                rules_loader: Callable[[], DataFrame] | None = None,
-                publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
+#: Counters that a monitor keeps.
+MONITOR_COUNTERS = {stat: keys for stat, keys in KEY_COUNTERS.items() if stat != "points_by_component"}
+
+
+def _monitor(messages: DataFrame, folder: str, trigger: Trigger, find_alarms: Callable[[DataFrame], DataFrame],
+             body: Column, alarm_key: str, prefix: str, publish: Callable[[DataFrame], None] | None) -> None:
     """DN messages parsed once per batch, feeding counters, rejects and alarms.
 
     Each batch is persisted after parsing; from it the job writes three
-    tables under the batch id: the rejects, the four cube counters as deltas,
-    and the alarms, each stored with its message (``key``, ``message``; see
-    :func:`monitor_messages`).  ``publish`` (for example a call of
-    ``alarms.publish_alarm_messages`` for a Kafka topic) also receives each
-    batch's messages.  Rules are a snapshot taken at start, or reloaded per
-    batch with ``reload_rules`` and ``rules_loader``.  Returns all alarms
-    written.
+    tables under the batch id: the rejects, the counters' deltas per store key,
+    and the alarms that ``find_alarms`` makes of its readings, each stored with
+    its message (``key``, ``message``).
     """
     spark = messages.sparkSession
-    snapshot = {"rules": alarm_ops.prepare_rules(rules)}
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if reload_rules and rules_loader is not None:
-            snapshot["rules"] = alarm_ops.prepare_rules(rules_loader())
-        envelopes = env.parse_dn_envelopes(batch)
-        classified = env.classify_dn_samples(envelopes).persist()
+        classified = env.classify_dn_samples(env.parse_dn_envelopes(batch)).persist()
         try:
             points = env.points_of(classified)
             sinks.write_batch(env.rejects_of(classified), f"{folder}/rejects", batch_id)
-            counters = (points.withColumn("day", day_of(F.col("ts_ms"))).select("tenant_id", "day")
-                        .cube("tenant_id", "day").agg(F.count(F.lit(1)).alias("n")))
-            sinks.write_batch(counters, f"{folder}/counters", batch_id)
-            found = alarm_ops.detect_prepared(to_readings(points), snapshot["rules"])
-            with_messages = found.select("*", F.lit(alarm_key).alias("key"),
-                                         alarm_ops.message_body().alias("message"))
-            sinks.write_batch(with_messages, f"{folder}/alarms", batch_id)
+            sinks.write_batch(rendered(counter_deltas(points, MONITOR_COUNTERS), prefix), f"{folder}/counters", batch_id)
+            found = find_alarms(to_readings(points)).select("*", F.lit(alarm_key).alias("key"), body.alias("message"))
+            sinks.write_batch(found, f"{folder}/alarms", batch_id)
             if publish is not None:
                 written = spark.read.parquet(f"{folder}/alarms/batch_id={batch_id}")
                 publish(written.select("key", F.col("message").alias("value")))
@@ -446,17 +436,66 @@ def monitor_job(messages: DataFrame, rules: DataFrame, folder: str, trigger: Tri
             classified.unpersist()
 
     start(messages, on_batch, f"{folder}/checkpoint", trigger)
-    return sinks.read_batches(spark, f"{folder}/alarms", ALARM_SCHEMA).drop("batch_id")
+
+
+def monitor_job(messages: DataFrame, rules: DataFrame, folder: str, trigger: Trigger = "available",
+                alarm_key: str = "bullet", prefix: str = DEFAULT_PREFIX, reload_rules: bool = False,
+                rules_loader: Callable[[], DataFrame] | None = None,
+                publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Counters, rejects and threshold alarms of a DN message stream.
+
+    ``publish`` (for example a call of ``alarms.publish_alarm_messages`` for a
+    Kafka topic) also receives each batch's messages.  Rules are a snapshot
+    taken at start, or reloaded per batch with ``reload_rules`` and
+    ``rules_loader``.  Returns all alarms written.
+    """
+    snapshot = alarm_ops.prepare_rules(rules)
+
+    def find_alarms(readings: DataFrame) -> DataFrame:
+        fresh = reload_rules and rules_loader is not None
+        return alarm_ops.detect_prepared(readings, alarm_ops.prepare_rules(rules_loader()) if fresh else snapshot)
+
+    _monitor(messages, folder, trigger, find_alarms, alarm_ops.message_body(), alarm_key, prefix, publish)
+    return sinks.read_batches(messages.sparkSession, f"{folder}/alarms", ALARM_SCHEMA).drop("batch_id")
+
+
+def evaluator_monitor_job(messages: DataFrame, snapshot: DataFrame, make_evaluator: Callable[[], evaluators.Evaluator],
+                          folder: str, trigger: Trigger = "available", alarm_key: str = "bullet",
+                          prefix: str = DEFAULT_PREFIX, publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """The monitor with a caller's evaluator in place of threshold rules.
+
+    The evaluator sees every reading once, with all rules of the rule-store
+    ``snapshot`` taken at start.  Returns all alarms written.
+    """
+    rules = evaluators.rule_list(snapshot)
+    _monitor(messages, folder, trigger, lambda readings: evaluators.evaluate_readings(readings, rules, make_evaluator),
+             alarm_ops.message_body(["rule_key", "level", *alarm_ops.MESSAGE_FIELDS[1:]]), alarm_key, prefix, publish)
+    return sinks.read_batches(messages.sparkSession, f"{folder}/alarms", evaluators.ALARM_SCHEMA).drop("batch_id")
 
 
 def monitor_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The alarm messages a monitor job wrote (``key, value``), one per alarm."""
-    alarms = sinks.read_batches(spark, f"{folder}/alarms", f"{ALARM_SCHEMA}, key STRING, message STRING")
-    return alarms.select("key", F.col("message").alias("value"))
+    return sinks.read_batches(spark, f"{folder}/alarms", "key STRING, message STRING").select(
+        "key", F.col("message").alias("value"))
 
 
 def monitor_counters(spark: SparkSession, folder: str) -> DataFrame:
-    return sinks.counter_totals(spark, f"{folder}/counters", ["tenant_id", "day"], "tenant_id STRING, day STRING")
+    """Totals of a monitor's counters per store key (``key, n``)."""
+    return sinks.counter_totals(spark, f"{folder}/counters", ["key"], "key STRING")
+
+
+def latest_readings(messages: DataFrame, folder: str, trigger: Trigger = "available",
+                    points_of: Callable[[DataFrame], DataFrame] = dn_points_stream) -> DataFrame:
+    """The current value of every sensor.
+
+    Each batch writes its latest point per series under its batch id; the
+    latest of these is the current one, in whatever order batches come.
+    """
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(sensors.latest_points(batch), f"{folder}/latest", batch_id)
+
+    start(points_of(messages), on_batch, f"{folder}/checkpoint", trigger)
+    return sensors.latest_readings(sinks.read_batches(messages.sparkSession, f"{folder}/latest", POINTS_SCHEMA))
 
 
 def run_stream_transform(messages: DataFrame, transform: Callable[[DataFrame], DataFrame], folder: str,
