@@ -67,7 +67,7 @@ def classify_plain_samples(envelopes: DataFrame, registry: DataFrame, ts_fallbac
     staged = looked.select(
         "kafka_partition", "kafka_offset", *_passthrough(looked, "arrival_time"), "pos",
         "tenant_id", "dsn", "dn_b64", hex_dn.alias("dn"), ts_ms.alias("ts_ms"), "metric", "raw_value",
-        reason.alias("reason"), "raw")
+        reason.alias("reason"), "raw", *_passthrough(looked, "source"))
     return staged.select(
         "*",
         F.when(F.col("reason").isNull(), dnf.thing_of(F.col("dn"))).alias("thing_id"),

@@ -52,9 +52,9 @@ def lookup_device_numbers(samples: DataFrame, registry: DataFrame, max_broadcast
 
     ``samples`` carries ``tenant_id``, ``dsn`` and ``metric``; a NULL in any
     of them never matches.  The registry holds one row per key, so the left
-    join never multiplies samples.
+    join never multiplies samples.  A registry column ``source`` comes along.
     """
-    reg = registry.select(*KEY, F.col("dn").alias("dn_b64"))
+    reg = registry.select(*KEY, F.col("dn").alias("dn_b64"), *[c for c in registry.columns if c == "source"])
     reg = small_side(reg, max_broadcast_rows)
     return samples.join(reg, on=KEY, how="left")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sensorium.functions.keys import DEFAULT_PREFIX
 from sensorium.operators import alarms as alarm_ops
 from sensorium.operators import plain
+from sensorium.operators import registry as reg
 from sensorium.operators.evaluators import ThresholdEvaluator
 from sensorium.operators.keys import render_keys
 from sensorium.plans.registry import registry_table
@@ -159,6 +160,24 @@ def evaluator_monitor_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.evaluator_monitor_job(stream, snapshot, ThresholdEvaluator, folder)
 
 
+@sized_state
+def plain_points_job(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Points of the plain topic; keys that the registry lacks are answered from recorded lookup responses.
+
+    The registry with the found answers is written to ``registry/current`` in
+    the job folder, where ``registry_sync`` can take it up.
+    """
+    folder = work_dir or new_work_dir(spark, "plain-points")
+    responses = read_table(spark, base_dir, "registry_responses")
+    registry_table(spark, base_dir).write.mode("overwrite").parquet(f"{folder}/registry/loaded")
+    registry = spark.read.parquet(f"{folder}/registry/loaded")
+    points = jobs.plain_points_job(_stored_topic(spark, base_dir, "plain_messages"), registry,
+                                   lambda missing: reg.resolve_misses_from_responses(missing, responses), folder)
+    found = reg.found_entries(jobs.found_answers(spark, folder), load_id=-1, fetched_at=None)
+    reg.upsert_registry(found, registry).write.mode("overwrite").parquet(f"{folder}/registry/current")
+    return points
+
+
 @sized_state
 def latest_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current value of every sensor, kept by a stream over the DN topic."""
@@ -351,5 +370,16 @@ def _latest_readings_sql() -> str:
             "                           kafka_partition DESC, kafka_offset DESC, pos DESC) = 1")
 
 
+def _plain_points_job_sql() -> str:
+    """Plain points with found lookup answers added to the registry."""
+    from sensorium.plans.registry import FLATTEN_POINTS_SQL, RESOLVE_REGISTRY_MISSES_SQL, UPSERT_REGISTRY_SQL
+    extended = (f"reg AS (SELECT tenant_id, dsn, metric, dn FROM ({UPSERT_REGISTRY_SQL})\n"
+                f"  UNION ALL SELECT tenant_id, dsn, metric, dn FROM ({RESOLVE_REGISTRY_MISSES_SQL}) WHERE found)")
+    return ("SELECT p.*, CASE WHEN f.pos IS NULL THEN 'lookup' ELSE 'registry' END AS source\n"
+            "FROM (" + FLATTEN_POINTS_SQL.replace(f"reg AS ({UPSERT_REGISTRY_SQL})", extended) + ") p\n"
+            "LEFT JOIN (" + FLATTEN_POINTS_SQL + ") f USING (kafka_partition, kafka_offset, pos)")
+
+
+PLAIN_POINTS_JOB_SQL = _plain_points_job_sql()
 EVALUATOR_MONITOR_SQL = _evaluator_monitor_sql()
 LATEST_READINGS_SQL = _latest_readings_sql()

@@ -23,6 +23,7 @@ from sensorium.functions.time import day_of
 from sensorium.operators import alarms as alarm_ops
 from sensorium.operators import envelopes as env
 from sensorium.operators import evaluators, plain, sensors
+from sensorium.operators import registry as reg
 from sensorium.operators.activity import duration_seconds, window_ends
 from sensorium.operators.readings import to_readings
 from sensorium.streaming import sinks
@@ -484,6 +485,50 @@ def monitor_counters(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.counter_totals(spark, f"{folder}/counters", ["key"], "key STRING")
 
 
+PLAIN_POINT_SCHEMA = ("kafka_partition INT, kafka_offset BIGINT, pos INT, tenant_id STRING, thing_id INT, "
+                      "component_id BIGINT, dn STRING, ts_ms BIGINT, metric STRING, raw_value STRING, source STRING")
+ANSWER_SCHEMA = "tenant_id STRING, dsn STRING, metric STRING, dn STRING, found BOOLEAN"
+
+
+def plain_points_job(messages: DataFrame, registry: DataFrame, resolve: Callable[[DataFrame], DataFrame], folder: str,
+                     trigger: Trigger = "available") -> DataFrame:
+    """Points of plain messages, looking up the device numbers that the registry lacks.
+
+    ``resolve`` answers a table of keys with ``dn`` and ``found``, for example
+    through ``registry.resolve_misses_with`` and a lookup service.  Each key
+    is asked for once: answers are stored under the batch id, and found ones
+    serve all later batches and restarts as further registry entries (see
+    :func:`found_answers`).  Samples that stay unresolved go to ``rejects``.
+    ``source`` says where a point's device number came from.
+    """
+    spark = messages.sparkSession
+    stored = registry.select(*reg.KEY, "dn", F.lit("registry").alias("source"))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        envelopes = plain.parse_envelopes(batch).persist()
+        try:
+            asked = sinks.read_batches(spark, f"{folder}/answers", ANSWER_SCHEMA).where(F.col("batch_id") < batch_id)
+            missing = reg.registry_misses(reg.lookup_device_numbers(plain.plain_samples(envelopes), stored))
+            answers = resolve(missing.join(asked, reg.KEY, "left_anti"))
+            found = F.col("found")
+            sinks.write_batch(answers.select(*reg.KEY, F.when(found, F.col("dn")).alias("dn"), found), f"{folder}/answers", batch_id)
+            looked_up = found_answers(spark, folder).select(*reg.KEY, "dn", F.lit("lookup").alias("source"))
+            classified = plain.classify_plain_samples(envelopes, stored.unionByName(looked_up))
+            names = [c.split(" ")[0] for c in PLAIN_POINT_SCHEMA.split(", ")]
+            sinks.write_batch(classified.where("reason IS NULL").select(*names), f"{folder}/points", batch_id)
+            sinks.write_batch(plain.rejects_of(classified), f"{folder}/rejects", batch_id)
+        finally:
+            envelopes.unpersist()
+
+    start(messages, on_batch, f"{folder}/checkpoint", trigger)
+    return sinks.read_batches(spark, f"{folder}/points", PLAIN_POINT_SCHEMA).drop("batch_id")
+
+
+def found_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that a plain points job looked up with success, and their ``dn``."""
+    return sinks.read_batches(spark, f"{folder}/answers", ANSWER_SCHEMA).where("found").drop("batch_id")
+
+
 def latest_readings(messages: DataFrame, folder: str, trigger: Trigger = "available",
                     points_of: Callable[[DataFrame], DataFrame] = dn_points_stream) -> DataFrame:
     """The current value of every sensor.

@@ -3,8 +3,12 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from sensorium.operators import alarms, evaluators, sensors
+from sensorium.sources.messages import read_message_files
+from sensorium.streaming import jobs
+from tests.conftest import messages_frame
 
 READINGS = ("kafka_partition INT, kafka_offset BIGINT, pos INT, tenant_id STRING, thing_id INT, component_id BIGINT, "
             "dn STRING, metric STRING, value DOUBLE, ts_ms BIGINT")
@@ -73,3 +77,25 @@ def test_threshold_evaluator_reads_only_well_formed_payloads(payload, raised):
     evaluator.init([("event_1", payload)])
     assert bool(evaluator.evaluate({"component_id": 3, "metric": "level", "value": 5.0})) is raised
     assert not evaluator.evaluate({"component_id": 3, "metric": "level", "value": None})
+
+
+def test_a_missing_device_number_is_asked_for_once(spark, work_dir):
+    """Two batches and a restart; the messages and answers are made up for the test."""
+    envelope = '{"tid": "1", "dsn": "A", "ts": 5, "data": [{"k": "a", "v": "1"}, {"k": "b", "v": "2"}, {"k": "c", "v": "3"}]}'
+    dn = "AAAAAQAAAAIAAAAAAAAAAw=="
+    registry = spark.createDataFrame([("1", "A", "a", dn)], "tenant_id STRING, dsn STRING, metric STRING, dn STRING")
+    asked = []
+
+    def resolve(missing):
+        asked.extend(r.metric for r in missing.collect())
+        found = F.col("metric") == "b"
+        return missing.withColumns({"dn": F.when(found, dn).otherwise("0"), "found": found})
+
+    for _ in range(2):
+        record = messages_frame(spark, [envelope]).withColumnRenamed("key", "msg_key")
+        record.write.mode("append").parquet(f"{work_dir}/topic")
+        points = jobs.plain_points_job(read_message_files(spark, f"{work_dir}/topic", 1), registry, resolve, f"{work_dir}/job")
+    assert sorted(asked) == ["b", "c"]
+    assert sorted((r.metric, r.source) for r in points.collect()) == [("a", "registry")] * 2 + [("b", "lookup")] * 2
+    assert jobs.found_answers(spark, f"{work_dir}/job").count() == 1
+    assert {r.reason for r in spark.read.parquet(f"{work_dir}/job/rejects").collect()} == {"unresolved"}
