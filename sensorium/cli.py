@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from sensorium.plans import activity, alarms, dn_points, keys, point_log, quality, registry, sensors, streams
+from sensorium.plans import activity, alarms, dn_points, history, keys, point_log, quality, registry, sensors, streams
 
-MODULES = (dn_points, activity, keys, registry, point_log, alarms, quality, sensors, streams)
+MODULES = (dn_points, activity, keys, registry, point_log, alarms, quality, sensors, history, streams)
 
 
 def jobs() -> dict:
