@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 from sensorium.functions.keys import DEFAULT_PREFIX
 from sensorium.operators import alarms as alarm_ops
-from sensorium.operators import plain
 from sensorium.operators import registry as reg
 from sensorium.operators.evaluators import ThresholdEvaluator
-from sensorium.operators.keys import render_keys
 from sensorium.plans.registry import registry_table
 from sensorium.session import new_work_dir, ship_package, shuffle_partitions
 from sensorium.sources import replay
@@ -203,61 +201,26 @@ def restart_from_checkpoint(spark: SparkSession, base_dir: str, rounds: int = 3)
     return result
 
 
-def _plain_ingest(spark: SparkSession, base_dir: str, folder: str, prefix: str) -> DataFrame:
-    """Replay the plain topic and parse it once into points, rejects and
-    counter deltas, resolving device numbers through a registry snapshot
-    written to the job folder.  Returns the points as a stream."""
-    stream = _stored_topic(spark, base_dir, "plain_messages")
-    registry_table(spark, base_dir).write.mode("overwrite").parquet(f"{folder}/registry")
-    registry = spark.read.parquet(f"{folder}/registry")
-
-    def classify(batch: DataFrame) -> DataFrame:
-        return plain.classify_plain_samples(plain.parse_envelopes(batch), registry)
-
-    jobs.ingest_points(stream, classify, f"{folder}/ingest", prefix=prefix)
-    return jobs.read_points(spark, f"{folder}/ingest", MAX_FILES)
+def _plain_topic(spark: SparkSession, base_dir: str, name: str) -> tuple[str, DataFrame, DataFrame]:
+    """A new job folder, the plain topic as a stream, and a snapshot of the registry in that folder."""
+    folder, stream = _replayed(spark, base_dir, name, "plain_messages")
+    registry_table(spark, base_dir).write.parquet(f"{folder}/registry")
+    return folder, stream, spark.read.parquet(f"{folder}/registry")
 
 
 @sized_state
 def statistics_job(spark: SparkSession, base_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """All thirteen statistics over the plain topic resolved through the
-    registry: ten counters and distinct counts plus the latest gauge per key.
-
-    The topic is parsed once by an ingest stream (points, rejects, counter
-    deltas); exact distincts, member sets and window gauges are streams over
-    the stored points, each with its own checkpoint.
-    """
-    folder = new_work_dir(spark, "statistics")
-    points = _plain_ingest(spark, base_dir, folder, prefix)
-    counters = jobs.ingest_counter_totals(spark, f"{folder}/ingest")
-    distinct_names = {"dns": "distinct_dns", "things": "distinct_things", "things_day": "distinct_things_by_day",
-                      "things_tenant_day": "distinct_things_by_tenant_day",
-                      "components_tenant_day": "distinct_components_by_tenant_day"}
-    distincts = jobs.running_distincts(points, f"{folder}/distincts", points_of=jobs.same)
-    mapping = F.create_map(*[x for k, v in distinct_names.items() for x in (F.lit(k), F.lit(v))])
-    distinct_keys = render_keys(distincts.select(mapping[F.col("stat")].alias("stat"), "tenant_id", "day",
-                                                 F.lit(None).cast("bigint").alias("component_id"), "n"), prefix)
-    jobs.write_members(points, f"{folder}/members", prefix=prefix, points_of=jobs.same)
-    jobs.window_counts(points, f"{folder}/windows", points_of=jobs.same, prefix=prefix)
-    gauge_rows = jobs.gauges(spark, f"{folder}/windows").select("key", "value")
-    return counters.unionByName(distinct_keys).unionByName(gauge_rows)
+    """All thirteen statistics over the plain topic resolved through the registry."""
+    folder, stream, registry = _plain_topic(spark, base_dir, "statistics")
+    return jobs.statistics_job(stream, registry, folder, prefix=prefix)
 
 
 @sized_state
 def light_statistics_job(spark: SparkSession, base_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Four counters plus the distinct dns and things of the latest 5-second
     arrival interval that had points, from one parse of the plain topic."""
-    folder = new_work_dir(spark, "light-statistics")
-    points = _plain_ingest(spark, base_dir, folder, prefix)
-    counters = jobs.ingest_counter_totals(spark, f"{folder}/ingest").filter(
-        ~F.col("key").startswith(f"{prefix}total:dp:compid:"))
-    # Each batch overwrites the two gauges with the counts of the latest
-    # 5-second arrival interval it touched; the latest interval wins.
-    families = {"unique:dn": ([], "dn"), "unique:thingid": ([], "thing_id")}
-    jobs.window_counts(points, f"{folder}/intervals", points_of=jobs.same, families=families,
-                       length="5 seconds", slide="5 seconds", prefix=prefix)
-    gauges = jobs.gauges(spark, f"{folder}/intervals").select("key", "value")
-    return counters.unionByName(gauges)
+    folder, stream, registry = _plain_topic(spark, base_dir, "light-statistics")
+    return jobs.light_statistics_job(stream, registry, folder, prefix=prefix)
 
 
 @sized_state

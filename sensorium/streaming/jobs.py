@@ -25,6 +25,7 @@ from sensorium.operators import envelopes as env
 from sensorium.operators import evaluators, plain, sensors
 from sensorium.operators import registry as reg
 from sensorium.operators.activity import duration_seconds, window_ends
+from sensorium.operators.keys import render_keys
 from sensorium.operators.readings import to_readings
 from sensorium.streaming import sinks
 
@@ -401,6 +402,74 @@ def same(df: DataFrame) -> DataFrame:
     return df
 
 
+# Usage statistics of plain messages -------------------------------------------
+
+#: Running distinct count -> name of its store key.
+DISTINCT_KEYS = {"dns": "distinct_dns", "things": "distinct_things", "things_day": "distinct_things_by_day",
+                 "things_tenant_day": "distinct_things_by_tenant_day",
+                 "components_tenant_day": "distinct_components_by_tenant_day"}
+#: Gauges of the lighter statistics -> (grouping columns, member).
+LIGHT_GAUGES = {"unique:dn": ([], "dn"), "unique:thingid": ([], "thing_id")}
+
+
+def plain_ingest(messages: DataFrame, registry: DataFrame, folder: str, trigger: Trigger, prefix: str,
+                 max_files: int = 10_000) -> DataFrame:
+    """Start the ingest of plain messages and return its points as a stream."""
+    spark = messages.sparkSession
+    # An empty batch, so that the points can be read before the first one is written.
+    sinks.write_batch(spark.createDataFrame([], POINTS_SCHEMA), f"{folder}/points", -1)
+    ingest_points(messages, lambda batch: plain.classify_plain_samples(plain.parse_envelopes(batch), registry), folder,
+                  trigger, prefix)
+    return read_points(spark, folder, max_files)
+
+
+def statistics_job(messages: DataFrame, registry: DataFrame, folder: str, trigger: Trigger = "available",
+                   prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """All thirteen statistics of a plain message stream, resolved through a registry table.
+
+    Messages are parsed once by an ingest stream (points, rejects, counter
+    deltas); exact distincts, member sets and window gauges are streams over
+    the stored points, each with its own checkpoint.  With an interval as
+    trigger all of them keep running (``spark.streams.active``), and
+    :func:`statistics` gives the values so far at any time.
+    """
+    points = plain_ingest(messages, registry, f"{folder}/ingest", trigger, prefix)
+    running_distincts(points, f"{folder}/distincts", trigger, points_of=same)
+    write_members(points, f"{folder}/members", trigger, prefix, points_of=same)
+    window_counts(points, f"{folder}/windows", trigger, points_of=same, prefix=prefix)
+    return statistics(messages.sparkSession, folder, prefix)
+
+
+def statistics(spark: SparkSession, folder: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """The current ``key, value`` rows of a statistics job."""
+    distincts = sinks.counter_totals(spark, f"{folder}/distincts/deltas", ["stat", "tenant_id", "day"],
+                                     "stat STRING, tenant_id STRING, day STRING")
+    names = F.create_map(*[F.lit(x) for pair in DISTINCT_KEYS.items() for x in pair])
+    keyed = render_keys(distincts.select(names[F.col("stat")].alias("stat"), "tenant_id", "day",
+                                         F.lit(None).cast("bigint").alias("component_id"), "n"), prefix)
+    return (ingest_counter_totals(spark, f"{folder}/ingest").unionByName(keyed)
+            .unionByName(gauges(spark, f"{folder}/windows").select("key", "value")))
+
+
+def light_statistics_job(messages: DataFrame, registry: DataFrame, folder: str, trigger: Trigger = "available",
+                         prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Four counters, and the distinct dns and things of the latest 5-second arrival interval with points.
+
+    Runs on like :func:`statistics_job` when the trigger is an interval;
+    :func:`light_statistics` gives the values so far.
+    """
+    points = plain_ingest(messages, registry, f"{folder}/ingest", trigger, prefix)
+    window_counts(points, f"{folder}/intervals", trigger, points_of=same, families=LIGHT_GAUGES,
+                  length="5 seconds", slide="5 seconds", prefix=prefix)
+    return light_statistics(messages.sparkSession, folder, prefix)
+
+
+def light_statistics(spark: SparkSession, folder: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """The current ``key, value`` rows of a light statistics job."""
+    counters = ingest_counter_totals(spark, f"{folder}/ingest").filter(~F.col("key").startswith(f"{prefix}total:dp:compid:"))
+    return counters.unionByName(gauges(spark, f"{folder}/intervals").select("key", "value"))
+
+
 # Monitor --------------------------------------------------------------------
 
 ALARM_SCHEMA = ("rule_id BIGINT, kafka_partition INT, kafka_offset BIGINT, pos INT, tenant_id STRING, "
