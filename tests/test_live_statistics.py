@@ -1,6 +1,7 @@
 """Statistics jobs on a topic that grows while they run."""
 
-from sensorium.plans import registry, streams
+from sensorium import live
+from sensorium.plans import alarms, registry, streams
 from sensorium.session import shuffle_partitions
 from sensorium.sources import replay
 from sensorium.sources.messages import read_message_files
@@ -29,3 +30,11 @@ def test_statistics_run_at_an_interval_stop_and_resume(spark, data_root, work_di
     expected = {r.key: r.value for r in streams.light_statistics_job(spark, base).collect()}
     assert len(running) == 2 and 0 < first["htstream:total:dp"] < expected["htstream:total:dp"]
     assert resumed == expected
+
+
+def test_monitor_starts_from_the_command_line(spark, data_root, work_dir):
+    base = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{base}/dn_messages.parquet").write.parquet(f"{work_dir}/topic")
+    live.main(["monitor", f"{work_dir}/job", "--files", f"{work_dir}/topic", "--table", f"{base}/alarm_rules.parquet",
+               "--trigger", "available"])
+    assert jobs.monitor_messages(spark, f"{work_dir}/job").count() == alarms.detect_alarms(spark, base).count()
