@@ -37,13 +37,13 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="sensorium", description="Run a telemetry job over stored tables.")
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("base_dir", help="folder with one Parquet dataset per table")
-    parser.add_argument("--out", help="write the result as Parquet to this folder (replacing it)")
+    parser.add_argument("--out", help="write the result as Parquet to this folder, which must not exist")
     parser.add_argument("--rows", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
     spark = build_session()
     result = available[args.job](spark, args.base_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
     return 0

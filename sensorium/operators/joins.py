@@ -27,7 +27,7 @@ def small_side(df: DataFrame, max_rows: int | None = None, max_bytes: int | None
         return df
     sample = df.limit(rows_bound + 1)
     measured = sample.agg(F.count(F.lit(1)).alias("n"),
-                          F.sum(F.length(F.to_json(F.struct(*df.columns)))).alias("bytes")).first()
+                          F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))).alias("bytes")).first()
     if measured["n"] <= rows_bound and (measured["bytes"] or 0) <= bytes_bound:
         return F.broadcast(df)
     return df

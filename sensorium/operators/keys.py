@@ -28,8 +28,8 @@ _DISTINCTS = {
 }
 
 
-def usage_statistics(points: DataFrame, tz: str = "UTC") -> DataFrame:
-    """All ten statistics in long form: ``stat, tenant_id, day, component_id, n``.
+def usage_statistics(points: DataFrame, tz: str = "UTC", only: list[str] | None = None) -> DataFrame:
+    """All ten statistics, or ``only`` some, in long form: ``stat, tenant_id, day, component_id, n``.
 
     One pass over the points: they are rolled up into usage cells (one per
     tenant, day, component, thing and dn), each cell is exploded into one row
@@ -48,8 +48,9 @@ def usage_statistics(points: DataFrame, tz: str = "UTC") -> DataFrame:
             (F.col("component_id") if "component_id" in keys else null_l).alias("component_id"),
             (F.col(member).cast("string") if member else null_s).alias("member"))
 
-    spec = [entry(stat, keys, None) for stat, keys in _COUNTERS.items()]
-    spec += [entry(stat, keys, member) for stat, (keys, member) in _DISTINCTS.items()]
+    wanted = lambda stat: only is None or stat in only
+    spec = [entry(stat, keys, None) for stat, keys in _COUNTERS.items() if wanted(stat)]
+    spec += [entry(stat, keys, member) for stat, (keys, member) in _DISTINCTS.items() if wanted(stat)]
     rows = cells.select(F.explode(F.array(*spec)).alias("s"), "n").select("s.*", "n")
     group = ["stat", "tenant_id", "day", "component_id"]
     members = rows.groupBy(*group, "member").agg(F.sum("n").alias("n"))

@@ -84,10 +84,10 @@ def flatten_points(envelopes: DataFrame, registry: DataFrame, ts_fallback: bool
 
 
 def rejects_of(classified: DataFrame) -> DataFrame:
-    """The rejects of a classified frame, unparsable messages included."""
+    """The rejects of a classified frame, unparsable messages included, with the registry key of each sample."""
     extra = ["arrival_time"] if "arrival_time" in classified.columns else []
     return (classified.filter(F.col("reason").isNotNull())
-            .select("kafka_partition", "kafka_offset", "pos", "reason", "raw", *extra))
+            .select("kafka_partition", "kafka_offset", "pos", "reason", "raw", "tenant_id", "dsn", "metric", *extra))
 
 
 def to_stat_points(points: DataFrame, tz: str = "UTC") -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorium.operators import alarms, readings
 from sensorium.plans.dn_points import dn_points
-from sensorium.session import new_work_dir
 from sensorium.sources.tables import read_table
 
 READING_COLUMNS = readings.READING_COLUMNS
@@ -45,15 +44,6 @@ def load_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     return alarms.load_rules(read_table(spark, base_dir, "rule_entries"))
 
 
-def write_alarms(spark: SparkSession, base_dir: str, key: str = "bullet") -> DataFrame:
-    """Publish every alarm as one JSON message to an alarm folder and return
-    the messages written."""
-    messages = alarms.alarm_messages(detect_alarms(spark, base_dir), key)
-    target = new_work_dir(spark, "alarms")
-    messages.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
-
-
 def apply_evaluator(spark: SparkSession, base_dir: str) -> DataFrame:
     """The threshold-expression evaluator run over all readings with the
     rule-store snapshot."""

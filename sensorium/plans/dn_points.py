@@ -9,6 +9,7 @@ from sensorium.functions import device_numbers as dnf
 from sensorium.functions.time import day_of
 from sensorium.operators import envelopes as env
 from sensorium.operators import stats
+from sensorium.session import new_work_dir
 from sensorium.sources.messages import read_message_table
 
 POINT_COLUMNS = ["kafka_partition", "kafka_offset", "pos", "tenant_id", "thing_id", "component_id",
@@ -41,8 +42,11 @@ def flatten_dn_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return dn_points(spark, base_dir).select(*POINT_COLUMNS)
 
 
-def split_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    return env.split_rejects(dn_envelopes(spark, base_dir)).select(*env.REJECT_COLUMNS)
+def split_rejects(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Messages and samples that yield no point, written to ``work_dir/rejects``."""
+    target = f"{work_dir or new_work_dir(spark, 'rejects')}/rejects"
+    env.split_rejects(dn_envelopes(spark, base_dir)).write.parquet(target)
+    return spark.read.parquet(target).select(*env.REJECT_COLUMNS)
 
 
 def reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:

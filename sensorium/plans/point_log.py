@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium.functions import device_numbers as dnf
 from sensorium.operators import stats
+from sensorium.operators.keys import usage_statistics
 from sensorium.session import new_work_dir
 from sensorium.sources import point_log as log
 from sensorium.sources.tables import read_table
 
 REPORT_COLUMNS = ["stat", "tenant_id", "day", "n"]
+#: Statistics over all points, without groups.
+TOTALS = ["points_total", "distinct_dns", "distinct_things"]
 
 
 def point_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,29 +31,29 @@ def report(points: DataFrame) -> DataFrame:
     """Nine usage statistics over point-log rows, one row per group.
 
     ``dn`` is opaque text here, so distinct device numbers are counted
-    case-sensitively on the text.  Unused grouping columns are NULL.
+    case-sensitively on the text.  Unused grouping columns are NULL.  The points
+    are read three times: for the cumulative statistics, and for the last
+    points of things and of components.
     """
-    null = F.lit(None).cast("string")
+    def entry(stat: str, *keys: str) -> Column:
+        return F.struct(F.lit(stat).alias("stat"), *[
+            (F.col(c) if c in keys else F.lit(None).cast("string")).alias(c) for c in ("tenant_id", "day")])
 
-    def shape(df: DataFrame, stat: str) -> DataFrame:
-        cols = [F.lit(stat).alias("stat"),
-                F.col("tenant_id") if "tenant_id" in df.columns else null.alias("tenant_id"),
-                F.col("day") if "day" in df.columns else null.alias("day"),
-                F.col("n").cast("bigint")]
-        return df.select(*cols)
+    def last_seen(entity: str, *entries: Column) -> DataFrame:
+        last = stats.with_day(stats.last_points(points, entity))
+        return last.select(F.explode(F.array(*entries)).alias("e")).select("e.*", F.lit(1).cast("bigint").alias("n"))
 
+    nothing = points.sparkSession.createDataFrame(  # an empty log has totals, too
+        [(stat, None, None, 0) for stat in TOTALS], "stat STRING, tenant_id STRING, day STRING, n BIGINT")
     parts = [
-        shape(stats.points_total(points), "points_total"),
-        shape(stats.points_by_tenant(points), "points_by_tenant"),
-        shape(stats.points_by_tenant_day(points), "points_by_tenant_day"),
-        shape(stats.points_by_day(points), "points_by_day"),
-        shape(stats.distinct_dns(points), "distinct_dns"),
-        shape(stats.distinct_things(points), "distinct_things"),
-        shape(stats.last_seen_things_by_day(points), "last_seen_things_by_day"),
-        shape(stats.last_seen_things_by_tenant_day(points), "last_seen_things_by_tenant_day"),
-        shape(stats.last_seen_components_by_tenant_day(points), "last_seen_components_by_tenant_day"),
+        usage_statistics(points, only=[*TOTALS, "points_by_tenant", "points_by_tenant_day", "points_by_day"])
+        .select(*REPORT_COLUMNS),
+        last_seen("thing_id", entry("last_seen_things_by_day", "day"),
+                  entry("last_seen_things_by_tenant_day", "tenant_id", "day")),
+        last_seen("component_id", entry("last_seen_components_by_tenant_day", "tenant_id", "day")),
+        nothing,
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts).groupBy("stat", "tenant_id", "day").agg(F.sum("n").alias("n"))
 
 
 def point_log_report(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -59,14 +62,14 @@ def point_log_report(spark: SparkSession, base_dir: str, work_dir: str | None =
     The log is parsed once into a columnar table in the job folder
     (``work_dir``, by default a new folder under the checkpoint root);
     rejected lines keep their text and reason there, for reporting with
-    :func:`rejected_lines`.  The nine statistics then read only the columns
-    they need from it.
+    :func:`rejected_lines`.  The statistics then read only the columns they
+    need from it.
     """
     target = work_dir or new_work_dir(spark, "point-log-report")
     parsed = log.parse_point_log(point_log_lines(spark, base_dir))
     parsed.select(*log.POINT_LOG_COLUMNS, "reason",
                   F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")) \
-        .write.mode("overwrite").parquet(f"{target}/lines")
+        .write.parquet(f"{target}/lines")
     table = spark.read.parquet(f"{target}/lines")
     return report(table.filter(F.col("reason").isNull()).select(*log.POINT_LOG_COLUMNS))
 

@@ -60,9 +60,9 @@ def registry_sync(spark: SparkSession, base_dir: str, registry_dir: str | None =
     if registry_dir is not None:
         existing = spark.read.parquet(f"{registry_dir}/current")
     target = work_dir or new_work_dir(spark, "registry")
-    docs.unreadable_documents(documents).write.mode("overwrite").parquet(f"{target}/unreadable")
+    docs.unreadable_documents(documents).write.parquet(f"{target}/unreadable")
     merged = reg.upsert_registry(docs.read_registry(documents), existing)
-    merged.write.mode("overwrite").parquet(f"{target}/current")
+    merged.write.parquet(f"{target}/current")
     return spark.read.parquet(f"{target}/current").select(*reg.REGISTRY_COLUMNS)
 
 
@@ -88,10 +88,15 @@ def flatten_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return plain_points(spark, base_dir).select(*POINT_COLUMNS)
 
 
-def split_plain_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    envelopes = plain_envelopes(spark, base_dir)
-    classified = plain.classify_plain_samples(envelopes, registry_table(spark, base_dir))
-    return plain.rejects_of(classified).select("kafka_partition", "kafka_offset", "pos", "reason", "raw")
+def split_plain_rejects(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Messages and samples that yield no point, written to ``work_dir/rejects``.
+
+    The table also holds each sample's registry key, so that unresolved ones
+    can be looked up later.
+    """
+    target = f"{work_dir or new_work_dir(spark, 'plain-rejects')}/rejects"
+    plain.rejects_of(plain_classified(spark, base_dir)).write.parquet(target)
+    return spark.read.parquet(target).select("kafka_partition", "kafka_offset", "pos", "reason", "raw")
 
 
 def to_stat_points(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFrame:
@@ -101,16 +106,17 @@ def to_stat_points(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataF
 def resolve_registry_misses(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Answer every key the registry misses from the recorded lookup-service
     responses, once per key, and write the found ones back as a new load:
-    ``resolved`` and the updated ``registry`` land in ``work_dir`` (by
-    default a new folder under the checkpoint root)."""
+    ``resolved`` and the updated registry, ``current``, land in ``work_dir`` (by
+    default a new folder under the checkpoint root), which can be the next
+    ``registry_dir`` of :func:`registry_sync`."""
     lookups = lookup_device_numbers(spark, base_dir)
     misses = reg.registry_misses(lookups)
     resolved = reg.resolve_misses_from_responses(misses, read_table(spark, base_dir, "registry_responses"))
     target = work_dir or new_work_dir(spark, "registry-misses")
-    resolved.write.mode("overwrite").parquet(f"{target}/resolved")
+    resolved.write.parquet(f"{target}/resolved")
     result = spark.read.parquet(f"{target}/resolved")
     entries = reg.found_entries(result, load_id=-1, fetched_at=None)
-    reg.upsert_registry(entries, registry_table(spark, base_dir)).write.mode("overwrite").parquet(f"{target}/registry")
+    reg.upsert_registry(entries, registry_table(spark, base_dir)).write.parquet(f"{target}/current")
     return result
 
 

@@ -29,15 +29,14 @@ MAX_FILES = 10_000
 
 
 def sized_state(job):
-    """Run a streaming job with as many state partitions as the cluster has
-    cores (the session default may be far more than a replay needs)."""
+    """Gives a streaming job the parameter ``state_partitions``.
+
+    The number stays in the job's checkpoint for good.  By default it is the
+    number of cores present at the start, which suits stored topics.
+    """
     @functools.wraps(job)
-    def run(spark: SparkSession, base_dir: str, *args, **kwargs):
-        try:
-            cores = spark.sparkContext.defaultParallelism
-        except Exception:
-            return job(spark, base_dir, *args, **kwargs)
-        with shuffle_partitions(spark, cores):
+    def run(spark: SparkSession, base_dir: str, *args, state_partitions: int | None = None, **kwargs):
+        with shuffle_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism):
             return job(spark, base_dir, *args, **kwargs)
     return run
 
@@ -150,6 +149,19 @@ def monitor_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.monitor_job(stream, read_table(spark, base_dir, "alarm_rules"), folder)
 
 
+@sized_state
+def write_alarms(spark: SparkSession, base_dir: str, key: str = "bullet", work_dir: str | None = None) -> DataFrame:
+    """Every alarm as one JSON message under a constant key.
+
+    The messages are written by the monitor, which keeps a checkpoint in
+    ``work_dir``: run again on the same folder, it adds the alarms of new files only.
+    """
+    folder = work_dir or new_work_dir(spark, "alarms")
+    jobs.monitor_job(_stored_topic(spark, base_dir, "dn_messages"), read_table(spark, base_dir, "alarm_rules"), folder,
+                     alarm_key=key)
+    return jobs.monitor_messages(spark, folder)
+
+
 @sized_state
 def evaluator_monitor_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The monitor with an evaluator that reads thresholds from the rule store; returns all alarms."""
@@ -167,12 +179,12 @@ def plain_points_job(spark: SparkSession, base_dir: str, work_dir: str | None =
     """
     folder = work_dir or new_work_dir(spark, "plain-points")
     responses = read_table(spark, base_dir, "registry_responses")
-    registry_table(spark, base_dir).write.mode("overwrite").parquet(f"{folder}/registry/loaded")
+    registry_table(spark, base_dir).write.parquet(f"{folder}/registry/loaded")
     registry = spark.read.parquet(f"{folder}/registry/loaded")
     points = jobs.plain_points_job(_stored_topic(spark, base_dir, "plain_messages"), registry,
                                    lambda missing: reg.resolve_misses_from_responses(missing, responses), folder)
     found = reg.found_entries(jobs.found_answers(spark, folder), load_id=-1, fetched_at=None)
-    reg.upsert_registry(found, registry).write.mode("overwrite").parquet(f"{folder}/registry/current")
+    reg.upsert_registry(found, registry).write.parquet(f"{folder}/registry/current")
     return points
 
 

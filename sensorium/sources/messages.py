@@ -8,11 +8,14 @@ transforms are shared.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium.sources.tables import table_path
 
+#: Inputs with at least this many scan partitions (about 8 GB) are not spread.
+MAX_SPREAD_PARTITIONS = 64
 MESSAGE_COLUMNS = ["kafka_partition", "kafka_offset", "key", "value", "arrival_time"]
 
 
@@ -32,17 +35,17 @@ def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
     When a scan yields fewer partitions than the session's default
     parallelism (a small table stored in few row groups), JSON parsing would
     run on only that many cores; a round-robin repartition of the raw rows
-    fixes that at the price of a small shuffle.  A large input already has
-    more scan partitions than cores and is left alone, so no shuffle is added
-    at scale.
+    fixes that at the price of a small shuffle.  An input of
+    ``MAX_SPREAD_PARTITIONS`` scan partitions or more is left alone however
+    many cores there are, so no shuffle is added at scale.
     """
     try:
         target = parallelism or df.sparkSession.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()
-    except Exception:
+    except (PySparkAttributeError, PySparkNotImplementedError):
         # Sessions without a local SparkContext (Spark Connect) keep the scan's layout.
         return df
-    return df.repartition(target) if partitions < target else df
+    return df.repartition(target) if partitions < min(target, MAX_SPREAD_PARTITIONS) else df
 
 
 def read_message_table(spark: SparkSession, base_dir: str, topic: str = "dn_messages") -> DataFrame:

@@ -374,7 +374,8 @@ def ingest_points(messages: DataFrame, classify: Callable[[DataFrame], DataFrame
                 *[c.split(" ")[0] for c in POINTS_SCHEMA.split(", ")])
             sinks.write_batch(points, f"{folder}/points", batch_id)
             sinks.write_batch(classified.filter(F.col("reason").isNotNull())
-                              .select("kafka_partition", "kafka_offset", "pos", "reason", "raw", "arrival_time"),
+                              .select("kafka_partition", "kafka_offset", "pos", "reason", "raw", "arrival_time",
+                                      *[c for c in reg.KEY if c in classified.columns]),
                               f"{folder}/rejects", batch_id)
             sinks.write_batch(rendered(counter_deltas(points, KEY_COUNTERS), prefix), f"{folder}/deltas", batch_id)
         finally:

@@ -22,7 +22,7 @@ def _optimized(df) -> str:
 
 
 def test_one_json_parse_per_message(spark, base):
-    for job in (dn_points.points_by_tenant_day, dn_points.split_rejects, keys.render_keys,
+    for job in (dn_points.points_by_tenant_day, dn_points.reject_summary, keys.render_keys,
                 activity.active_things_by_tenant, registry.flatten_points):
         plan = _optimized(job(spark, base))
         # Reads of whole records carry this option; those without it are conditional, for malformed values only.

@@ -64,3 +64,9 @@ def test_report_keeps_rejected_lines(spark, data_root, work_dir):
     lines = spark.read.parquet(path)
     assert rejected.count() + log.read_point_log(lines).count() == lines.count()
     assert rejected.filter(F.col("reason").isNull() | F.col("line").isNull()).count() == 0
+
+
+def test_report_of_an_empty_log(spark):
+    from sensorium.plans.point_log import TOTALS, report
+    points = spark.createDataFrame([], "tenant_id STRING, ts_ms BIGINT, component_id BIGINT, thing_id INT, dn STRING")
+    assert sorted(tuple(r) for r in report(points).collect()) == sorted((stat, None, None, 0) for stat in TOTALS)

@@ -89,13 +89,28 @@ def test_misses_written_back(spark, data_root, work_dir):
     base = os.path.join(data_root, "sf0.01")
     resolved = plan.resolve_registry_misses(spark, base, work_dir)
     found = {(r.tenant_id, r.dsn, r.metric): r.dn for r in resolved.filter("found").collect()}
-    updated = spark.read.parquet(f"{work_dir}/registry")
+    updated = spark.read.parquet(f"{work_dir}/current")
     assert updated.filter(F.col("dn") == "0").count() == 0
     stored = {(r.tenant_id, r.dsn, r.metric): r.dn for r in updated.collect()}
     assert all(stored[k] == v for k, v in found.items())
     assert len(stored) == plan.upsert_registry(spark, base).count() + len(found)
 
 
+def test_rejects_keep_the_keys_to_look_up(spark, data_root, work_dir):
+    import os
+
+    from sensorium.plans import registry as plan
+    from sensorium.operators.registry import registry_misses
+    base = os.path.join(data_root, "sf0.001")
+    returned = plan.split_plain_rejects(spark, base, work_dir).count()
+    stored = spark.read.parquet(f"{work_dir}/rejects")
+    assert stored.count() == returned
+    keys = {tuple(r) for r in stored.where("reason = 'unresolved'").dropna(subset=["tenant_id", "dsn", "metric"])
+            .select("tenant_id", "dsn", "metric").collect()}
+    misses = registry_misses(plan.lookup_device_numbers(spark, base)).select("tenant_id", "dsn", "metric")
+    assert keys == {tuple(r) for r in misses.collect()} != set()
+
+
 def test_registry_sync_merges_onto_the_existing_table(spark, data_root):
     import os
     import tempfile

@@ -32,8 +32,10 @@ def test_stream_transform_equals_batch_points(spark, base):
     assert _rows(got) == _rows(dn_points.flatten_dn_points(spark, base))
 
 
-def test_alarm_messages_round_trip(spark, base):
-    messages = alarms.write_alarms(spark, base, key="alarm")
+def test_alarm_messages_round_trip(spark, base, work_dir):
+    first = streams.write_alarms(spark, base, key="alarm", work_dir=work_dir).count()
+    messages = streams.write_alarms(spark, base, key="alarm", work_dir=work_dir)  # resumes: nothing is new
+    assert messages.count() == first > 0
     detected = alarms.detect_alarms(spark, base)
     assert messages.filter(F.col("key") != "alarm").count() == 0
     parsed = sorted((tuple(json.loads(r.value)[f] for f in
