@@ -1,14 +1,18 @@
-"""Finds licence notices: set phrases, and passages shared with known notices.
+"""Finds licence notices: set phrases, and passages shared with known licences.
 
-The notices form one generalised suffix automaton over words.  Streaming a
+The known texts are whole licences, their standard file headers and short
+notices.  They form one generalised suffix automaton over words.  Streaming a
 document through it gives, at each word, the longest passage ending there that
-some notice contains (matching statistics).  Long matches that follow each
-other closely are chained into one span, whose score is the share of the notice
-that it covers.
+some text contains (matching statistics).  Each long passage is credited to every
+text that holds parts of it.  Parts that follow each other closely are chained
+into one span, whose score is the share of the text that it covers.
 """
 
 from __future__ import annotations
 
+import functools
+import json
+import os
 import re
 from itertools import repeat
 
@@ -19,22 +23,11 @@ from sensorium.llm.scan import WORD_BYTES, scan_texts
 #: Phrases and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Opening words of public licence notices: label, text.
-NOTICES = [
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
-            " that the following conditions are met"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("creative-commons", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-            " Public License as published by the Free Software Foundation"),
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
-            " documentation files, to deal in the Software without restriction"),
-    ("mozilla", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-]
+
+def load_notices(path: str | None = None) -> list[tuple[str, str]]:
+    """Label and text of the known licences, headers and notices; the file defaults to the one beside this module."""
+    with open(path or os.path.join(os.path.dirname(__file__), "licenses.json"), encoding="utf-8") as file:
+        return [(notice["label"], notice["text"]) for notice in json.load(file)]
 
 
 def split_words(text: bytes) -> list[bytes]:
@@ -102,28 +95,59 @@ class SuffixAutomaton:
         return found
 
 
-def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, phrases: dict[str, str] = PHRASES,
-                  least_words: int = 4, max_gap: int = 3, least_cover: float = 0.6) -> DataFrame:
+class NoticeIndex:
+    """The words of known texts as single characters, their automaton, and the texts that hold each short passage."""
+
+    def __init__(self, texts: tuple[str, ...], phrases: tuple[str, ...], least_words: int):
+        words = [split_words(text.encode()) for text in (*texts, *phrases)]
+        self.code = {word: chr(256 + i) for i, word in enumerate(dict.fromkeys(w for part in words for w in part))}
+        spelled = ["".join(map(self.code.get, part)) for part in words]
+        self.texts, self.phrases = spelled[:len(texts)], spelled[len(texts):]
+        self.automaton = SuffixAutomaton(self.texts)
+        self.holders: dict[str, list[int]] = {}
+        for owner, text in enumerate(self.texts):
+            for passage in {text[i:i + least_words] for i in range(len(text) - least_words + 1)}:
+                self.holders.setdefault(passage, []).append(owner)
+
+
+@functools.lru_cache(maxsize=1)
+def notice_index(texts: tuple[str, ...], phrases: tuple[str, ...], least_words: int) -> NoticeIndex:
+    """The index of these texts, built once per Python worker."""
+    return NoticeIndex(texts, phrases, least_words)
+
+
+def clearest(spans: list[tuple[int, int, int, float, str]]) -> list[tuple[int, int, int, float, str]]:
+    """Of spans (start, end, words, score, label) at one place, the one with most words, then the highest score."""
+    kept = []
+    for span in sorted(spans, key=lambda s: (-s[2], -s[3], s[0], s[4])):
+        if all(2 * (min(span[1], other[1]) - max(span[0], other[0])) <= span[1] - span[0] for other in kept):
+            kept.append(span)
+    return sorted(kept, key=lambda s: (s[0], s[1], s[4]))
+
+
+def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None, phrases: dict[str, str] = PHRASES,
+                  least_words: int = 4, max_gap: int = 3, least_cover: float = 0.6, least_passage: int = 40) -> DataFrame:
     """``doc_id``, ``n_words``, ``phrases`` (label, word) and ``notices`` (label, start, end, score).
 
     ``phrases`` has every place where the words of a phrase stand
     consecutively.  ``notices`` has the passages that cover at least
-    ``least_cover`` of a notice by matches of ``least_words`` words or more with
-    at most ``max_gap`` other words between them.  Positions count words from 0;
-    ``end`` is exclusive.
+    ``least_cover`` of a known text, or ``least_passage`` of its words, by matches
+    of ``least_words`` words or more.  Between them may stand ``max_gap`` other
+    words, or a tenth of the words matched so far, which leaves room for the names
+    of holders.  Licences share paragraphs: a passage counts for the text that
+    shares most words with it.  Positions count words from 0; ``end`` is exclusive.
+    The known texts default to ``load_notices()``.
 
     One row per input row.  Null and empty texts have no words; repeated rows
     are scanned each on their own; other columns are ignored.
     """
-    notice_words = [split_words(text.encode()) for _, text in notices]
-    phrase_words = {phrase: split_words(phrase.encode()) for phrase in phrases}
+    labels, texts = zip(*(load_notices() if notices is None else notices))
+    sought_phrases = tuple(phrases)
 
     def scanner():
-        known = dict.fromkeys(w for words in [*notice_words, *phrase_words.values()] for w in words)
-        code = {word: chr(256 + i) for i, word in enumerate(known)}  # one character for each known word
-        spell = lambda words: "".join(code[w] for w in words)
-        automaton = SuffixAutomaton([spell(words) for words in notice_words])
-        sought = [(spell(words), phrases[phrase]) for phrase, words in phrase_words.items()]
+        index = notice_index(texts, sought_phrases, least_words)
+        code, holders, lengths = index.code, index.holders, list(map(len, index.texts))
+        sought = list(zip(index.phrases, phrases.values()))
         run = re.compile(f"[^ ]{{{least_words},}}")
 
         def scan(text: bytes) -> tuple:
@@ -137,19 +161,24 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, phr
                     at = codes.find(phrase, at + 1)
             chains: dict[int, list[list[int]]] = {}
             for part in run.finditer(codes):
-                for start, end, owners in automaton.longest_matches(part[0], least_words):
-                    start, end = start + part.start(), end + part.start()
-                    for owner in owners:
-                        chain = chains.setdefault(owner, [])
-                        if chain and start - chain[-1][1] <= max_gap and chain[-1][2] < len(notice_words[owner]):
-                            chain[-1][2] += end - max(start, chain[-1][1])
-                            chain[-1][1] = end
-                        else:
-                            chain.append([start, end, end - start])
-            spans = [{"label": notices[owner][0], "start": start, "end": end, "score": min(1.0, n / len(notice_words[owner]))}
+                seen = part.start()
+                for first, last, _ in index.automaton.longest_matches(part[0], least_words):
+                    for start in range(max(seen, first + part.start()), last + part.start() - least_words + 1):
+                        end = start + least_words
+                        for owner in holders[codes[start:end]]:
+                            chain = chains.setdefault(owner, [])
+                            if (chain and start - chain[-1][1] <= max(max_gap, chain[-1][2] // 10)
+                                    and chain[-1][2] < lengths[owner]):
+                                chain[-1][2] += end - max(start, chain[-1][1])
+                                chain[-1][1] = end
+                            else:
+                                chain.append([start, end, least_words])
+                        seen = start + 1
+            spans = [(start, end, n, min(1.0, n / lengths[owner]), labels[owner])
                      for owner, chain in chains.items() for start, end, n in chain
-                     if n >= least_cover * len(notice_words[owner])]
-            return len(words), places, sorted(spans, key=lambda s: (s["start"], s["end"], s["label"]))
+                     if n >= min(least_passage, least_cover * lengths[owner])]
+            return len(words), places, [{"label": label, "start": start, "end": end, "score": score}
+                                        for start, end, _, score, label in clearest(spans)]
 
         return scan
 

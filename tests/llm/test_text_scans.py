@@ -60,6 +60,27 @@ def test_license_phrases_and_notices(spark):
     assert [[(s["label"], s["start"]) for s in found[n + i]["notices"]] for i in range(4)] == [[("apache", 1)], [], [("mit", 0)], []]
 
 
+def test_whole_licences_are_known_and_need_no_opening_sentence(spark):
+    isc = """Copyright (c) 2020, A. Holder
+# Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+# provided that the above copyright notice and this permission notice appear in all copies.
+# THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED
+# WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+# CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+# NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+    whole = {}
+    for label, text in licenses.load_notices():
+        whole[label] = max(text, whole.get(label, ""), key=len)
+    after = lambda label, words: whole[label][whole[label].index(words):]
+    bsd = after("bsd", "Redistributions of source").replace("COPYRIGHT HOLDERS", "FIVE MADE UP WORDS HERE")
+    texts = {"isc": isc, "cc0": whole["cc0"], "unlicense": whole["unlicense"], "gpl": "x " * 50 + whole["gpl"][9000:14000],
+             "mit": after("mit", "The above copyright"), "bsd": bsd, "apache": after("apache", "2. Grant of Copyright")}
+    found = by_id(licenses.scan_licenses(frame(spark, [*texts.values(), after("mit", "The above copyright")[:60]])))
+    assert [[s["label"] for s in found[i]["notices"]] for i in range(len(texts) + 1)] == [[label] for label in texts] + [[]]
+    scores = {label: found[i]["notices"][0]["score"] for i, label in enumerate(texts)}
+    assert scores["cc0"] == scores["unlicense"] == 1 and scores["isc"] > 0.95 and 0.5 < scores["mit"] < 0.8 and scores["gpl"] < 0.3
+
+
 def test_suffix_automaton_finds_the_longest_matches():
     rng = random.Random(2)
     for _ in range(200):
