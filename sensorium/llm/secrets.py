@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Iterator
 
 import tiktoken
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ ASSIGN_HINTS = (b"passw", b"secret", b"token", b"api")
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 HEX = re.compile(rb"[0-9a-f]{24,}")
 CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{20,}")
+PART = re.compile(rb"[A-Za-z0-9]+")
 
 #: Strings that look random but are public by nature: digests by their length, and UUIDs.
 KNOWN = re.compile(
@@ -51,9 +53,11 @@ def scan_secrets(docs: DataFrame, ranks_path: str | None = None, max_chars_per_t
 
     Kinds: ``assign`` (a value assigned to a name such as password or token),
     ``access`` (access key ids), ``hex`` (24 or more hex digits) and ``random``:
-    20 or more letters and digits, both present, with at most
+    20 or more characters, letters among them, with at most
     ``max_chars_per_token`` characters per token, that are no known digest or
-    UUID and do not overlap a span of another kind.
+    UUID and do not overlap a span of another kind.  Where a run of such
+    characters holds ordinary words, as a path before a key does, the stretches
+    between these words are judged each on their own.
 
     One row per input row.  Null and empty texts have no spans; repeated rows
     and ids are scanned each on their own; other columns are ignored.
@@ -64,10 +68,33 @@ def scan_secrets(docs: DataFrame, ranks_path: str | None = None, max_chars_per_t
     def scanner():
         encoding = load_encoding(path)
 
+        def is_dense(*parts: bytes) -> bool:
+            return sum(map(len, parts)) <= max_chars_per_token * sum(len(encoding.encode_ordinary(p.decode())) for p in parts)
+
         def is_random(text: bytes) -> bool:
-            if KNOWN.fullmatch(text) or text.isalpha() or not re.search(rb"[0-9]", text) or not re.search(rb"[A-Za-z]", text):
+            if len(text) < 20 or KNOWN.fullmatch(text) or not re.search(rb"[A-Za-z]", text):
                 return False
-            return len(text) <= max_chars_per_token * len(encoding.encode_ordinary(text.decode()))
+            # a separator is a token of its own, which would make names in capitals look random
+            return is_dense(text) if re.search(rb"[0-9]", text) else is_dense(*PART.findall(text))
+
+        def stretches(run: re.Match) -> list[tuple[int, int]]:
+            """Where the parts of a run lie that follow each other without an ordinary word between them."""
+            groups = [[]]
+            for part in PART.finditer(run[0]):
+                if len(part[0]) >= 4 and not is_dense(part[0]):
+                    groups.append([])
+                else:
+                    groups[-1].append(part)
+            spans = [(group[0].start(), group[-1].end(), len(group)) for group in groups if group]
+            # many short parts are a date or a list of abbreviations, not a key
+            return [(run.start() + start, run.start() + end) for start, end, n in spans if end - start >= 6 * n]
+
+        def random_spans(text: bytes, taken: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
+            fits = lambda span: (not any(start < span[1] and span[0] < end for _, start, end in taken)
+                                 and is_random(text[slice(*span)]))
+            for run in CANDIDATE.finditer(text):
+                for span in [run.span()] if fits(run.span()) else filter(fits, stretches(run)):
+                    yield "random", *span
 
         def scan(text: bytes) -> tuple:
             found = []
@@ -79,9 +106,7 @@ def scan_secrets(docs: DataFrame, ranks_path: str | None = None, max_chars_per_t
             if b"x" * 24 in text.translate(hex_mask):
                 found += [("hex", *m.span()) for m in HEX.finditer(text)]
             if b"x" * 20 in text.translate(run_mask):
-                taken = list(found)
-                found += [("random", *m.span()) for m in CANDIDATE.finditer(text) if is_random(m[0])
-                          and not any(start < m.end() and m.start() < end for _, start, end in taken)]
+                found += list(random_spans(text, found))
             found.sort(key=lambda span: (span[1], KINDS.index(span[0])))
             return (_code_points(text, found),)
 

@@ -44,6 +44,21 @@ def test_random_strings_are_found_but_digests_and_names_are_not(spark):
     assert [[s["kind"] for s in found[i]["spans"]] for i in range(5)] == [["random"], [], [], [], []]
 
 
+def test_random_keys_are_found_behind_words_and_without_digits(spark):
+    rng = random.Random(8)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    key = lambda chars, n: "".join(rng.choices(chars, k=n))
+    before = ["", "/download/shared/documents/", "/account/verification/", "see_internal-documentation="]
+    keys = [(b, key(letters + "0123456789", 20)) for b in before for _ in range(50)] + [(b, key(letters, 20)) for b in before for _ in range(20)]
+    names = ["/download/shared/documents/internationalisation", "PYTHON_WORKER_FACTORY_SECRET_NAME", "/archive/documents/2024-01-02/12-34-56-78",
+             "/download/shared/documents/123E4567-E89B-42D3-A456-426614174000"]
+    found = by_id(secrets.scan_secrets(frame(spark, [f"é {b}{k} end" for b, k in keys] + names)))
+    for i, (b, k) in enumerate(keys):
+        spans = found[i]["spans"]
+        assert len(spans) == 1 and spans[0]["start"] <= 2 + len(b) and spans[0]["end"] == 2 + len(b + k), b + k
+    assert [found[len(keys) + i]["spans"] for i in range(len(names))] == [[]] * len(names)
+
+
 def test_license_phrases_and_notices(spark):
     texts = ODD_TEXTS + ["x Licensed under the Apache License, Version 2.0. y", "CC-BY and cc by; General   Public\nLicense",
                          "Permission is hereby granted, free of charge, to any person obtaining a copy of THIS software and associated"
