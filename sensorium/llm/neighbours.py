@@ -55,7 +55,13 @@ def bounds(queries: np.ndarray, codes: tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, bits: int,
                  width: float) -> list[tuple[int, int, float]]:
-    """The ``k`` nearest candidates of each query, but for itself: query id, candidate id, exact inner product."""
+    """The ``k`` nearest candidates of each query, but for itself: query id, candidate id, exact inner product.
+
+    An id with several vectors takes one place, by its largest product.
+    """
+    order = np.argsort(ids, kind="stable")
+    ids, vectors = ids[order], vectors[order]
+    each_id, first = np.unique(ids, return_index=True)
     turn = rotation(vectors.shape[1], max(bits, vectors.shape[1]))
     codes, found = encode(vectors, turn), []
     for at in range(0, len(queries), 256):
@@ -63,12 +69,12 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
         estimate, error = bounds(part, codes, turn, width)
         for i, query in enumerate(part):
             query_id = query_ids[at + i]
-            other = ids != query_id
-            lowest, highest = (estimate[i] - error[i])[other], (estimate[i] + error[i])[other]
+            lowest = np.maximum.reduceat(estimate[i] - error[i], first)[each_id != query_id]
             least = np.partition(lowest, -k)[-k] if len(lowest) > k else -np.inf
-            near = np.flatnonzero(other)[highest >= least]
+            near = np.flatnonzero((ids != query_id) & (estimate[i] + error[i] >= least))
             exact = (vectors[near] * query).sum(1)
-            best = np.lexsort((ids[near], -exact))[:k]
+            ranked = np.lexsort((ids[near], -exact))
+            best = ranked[np.sort(np.unique(ids[near[ranked]], return_index=True)[1])[:k]]
             found += zip([query_id] * len(best), ids[near[best]], exact[best])
     return found
 
@@ -86,7 +92,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, bits: i
     values = F.transform("embedding", lambda x: x.cast("double"))
     usable = lambda df: (df.select(F.col("vec_id").cast("long").alias("vec_id"), values.alias("embedding")).where(
         F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        & F.exists("embedding", lambda x: x != 0)).withColumn("dims", F.size("embedding")))
+        & F.exists("embedding", lambda x: x != 0)).dropDuplicates(["vec_id", "embedding"]).withColumn("dims", F.size("embedding")))
     blocks = lambda df, size: max(1, -(-df.count() // size))
     n_queries, n_candidates = blocks(queries, QUERY_BLOCK), blocks(vectors, CANDIDATE_BLOCK)
     deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")

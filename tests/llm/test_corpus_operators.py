@@ -132,6 +132,23 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert neighbours.nearest_vectors(table.limit(0), table).count() == 0
 
 
+def test_repeated_ids_take_one_place_among_the_nearest(spark):
+    rng = np.random.default_rng(9)
+    vectors = rng.standard_normal((100, 16))
+    rows = [(i, v) for i, v in enumerate(vectors)] * 2  # every row twice
+    rows += [(7, vectors[0] * 3 + rng.standard_normal(16) / 9) for _ in range(40)]  # one id with many vectors close to a query
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in rows], "vec_id LONG, embedding ARRAY<DOUBLE>")
+    found = defaultdict(list)
+    for r in neighbours.nearest_vectors(table, table.where("vec_id % 20 = 0"), k=10).orderBy("query_id", "rank").collect():
+        found[r["query_id"]].append((r["vec_id"], round(r["score"], 9)))
+    for q in range(0, 100, 20):
+        products = defaultdict(lambda: -np.inf)
+        for i, v in rows:
+            products[i] = max(products[i], float(v @ vectors[q]))
+        expected = sorted(((i, round(p, 9)) for i, p in products.items() if i != q), key=lambda x: (-x[1], x[0]))[:10]
+        assert found[q] == expected
+
+
 def test_components_equal_union_find(spark):
     rng = random.Random(5)
     edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(i, i + 1) for i in range(400, 440)] + [(9, 9)]
