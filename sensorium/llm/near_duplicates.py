@@ -274,12 +274,19 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """``docs`` with one row for each class of ``near_duplicate_classes``: the one with the smallest ``doc_id``.
+    """``docs`` with one row for each class of near duplicates: the one with the smallest ``doc_id``.
 
-    Rows without an id are kept, since none of them stands for a class.
+    Different texts under one id are compared each on their own, since they may
+    be parts of one document.  Rows without an id are kept, since none of them
+    stands for a class.
     """
-    first = near_duplicate_classes(docs, least).where("doc_id = class_id").select(F.col("doc_id").alias("id")).distinct()
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
-    kept = (rows.join(first, "id", "left_semi")  # an id that repeats stands for one document
-            .withColumn("n", F.row_number().over(Window.partitionBy("id").orderBy("hash"))).where("n = 1").select("row"))
+    doc_id = F.col("doc_id").cast("long")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), doc_id.alias("id"), F.xxhash64(doc_id, "text").alias("part"))
+    parts = docs.where(doc_id.isNotNull()).select(doc_id.alias("id"), F.xxhash64(doc_id, "text").alias("part"), "text")
+    classes = (near_duplicate_classes(parts.select(F.col("part").alias("doc_id"), "text"), least)
+               .select(F.col("doc_id").alias("part"), "class_id").dropDuplicates(["part"]))
+    first = (parts.select("id", "part").join(classes, "part").groupBy("class_id").agg(F.min(F.struct("id", "part")).alias("first"))
+             .select("first.part"))
+    kept = (rows.where("id IS NOT NULL").join(first, "part", "left_semi")  # equal rows stand for one part
+            .withColumn("n", F.row_number().over(Window.partitionBy("part").orderBy("id"))).where("n = 1").select("row"))
     return kept.union(rows.where("id IS NULL").select("row")).select("row.*")

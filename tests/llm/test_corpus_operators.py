@@ -207,3 +207,12 @@ def test_near_duplicates_equal_brute_force(spark):
     assert kept.columns == docs.columns
     assert Counter(r["doc_id"] for r in kept.collect()) == Counter({find(i) for i in sets}) + Counter({None: 2})
     assert near_duplicates.keep_one_of_each(docs.limit(0)).count() == 0
+
+
+def test_unrelated_texts_under_one_id_are_all_kept(spark):
+    rng = random.Random(10)
+    one, two, three = (" ".join(f"w{rng.randrange(500)}" for _ in range(80)) for _ in range(3))
+    rows = [(3, one), (5, one + " end"), (5, two), (5, three), (5, three), (9, "start " + two)]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING")
+    kept = near_duplicates.keep_one_of_each(docs).collect()
+    assert sorted(map(tuple, kept)) == sorted([(3, one), (5, two), (5, three)])
