@@ -10,6 +10,7 @@ so one rule that misfires does not remove it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ LETTERS = CAPITALS + CAPITALS.lower()
 WINDOW = 8
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_exclaims",
-              "n_capitals", "n_letters")
+              "n_capitals", "n_letters", "n_echoes")
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -55,12 +56,12 @@ def text_statistics(text: bytes) -> tuple[int, ...]:
     without = lambda chars: len(text) - len(text.translate(None, chars))
     continuation = sum(map(len, words)) - len(b"".join(words).decode("utf-8", "replace")) if not text.isascii() else 0
     return (len(words), sum(map(len, words)) - continuation, without(SYMBOLS), len(filled) - len(set(filled)),
-            repeated_words(words), len(filled), without(b"!"), without(CAPITALS), without(LETTERS))
+            repeated_words(words), len(filled), without(b"!"), without(CAPITALS), without(LETTERS), sum(map(eq, words, words[1:])))
 
 
 def votes(statistics: tuple[int, ...]) -> str:
     """One character for each rule: symbols, marks, capitals, repeated words, repeated lines, length of words."""
-    words, chars, symbols, dup_lines, repeats, lines, exclaims, capitals, letters = statistics
+    words, chars, symbols, dup_lines, repeats, lines, exclaims, capitals, letters, _ = statistics
     if not words:
         return "000000"
     share = lambda part, whole, good, bad: "-" if part > bad * whole else "+" if part <= good * whole else "0"
@@ -103,6 +104,15 @@ def base_failed(n_words, n_repeat_words):
     return (n_words < 20) | (100 * n_repeat_words > 30 * n_words)
 
 
+def hopeless(n_words, n_repeat_words, n_echoes):
+    """Fails the base rules, or many words equal the word before them; takes numbers or columns.
+
+    Such echoes are no matter of votes: they are rare and no other rule objects to
+    them, so the votes would not trust a rule against them.
+    """
+    return base_failed(n_words, n_repeat_words) | (100 * n_echoes > 30 * n_words)
+
+
 def quality_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id``, the values named in ``STATISTICS`` and ``votes`` for each row; null texts count as empty."""
     def scanner():
@@ -115,24 +125,24 @@ def quality_statistics(docs: DataFrame) -> DataFrame:
 
 
 def vote_model(statistics: DataFrame) -> dict[str, float]:
-    """Fits the votes of all documents that pass the base rules."""
-    passed = statistics.where(~base_failed(F.col("n_words"), F.col("n_repeat_words")))
+    """Fits the votes of all documents that are not hopeless."""
+    passed = statistics.where(~hopeless(F.col("n_words"), F.col("n_repeat_words"), F.col("n_echoes")))
     return fit_votes({r["votes"]: r["n"] for r in passed.groupBy("votes").agg(F.count("*").alias("n")).collect()})
 
 
 def judge_quality(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """``quality_statistics`` with ``base_failed``, ``p_good`` and ``kept``.
 
-    ``p_good`` is null where the base rules fail; these texts are not kept.
+    ``p_good`` is null where a text is ``hopeless``; these texts are not kept.
     One row per input row; empty tables give empty results; other columns are
     ignored.
     """
     rows = cut_lineage(quality_statistics(docs))
     model = docs.sparkSession.createDataFrame(list(vote_model(rows).items()), "votes STRING, p_good DOUBLE")
-    failed = base_failed(F.col("n_words"), F.col("n_repeat_words"))
+    counts = F.col("n_words"), F.col("n_repeat_words")
     return (rows.join(F.broadcast(model), "votes", "left")  # at most one row for each pattern of votes
-            .withColumn("base_failed", failed)
-            .withColumn("p_good", F.when(~failed, F.col("p_good")))
+            .withColumn("base_failed", base_failed(*counts))
+            .withColumn("p_good", F.when(~hopeless(*counts, F.col("n_echoes")), F.col("p_good")))
             .withColumn("kept", F.coalesce(F.col("p_good") >= least, F.lit(False))))
 
 
@@ -151,7 +161,7 @@ def keep_good(docs: DataFrame, least: float = 0.5) -> DataFrame:
             mask = []
             for text in batch.column(at).cast(pa.binary()).to_pylist():
                 statistics = text_statistics(text or b"")
-                failed = base_failed(statistics[0], statistics[4])
+                failed = hopeless(statistics[0], statistics[4], statistics[-1])
                 mask.append(not failed and model[votes(statistics)] >= least)
             yield batch.filter(pa.array(mask, pa.bool_()))
 

@@ -135,6 +135,16 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     assert quality.keep_good(docs.limit(0)).count() == 0 and quality.judge_quality(docs.limit(0)).count() == 0
 
 
+def test_words_repeated_in_a_row_are_not_kept(spark):
+    rng = random.Random(11)
+    prose = [" ".join(rng.choices("the river runs past old stone walls and quiet green fields of grain".split(), k=60)) + "." for _ in range(80)]
+    echoes = " ".join(f"word{i} " * rng.randint(5, 7) for i in range(12))  # too few in a row for a repeated window
+    docs = frame(spark, prose + [echoes])
+    judged = by_id(quality.judge_quality(docs))
+    assert not judged[80]["base_failed"] and {i for i, r in judged.items() if r["kept"]} == set(range(80))
+    assert {r["doc_id"] for r in quality.keep_good(docs).collect()} == set(range(80))
+
+
 def test_votes_reveal_the_better_rules():
     rng = random.Random(5)
     truth = [rng.random() < 0.8 for _ in range(5000)]
