@@ -1,15 +1,15 @@
 """Jobs over stored tables: each takes ``(spark, base_dir)`` and returns a DataFrame.
 
-``base_dir`` holds Parquet datasets: ``documents`` (doc_id, text, source),
-``labels`` (doc_id, toxic) and ``embeddings`` (vec_id, embedding).
+``base_dir`` holds Parquet datasets: ``documents`` (doc_id, text, lang, source),
+``labels`` (doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from sensorium.llm import (licenses, lines, mixing, near_duplicates, neighbours, packing, quality, secrets, token_counts,
-                           toxicity)
+from sensorium.llm import (best_fit, filter_audit, licenses, lines, mixing, near_duplicates, neighbours, packing, quality,
+                           secrets, token_counts, toxicity, whitening)
 from sensorium.sources.tables import read_table
 
 
@@ -89,3 +89,19 @@ def token_counts_by_document(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents repeated at random so that large sources weigh less, in random order."""
     return mixing.mix_sources(read_table(spark, base_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five text filters removes, by language, order of the filters and step."""
+    rows = filter_audit.document_failures(read_table(spark, base_dir, "documents"))
+    return filter_audit.audit_filters(rows, read_table(spark, base_dir, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 16 largest components of each embedding, uncorrelated and of unit variance."""
+    return whitening.whiten(whitening.grid_vectors(read_table(spark, base_dir, "embeddings")))
+
+
+def whole_document_packing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document lies in training sequences of 4096 tokens, cut only if it is longer."""
+    return best_fit.pack_whole_documents(read_table(spark, base_dir, "documents"))
