@@ -3,8 +3,9 @@
 Each rule votes for (+) or against (-) a text or abstains (0).  The votes of all
 documents are counted by pattern; expectation maximisation over these counts
 estimates how often good and bad texts draw each vote, and so how far each rule
-can be trusted.  A text stays when its votes make it more likely good than bad,
-so one rule that misfires does not remove it.
+can be trusted.  Texts that fail the base rules take part as known bad ones.  A text
+stays when its votes make it more likely good than bad, so one rule that misfires
+does not remove it.
 """
 
 from __future__ import annotations
@@ -60,8 +61,11 @@ def text_statistics(text: bytes) -> tuple[int, ...]:
 
 
 def votes(statistics: tuple[int, ...]) -> str:
-    """One character for each rule: symbols, marks, capitals, repeated words, repeated lines, length of words."""
-    words, chars, symbols, dup_lines, repeats, lines, exclaims, capitals, letters, _ = statistics
+    """One character for each rule: symbols, marks, capitals, repeated words, repeated lines, length of words.
+
+    Words count as repeated in longer passages or, like an echo, right after themselves.
+    """
+    words, chars, symbols, dup_lines, repeats, lines, exclaims, capitals, letters, echoes = statistics
     if not words:
         return "000000"
     share = lambda part, whole, good, bad: "-" if part > bad * whole else "+" if part <= good * whole else "0"
@@ -69,32 +73,38 @@ def votes(statistics: tuple[int, ...]) -> str:
         share(symbols, words, -1, 0.2),
         share(symbols + exclaims, words, 0.05, 0.3),
         share(capitals, letters, -1, 0.5),
-        share(repeats, words, 0.0, 0.15),
-        share(dup_lines, lines, -1, 0.3),
+        "-" if max(repeats, echoes) > 0.3 * words else "0" if repeats else "+",
+        share(dup_lines, lines, -1, 0.5),
         "+" if 2 * words <= chars <= 12 * words else "-",
     ))
 
 
-def fit_votes(counts: dict[str, int], rounds: int = 100) -> dict[str, float]:
+def fit_votes(counts: dict[str, int], known_bad: dict[str, int], rounds: int = 100) -> dict[str, float]:
     """Probability that a text is good, for each pattern of votes.
 
     Expectation maximisation for two classes whose rules vote independently,
-    starting from the balance of votes.  Patterns are few however many texts
-    there are: three votes to the power of the number of rules.
+    starting from the balance of votes.  ``counts`` are texts by pattern,
+    ``known_bad`` further ones that stay in the bad class.  Until enough texts tell
+    otherwise, a rule is taken to object to every third bad text and to hardly any
+    good one, and neither class to be very rare.  Patterns are few however many texts there are: three votes to the
+    power of the number of rules.
     """
-    patterns = sorted(counts)
+    patterns = sorted(counts.keys() | known_bad.keys())
     if not patterns:
         return {}
     seen = np.array([[["-0+".index(v) == k for k in range(3)] for v in p] for p in patterns], float)
-    weight = np.array([counts[p] for p in patterns], float)
-    balance = seen[:, :, 2].sum(1) - 2 * seen[:, :, 0].sum(1)  # a rule that objects is rarer, and tells more
+    weight, bad = (np.array([c.get(p, 0) for p in patterns], float) for c in (counts, known_bad))
+    balance = seen[:, :, 2].sum(1) - 3 * seen[:, :, 0].sum(1)  # a rule that objects is rarer, and tells more
     good = 1 / (1 + np.exp(-2.0 * balance))
+    usual = np.einsum("p,prk->rk", weight + bad, seen)[:, 1:] + 0.1
+    total = weight.sum() + bad.sum()
+    usual /= usual.sum(1, keepdims=True)  # votes of a rule that does not object
     for _ in range(rounds):
         logs = []
-        for part in (good, 1 - good):
-            mass = np.einsum("p,prk->rk", part * weight, seen) + 1.0
+        for part, objection in ((good * weight, 0.01), ((1 - good) * weight + bad, 0.5)):
+            mass = np.einsum("p,prk->rk", part, seen) + np.insert(usual, 0, objection, axis=1)
             rates = np.log(mass / mass.sum(1, keepdims=True))
-            logs.append(np.einsum("prk,rk->p", seen, rates) + np.log((part @ weight + 1) / (weight.sum() + 2)))
+            logs.append(np.einsum("prk,rk->p", seen, rates) + np.log(part.sum() + 0.05 * total))
         good = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -500, 500)))
     return dict(zip(patterns, good.tolist()))
 
@@ -104,15 +114,6 @@ def base_failed(n_words, n_repeat_words):
     return (n_words < 20) | (100 * n_repeat_words > 30 * n_words)
 
 
-def hopeless(n_words, n_repeat_words, n_echoes):
-    """Fails the base rules, or many words equal the word before them; takes numbers or columns.
-
-    Such echoes are no matter of votes: they are rare and no other rule objects to
-    them, so the votes would not trust a rule against them.
-    """
-    return base_failed(n_words, n_repeat_words) | (100 * n_echoes > 30 * n_words)
-
-
 def quality_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id``, the values named in ``STATISTICS`` and ``votes`` for each row; null texts count as empty."""
     def scanner():
@@ -125,25 +126,24 @@ def quality_statistics(docs: DataFrame) -> DataFrame:
 
 
 def vote_model(statistics: DataFrame) -> dict[str, float]:
-    """Fits the votes of all documents that are not hopeless."""
-    passed = statistics.where(~hopeless(F.col("n_words"), F.col("n_repeat_words"), F.col("n_echoes")))
-    return fit_votes({r["votes"]: r["n"] for r in passed.groupBy("votes").agg(F.count("*").alias("n")).collect()})
+    """Fits the votes of all documents; those that fail the base rules are known to be bad."""
+    failed = base_failed(F.col("n_words"), F.col("n_repeat_words")).alias("failed")
+    counts = statistics.groupBy("votes", failed).agg(F.count("*").alias("n")).collect()
+    return fit_votes(*({r["votes"]: r["n"] for r in counts if r["failed"] == bad} for bad in (False, True)))
 
 
 def judge_quality(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """``quality_statistics`` with ``base_failed``, ``p_good`` and ``kept``.
 
-    ``p_good`` is null where a text is ``hopeless``; these texts are not kept.
+    Texts are kept that pass the base rules and whose ``p_good`` is at least ``least``.
     One row per input row; empty tables give empty results; other columns are
     ignored.
     """
     rows = cut_lineage(quality_statistics(docs))
     model = docs.sparkSession.createDataFrame(list(vote_model(rows).items()), "votes STRING, p_good DOUBLE")
-    counts = F.col("n_words"), F.col("n_repeat_words")
     return (rows.join(F.broadcast(model), "votes", "left")  # at most one row for each pattern of votes
-            .withColumn("base_failed", base_failed(*counts))
-            .withColumn("p_good", F.when(~hopeless(*counts, F.col("n_echoes")), F.col("p_good")))
-            .withColumn("kept", F.coalesce(F.col("p_good") >= least, F.lit(False))))
+            .withColumn("base_failed", base_failed(F.col("n_words"), F.col("n_repeat_words")))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= least)))
 
 
 def keep_good(docs: DataFrame, least: float = 0.5) -> DataFrame:
@@ -161,7 +161,7 @@ def keep_good(docs: DataFrame, least: float = 0.5) -> DataFrame:
             mask = []
             for text in batch.column(at).cast(pa.binary()).to_pylist():
                 statistics = text_statistics(text or b"")
-                failed = hopeless(statistics[0], statistics[4], statistics[-1])
+                failed = base_failed(statistics[0], statistics[4])
                 mask.append(not failed and model[votes(statistics)] >= least)
             yield batch.filter(pa.array(mask, pa.bool_()))
 

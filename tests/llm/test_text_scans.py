@@ -150,7 +150,7 @@ def test_votes_reveal_the_better_rules():
     truth = [rng.random() < 0.8 for _ in range(5000)]
     vote = lambda good, right: "+" if good == (rng.random() < right) else "-"
     patterns = ["".join(vote(t, right) for right in (0.95, 0.9, 0.9, 0.6)) for t in truth]
-    model = quality.fit_votes({p: patterns.count(p) for p in set(patterns)})
+    model = quality.fit_votes({p: patterns.count(p) for p in set(patterns)}, {})
     assert np.mean([(model[p] >= 0.5) == t for p, t in zip(patterns, truth)]) > 0.95
     assert model["+++-"] > 0.9 > 0.5 > model["---+"]
 
