@@ -8,6 +8,7 @@ and is decomposed on Spark's driver.  Another product projects all rows.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import Matrices
@@ -53,9 +54,12 @@ def numbered(rows: DataFrame) -> DataFrame:
 
 
 def block_matrix(rows: DataFrame, values: Column, width: int) -> BlockMatrix:
-    """The distributed matrix with the given values in row ``index``; missing rows are zero."""
+    """The distributed matrix with the given values in row ``index``; missing rows are zero.
+
+    Its blocks are kept until nothing refers to the matrix, as a product reads them several times.
+    """
     vectors = MLUtils.convertVectorColumnsFromML(rows.select("index", array_to_vector(values).alias("vector")), "vector")
-    return IndexedRowMatrix(vectors, 0, width).toBlockMatrix(ROWS_PER_BLOCK, width)
+    return IndexedRowMatrix(vectors, 0, width).toBlockMatrix(ROWS_PER_BLOCK, width).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def scatter(matrix: BlockMatrix) -> np.ndarray:
