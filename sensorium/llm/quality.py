@@ -86,8 +86,8 @@ def fit_votes(counts: dict[str, int], known_bad: dict[str, int], rounds: int = 1
     starting from the balance of votes.  ``counts`` are texts by pattern,
     ``known_bad`` further ones that stay in the bad class.  Until enough texts tell
     otherwise, a rule is taken to object to every third bad text and to hardly any
-    good one, and neither class to be very rare.  Patterns are few however many texts there are: three votes to the
-    power of the number of rules.
+    good one, and neither class to be very rare.  Patterns are few however many
+    texts there are: three votes to the power of the number of rules.
     """
     patterns = sorted(counts.keys() | known_bad.keys())
     if not patterns:
