@@ -2,9 +2,10 @@
 
 Messages with equal texts are deliveries of one message.  A load stores the
 points of texts that are new, partitioned by event day, and then a row for each
-delivery that is new; a load that failed half-way can so be run again.  Which
-delivery counts is settled when the history is read, so loads may come in any
-order and may overlap.
+delivery that is new.  Loads are numbered upwards; one that failed half-way has no
+deliveries, so the next load takes its number and its place.  Which delivery
+counts is settled when the history is read, so messages may come in any order and
+loads may overlap.
 """
 
 from __future__ import annotations
@@ -27,14 +28,25 @@ POINT_SCHEMA = ("text_hash STRING, pos INT, day STRING, tenant_id STRING, thing_
                 "ts_ms BIGINT, metric STRING, raw_value STRING")
 
 
-def load_messages(messages: DataFrame, classify: Callable[[DataFrame], DataFrame], folder: str, load: int) -> None:
-    """Add messages of one topic to the history in ``folder`` under a load number that no other load has.
+def last_load(spark: SparkSession, folder: str) -> int:
+    """The number of the last load that was completed; -1 before the first."""
+    last = sinks.read_batches(spark, f"{folder}/loads", "messages BIGINT").agg(F.max("batch_id")).first()[0]
+    return -1 if last is None else last
 
-    ``classify`` parses messages into points and rejects.  Texts are compared
-    by hash; the parsed rows are shuffled once, to keep one delivery of each.
+
+def load_messages(messages: DataFrame, classify: Callable[[DataFrame], DataFrame], folder: str, load: int | None = None) -> int:
+    """Add messages of one topic to the history in ``folder`` and return the number of the load.
+
+    That is the next free number, unless ``load`` gives a higher one; numbers in use
+    are refused.  ``classify`` parses messages into points and rejects.  Texts are
+    compared by hash; the parsed rows are shuffled once, to keep one delivery of each.
     """
     spark = messages.sparkSession
-    stored = sinks.read_batches(spark, f"{folder}/deliveries", DELIVERY_SCHEMA).where(F.col("batch_id") != load)
+    last = last_load(spark, folder)
+    load = last + 1 if load is None else load
+    if load <= last:
+        raise ValueError(f"load {load} of {folder} exists; the next free number is {last + 1}")
+    stored = sinks.read_batches(spark, f"{folder}/deliveries", DELIVERY_SCHEMA).where(F.col("batch_id") <= last)
     text_hash = F.coalesce(F.sha2("value", 256), F.lit(""))  # messages without a text are rejects
     deliveries = (messages.select(text_hash.alias("text_hash"), "arrival_time", *MESSAGE)
                   .join(stored.select(*MESSAGE), MESSAGE, "left_anti"))
@@ -51,14 +63,18 @@ def load_messages(messages: DataFrame, classify: Callable[[DataFrame], DataFrame
     finally:
         classified.unpersist()
     sinks.write_batch(deliveries, f"{folder}/deliveries", load)
+    written = sinks.read_batches(spark, f"{folder}/deliveries", DELIVERY_SCHEMA).where(F.col("batch_id") == load)
+    sinks.write_batch(written.agg(F.count(F.lit(1)).alias("messages")), f"{folder}/loads", load)  # the load counts from here on
+    return load
 
 
 def point_history(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     """The points of one topic's history, under the first delivery of their message."""
     first = F.min(F.struct("arrival_time", *MESSAGE)).alias("first")
-    texts = (sinks.read_batches(spark, f"{folder}/deliveries", DELIVERY_SCHEMA)
-             .groupBy("text_hash").agg(first, F.count(F.lit(1)).alias("deliveries")))
-    points = sinks.read_batches(spark, f"{folder}/points", POINT_SCHEMA).join(texts, "text_hash")
+    texts = (sinks.read_batches(spark, f"{folder}/deliveries", DELIVERY_SCHEMA).where(F.col("batch_id") <= last_load(spark, folder))
+             .groupBy("text_hash").agg(first, F.count(F.lit(1)).alias("deliveries"), F.min("batch_id").alias("batch_id")))
+    # points that a failed load left behind have another load's number than their text
+    points = sinks.read_batches(spark, f"{folder}/points", POINT_SCHEMA).join(texts, ["text_hash", "batch_id"])
     return points.select(
         F.lit(topic).alias("topic"), *[F.col("first")[c].alias(c) for c in MESSAGE], "pos", F.col("day").cast("string"),
         "tenant_id", "thing_id", "component_id", "dn", "ts_ms", "metric", "raw_value",
@@ -82,8 +98,8 @@ def write_rollup(rollup: DataFrame, folder: str, days: DataFrame | None = None)
     dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(folder)
 
 
-def touched_days(spark: SparkSession, folder: str, load: int) -> DataFrame:
-    """The event days of all messages that a load delivered, whose hours may have changed."""
-    texts = sinks.read_batches(spark, f"{folder}/deliveries", DELIVERY_SCHEMA).where(F.col("batch_id") == load)
+def touched_days(spark: SparkSession, folder: str, after: int) -> DataFrame:
+    """The event days of all messages delivered by loads with numbers above ``after``, whose hours may have changed."""
+    texts = sinks.read_batches(spark, f"{folder}/deliveries", DELIVERY_SCHEMA).where(F.col("batch_id") > after)
     return (sinks.read_batches(spark, f"{folder}/points", POINT_SCHEMA)
             .join(texts.select("text_hash"), "text_hash", "left_semi").select(F.col("day").cast("string").alias("day")).distinct())

@@ -3,22 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorium.operators import envelopes, history, plain
 from sensorium.plans.dn_points import DN_POINTS_SQL
 from sensorium.plans.registry import PLAIN_POINTS_SQL, registry_table
 from sensorium.session import new_work_dir
 from sensorium.sources.messages import read_message_table
+from sensorium.streaming.sinks import read_batches, write_batch
 
 
-def point_history_job(spark: SparkSession, base_dir: str, work_dir: str | None = None, load: int = 0) -> DataFrame:
-    """Load the stored messages of both topics into the history in ``work_dir`` and return all of it."""
-    folder = work_dir or new_work_dir(spark, "history")
+def load_topics(spark: SparkSession, base_dir: str, folder: str, load: int | None = None) -> None:
+    """Add the stored messages of both topics to the history in ``folder``."""
     registry = registry_table(spark, base_dir)
     history.load_messages(read_message_table(spark, base_dir, "dn_messages"),
                           lambda m: envelopes.classify_dn_samples(envelopes.parse_dn_envelopes(m)), f"{folder}/dn", load)
     history.load_messages(read_message_table(spark, base_dir, "plain_messages"),
                           lambda m: plain.classify_plain_samples(plain.parse_envelopes(m), registry), f"{folder}/plain", load)
+
+
+def point_history_job(spark: SparkSession, base_dir: str, work_dir: str | None = None, load: int | None = None) -> DataFrame:
+    """Load the stored messages of both topics into the history in ``work_dir`` and return all of it.
+
+    Each run is a load of its own, with the next free number if none is given.
+    """
+    folder = work_dir or new_work_dir(spark, "history")
+    load_topics(spark, base_dir, folder, load)
     return stored_history(spark, folder)
 
 
@@ -27,12 +37,19 @@ def stored_history(spark: SparkSession, work_dir: str) -> DataFrame:
     return history.point_history(spark, f"{work_dir}/dn", "dn").union(history.point_history(spark, f"{work_dir}/plain", "plain"))
 
 
-def hourly_rollup_job(spark: SparkSession, base_dir: str, work_dir: str | None = None, load: int = 0) -> DataFrame:
-    """Load both topics, then replace the hours of the days that the load touched; returns the whole rollup."""
+ROLLED_SCHEMA = "dn BIGINT, plain BIGINT"
+
+
+def hourly_rollup_job(spark: SparkSession, base_dir: str, work_dir: str | None = None, load: int | None = None) -> DataFrame:
+    """Load both topics, then replace the hours of all days touched since the last rollup; returns the whole rollup."""
     folder = work_dir or new_work_dir(spark, "rollup")
-    rows = point_history_job(spark, base_dir, folder, load)
-    days = history.touched_days(spark, f"{folder}/dn", load).union(history.touched_days(spark, f"{folder}/plain", load))
-    history.write_rollup(history.hourly_rollup(rows), f"{folder}/hours", days)
+    load_topics(spark, base_dir, folder, load)
+    before = read_batches(spark, f"{folder}/rolled", ROLLED_SCHEMA).agg(F.max("dn").alias("dn"), F.max("plain").alias("plain")).first()
+    topics = {topic: history.last_load(spark, f"{folder}/{topic}") for topic in ("dn", "plain")}
+    dn_days, plain_days = (history.touched_days(spark, f"{folder}/{topic}", -1 if before[topic] is None else before[topic])
+                           for topic in topics)
+    history.write_rollup(history.hourly_rollup(stored_history(spark, folder)), f"{folder}/hours", dn_days.union(plain_days))
+    write_batch(spark.createDataFrame([tuple(topics.values())], ROLLED_SCHEMA), f"{folder}/rolled", topics["dn"])
     return spark.read.parquet(f"{folder}/hours").drop("day")
 
 
