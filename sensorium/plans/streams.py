@@ -237,12 +237,13 @@ def light_statistics_job(spark: SparkSession, base_dir: str, prefix: str = DEFAU
 
 @sized_state
 def apply_stateful_evaluator(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The debounced threshold evaluator run per device number over the DN
-    stream, with rules from the rule store."""
+    """The debounced threshold evaluator run per device number in event order
+    over the stored DN topic, with rules from the rule store."""
     ship_package(spark)
     folder, stream = _replayed(spark, base_dir, "stateful-evaluator")
     snapshot = alarm_ops.load_rules(read_table(spark, base_dir, "rule_entries"))
-    return stateful.run_stateful_evaluator(stream, snapshot, folder)
+    # Files of a stored topic are read in any order, so readings wait for the end.
+    return stateful.run_stateful_evaluator(stream, snapshot, folder, wait="7 days", disorder="365 days", ended=True)
 
 
 # Reference SQL (DuckDB) for the final tables of the streaming jobs.

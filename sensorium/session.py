@@ -123,17 +123,26 @@ def ship_package(spark: SparkSession) -> None:
 
 
 @contextlib.contextmanager
-def shuffle_partitions(spark: SparkSession, partitions: int):
-    """Run a block with ``spark.sql.shuffle.partitions`` set to ``partitions``.
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Run a block with other session settings.
 
-    A streaming query copies the session settings when it starts and keeps
-    its state partition count in the checkpoint, so this sizes a job's state
-    without changing the caller's session afterwards.
+    A streaming query copies the settings when it starts, so this sets up one
+    query without changing the caller's session afterwards.
     """
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def shuffle_partitions(spark: SparkSession, partitions: int):
+    """Run a block with ``spark.sql.shuffle.partitions`` set to ``partitions``.
+
+    A streaming query keeps its state partition count in the checkpoint, so this
+    sizes a job's state.
+    """
+    return session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)})

@@ -1,41 +1,56 @@
 """Stateful evaluators: caller code run per device number, in event order,
 with a state handle that survives batches and restarts.
 
-Built on ``applyInPandasWithState``: each micro-batch hands a device
-number's readings of that batch (bounded by the batch size) to the
-evaluator, sorted by event time; the evaluator's state is a JSON document
-kept in Spark's checkpointed state store.
+Readings arrive out of order, so each waits in Spark's checkpointed state store
+until none with an earlier event time can still come: its turn is its event
+time plus the wait, by the clock of arrival times.  An event-time timer then
+hands it to the evaluator.  Device clocks have no part in the clock, so a device
+that runs ahead delays only itself.
 """
 
 from __future__ import annotations
 
+import contextlib
 import json
+import sys
 from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor
 
-from sensorium.operators.alarms import OPS, route_by_payload
+from sensorium.operators.activity import duration_seconds
+from sensorium.operators.alarms import OPS, route_by_payload, unrouted
+from sensorium.operators.evaluators import Rules, rule_list
 from sensorium.operators.joins import small_side
 from sensorium.operators.readings import to_readings
+from sensorium.session import session_settings
 from sensorium.streaming import sinks
 from sensorium.streaming.jobs import Trigger, dn_points_stream, start
 
 OUTPUT_SCHEMA = ("dn STRING, rule_key STRING, kafka_partition INT, kafka_offset BIGINT, pos INT, "
                  "ts_ms BIGINT, value DOUBLE, streak INT")
-STATE_SCHEMA = "state STRING"
 ORDER = ["ts_ms", "kafka_partition", "kafka_offset", "pos"]
+#: A reading that waits for its turn, with the rules of its sensor as JSON.
+HELD_SCHEMA = "ts_ms BIGINT, kafka_partition INT, kafka_offset BIGINT, pos INT, value DOUBLE, rules STRING"
+#: The evaluator's state, the event time up to which readings had their turn, and the next timer.
+MEMORY_SCHEMA = "state STRING, done_ms BIGINT, timer_ms BIGINT"
+UNORDERED_SCHEMA = "dn STRING, kafka_partition INT, kafka_offset BIGINT, pos INT, ts_ms BIGINT, value DOUBLE, reason STRING"
+#: The state store that timers need.
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass":
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
 
 
 class StatefulEvaluator(Protocol):
     """Caller code that sees one device number's readings in event order.
 
-    ``evaluate`` receives the readings of one batch (a pandas frame sorted
-    by event time, with a ``candidates`` column of routed rule entries) and
-    the mutable state dict, and returns output rows as dicts.
+    ``evaluate`` receives readings whose turn has come (a pandas frame sorted by
+    event time, with a ``candidates`` column of rule entries: those of the sensor,
+    and those that name none) and the mutable state dict, and returns output rows
+    as dicts.
     """
 
     def evaluate(self, dn: str, readings: pd.DataFrame, state: dict) -> list[dict]: ...
@@ -91,43 +106,152 @@ class DebouncedThresholds:
         return out
 
 
-def evaluate_groups(make_evaluator: Callable[[], StatefulEvaluator]):
-    """The function given to ``applyInPandasWithState``."""
-    columns = [c.split(" ")[0] for c in OUTPUT_SCHEMA.split(", ")]
+def output(rows: pd.DataFrame) -> pd.DataFrame:
+    """Rows of the evaluator, or readings with a ``reason``, in the columns of the stream."""
+    return rows.reindex(columns=[c.split(" ")[0] for c in f"{OUTPUT_SCHEMA}, reason STRING".split(", ")]).astype(object)
 
-    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        doc = json.loads(state.get[0]) if state.exists else {}
-        readings = pd.concat(list(batches), ignore_index=True).sort_values(ORDER, kind="stable")
-        rows = make_evaluator().evaluate(key[0], readings, doc)
-        state.update((json.dumps(doc),))
-        yield pd.DataFrame(rows, columns=columns)
 
-    return run
+class TurnKeeper(StatefulProcessor):
+    """Holds the readings of each device number until their turn and hands them to an evaluator.
+
+    Late readings, whose turn had passed when they came, and those stamped too far
+    ahead are passed on with a ``reason`` instead.
+    """
+
+    def __init__(self, make_evaluator: Callable[[], StatefulEvaluator], general: Rules, wait_ms: int):
+        self.make_evaluator, self.wait_ms = make_evaluator, wait_ms
+        self.general = [{"rule_key": key, "payload": payload} for key, payload in general]
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.held = handle.getListState("held", HELD_SCHEMA)
+        self.memory = handle.getValueState("memory", MEMORY_SCHEMA)
+        self.evaluator = self.make_evaluator()
+
+    def _remembered(self) -> tuple:
+        return tuple(self.memory.get()) if self.memory.exists() else ("{}", None, None)
+
+    def _wake(self, due_ms: int, timer_ms: int | None) -> int:
+        """Makes sure that a timer runs out when ``due_ms`` has come."""
+        if timer_ms is not None and timer_ms <= due_ms:
+            return timer_ms
+        self.handle.registerTimer(due_ms)
+        return due_ms
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        state, done_ms, timer_ms = self._remembered()
+        for frame in rows:
+            if key[0] is None:  # marks the end of a topic
+                continue
+            late = frame["reason"].isna() & (frame["ts_ms"] < done_ms if done_ms is not None else False)
+            frame.loc[late, "reason"] = "late"
+            waiting = frame[frame["reason"].isna()]
+            if len(waiting):
+                names = [c.split(" ")[0] for c in HELD_SCHEMA.split(", ")]
+                self.held.appendList(list(map(tuple, waiting[names].astype(object).where(waiting[names].notna(), None).values)))
+                timer_ms = self._wake(int(waiting["ts_ms"].min()) + self.wait_ms, timer_ms)
+            yield output(frame[frame["reason"].notna()])
+        if key[0] is not None:
+            self.memory.update((state, done_ms, timer_ms))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        state, done_ms, _ = self._remembered()
+        up_to = timerValues.getCurrentWatermarkInMs() - self.wait_ms
+        held = [tuple(row) for row in self.held.get()] if self.held.exists() else []
+        due, left = [r for r in held if r[0] <= up_to], [r for r in held if r[0] > up_to]
+        if due:
+            readings = pd.DataFrame(due, columns=[c.split(" ")[0] for c in HELD_SCHEMA.split(", ")]).sort_values(ORDER)
+            readings["candidates"] = [(json.loads(rules) if rules else []) + self.general for rules in readings.pop("rules")]
+            memory = json.loads(state)
+            yield output(pd.DataFrame(self.evaluator.evaluate(key[0], readings, memory)))
+            state, done_ms = json.dumps(memory), max(r[0] for r in due)
+            self.held.clear()
+            if left:
+                self.held.put(left)
+        timer_ms = self._wake(min(r[0] for r in left) + self.wait_ms, None) if left else None
+        self.memory.update((state, done_ms, timer_ms))
+
+    def close(self) -> None:
+        pass
+
+
+@contextlib.contextmanager
+def pickled_whole(*modules: str | None):
+    """Within the block, code of these modules is sent as it is and not by name.
+
+    Spark also runs the code in a process beside its driver, which does not see
+    files added to the session.
+    """
+    sent = [sys.modules[m] for m in dict.fromkeys(modules) if m in sys.modules and m != "__main__"]
+    for module in sent:
+        cloudpickle.register_pickle_by_value(module)
+    try:
+        yield
+    finally:
+        for module in sent:
+            cloudpickle.unregister_pickle_by_value(module)
 
 
 def run_stateful_evaluator(messages: DataFrame, snapshot: DataFrame, folder: str,
                            trigger: Trigger = "available",
                            make_evaluator: Callable[[], StatefulEvaluator] = DebouncedThresholds,
-                           route: Callable[[DataFrame], DataFrame] = route_by_payload) -> DataFrame:
-    """Run a stateful evaluator per device number over a DN message stream.
-
-    Rule-store entries are routed to sensors and joined to the readings
-    (stream-static, broadcast when proven small); all readings, with or without
-    rules, are grouped by dn and handed to the evaluator batch by batch, in the
-    order of their event times within a batch.  Output rows are written
-    under the batch id; returns everything written.
+                           route: Callable[[DataFrame], DataFrame] = route_by_payload, wait: str | int = "1 hour",
+                           ahead: str | int = "1 day", disorder: str | int = "0 seconds", ended: bool = False) -> DataFrame:
+    """Run a stateful evaluator per device number over a DN message stream, in the order of event times.
+
+    Every reading, with or without rules, has its turn ``wait`` after its event
+    time.  Readings that arrive later than that, or are stamped more than ``ahead`` of
+    their arrival, are reported (see :func:`unordered_readings`).  ``disorder`` is
+    how far the arrival times of messages read one after the other may go back, 0
+    for a topic read in order; with enough of it, results do not depend on how the
+    topic is cut into batches.  Readings whose turn has not come stay in the state for
+    the next run; with ``ended`` no more messages are expected, and all have their turn.
+    Rule-store entries come with the readings of their sensor, entries without a
+    sensor with every reading.  Returns all output written.
     """
     spark = messages.sparkSession
-    readings = to_readings(dn_points_stream(messages))
-    routed = (route(snapshot).groupBy("component_id", "metric")
-              .agg(F.collect_list(F.struct("rule_key", "payload")).alias("candidates")))
-    joined = readings.join(small_side(routed), ["component_id", "metric"], "left").select(
-        "dn", "kafka_partition", "kafka_offset", "pos", "ts_ms", "value", "candidates")
-    evaluated = joined.groupBy("dn").applyInPandasWithState(
-        evaluate_groups(make_evaluator), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    wait_ms, ahead_ms, disorder_ms = (1000 * duration_seconds(d) for d in (wait, ahead, disorder))
+    routed = route(snapshot)
+    general = rule_list(unrouted(snapshot, routed))
+    rules = routed.groupBy("component_id", "metric").agg(F.to_json(F.collect_list(F.struct("rule_key", "payload"))).alias("rules"))
+    readings = to_readings(dn_points_stream(messages)).join(small_side(rules), ["component_id", "metric"], "left")
+    late_by = F.unix_millis("arrival_time") - F.col("ts_ms")
+    reason = F.when(late_by > wait_ms, "late").when(late_by < -ahead_ms, "ahead")
+    names = ["dn", "kafka_partition", "kafka_offset", "pos", "ts_ms", "value", "rules", "reason", "arrival_time"]
+    readings = readings.withColumn("reason", reason).select(*names)
+
+    ends = f"{folder}/ends"
+    if trigger == "available":  # a row from this folder moves the clock on when the topic has ended
+        nobody = spark.createDataFrame([], readings.schema)
+        nobody.write.mode("append").parquet(ends)
+        readings = readings.unionByName(spark.readStream.schema(readings.schema).parquet(ends))
+    # The clock's column goes no further, or Spark would drop readings older than the clock.
+    timed = readings.withWatermark("arrival_time", f"{disorder_ms} milliseconds").drop("arrival_time")
+    with pickled_whole(TurnKeeper.__module__, getattr(make_evaluator, "__module__", None)):
+        evaluated = timed.groupBy("dn").transformWithStateInPandas(
+            TurnKeeper(make_evaluator, general, wait_ms), f"{OUTPUT_SCHEMA}, reason STRING", "Append", "EventTime")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, f"{folder}/output", batch_id)
+        batch.persist()
+        try:
+            sinks.write_batch(batch.where("reason IS NULL").drop("reason"), f"{folder}/output", batch_id)
+            unordered = batch.where("reason IS NOT NULL").select(*[c.split(" ")[0] for c in UNORDERED_SCHEMA.split(", ")])
+            sinks.write_batch(unordered, f"{folder}/unordered", batch_id)
+        finally:
+            batch.unpersist()
 
-    start(evaluated, on_batch, f"{folder}/checkpoint", trigger)
+    with session_settings(spark, STATE_STORE):
+        query = start(evaluated, on_batch, f"{folder}/checkpoint", trigger)
+        if trigger == "available" and ended and query.lastProgress:
+            clock = F.timestamp_add("MILLISECOND", F.lit(2 * disorder_ms + wait_ms + ahead_ms + 1),
+                                    F.lit(query.lastProgress["eventTime"]["watermark"]).cast("timestamp"))
+            end = spark.range(1).select(*[(clock if f.name == "arrival_time" else F.lit(None).cast(f.dataType)).alias(f.name)
+                                          for f in readings.schema])
+            end.write.mode("append").parquet(ends)
+            start(evaluated, on_batch, f"{folder}/checkpoint", trigger)
     return sinks.read_batches(spark, f"{folder}/output", OUTPUT_SCHEMA).drop("batch_id")
+
+
+def unordered_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that a job did not evaluate because they came late or were stamped too far ahead."""
+    return sinks.read_batches(spark, f"{folder}/unordered", UNORDERED_SCHEMA).drop("batch_id")
