@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorium import schemas
+from sensorium.functions import device_numbers as dnf
 from sensorium.functions.json import is_json_object
 from sensorium.functions.keys import registry_key
 from sensorium.operators.joins import small_side
@@ -59,19 +60,38 @@ def lookup_device_numbers(samples: DataFrame, registry: DataFrame, max_broadcast
     return samples.join(reg, on=KEY, how="left")
 
 
-def latest_responses(responses: DataFrame) -> DataFrame:
-    """Per key, the answer of the lookup service that counts: the latest
-    ``fetched_at``, a response holding a dn winning ties.  ``dn`` is the
-    body's ``data.dn`` for a 200 answer whose body is a JSON object with an
-    object ``data`` and a non-null dn, else "0"."""
+def response_dns(responses: DataFrame) -> DataFrame:
+    """Every answer of the lookup service: its key, ``fetched_at`` and ``dn``.
+
+    ``dn`` is the body's ``data.dn`` for a 200 answer whose body is a JSON object with
+    an object ``data`` and a non-null dn, else "0".
+    """
     parsed = responses.select(
         *KEY, "status", "fetched_at", "body",
         F.from_json("body", schemas.REGISTRY_RESPONSE_TEXT, schemas.JSON_OPTIONS).alias("_r"))
     found = ((F.col("status") == 200) & is_json_object(F.col("body"), F.col("_r"))
              & F.col("_r.data.dn").isNotNull())
-    answers = parsed.select(*KEY, "fetched_at", F.when(found, F.col("_r.data.dn")).otherwise(F.lit("0")).alias("dn"))
+    return parsed.select(*KEY, "fetched_at", F.when(found, F.col("_r.data.dn")).otherwise(F.lit("0")).alias("dn"))
+
+
+def latest_responses(responses: DataFrame) -> DataFrame:
+    """Per key, the ``dn`` of the answer that counts: the latest ``fetched_at``, one holding a dn winning ties."""
     order = F.struct("fetched_at", (F.col("dn") != "0").alias("has_dn"))
-    return answers.groupBy(*KEY).agg(F.max_by("dn", order).alias("dn"))
+    return response_dns(responses).groupBy(*KEY).agg(F.max_by("dn", order).alias("dn"))
+
+
+def known_keys(entries: DataFrame, responses: DataFrame) -> DataFrame:
+    """When each key first had a valid device number, from registry entries or lookup answers: ``known_at`` and ``dn`` in hex.
+
+    Of several at that time, the last registry entry counts, else the greatest dn.
+    """
+    number = dnf.base64_dn_to_hex(F.col("dn")).alias("dn")
+    nothing = F.lit(0).cast("bigint")
+    loaded = entries.select(*KEY, "fetched_at", F.lit(1).alias("entry"), "load_id", F.col("position").cast("bigint").alias("position"), number)
+    answered = response_dns(responses).select(*KEY, "fetched_at", F.lit(0).alias("entry"), nothing.alias("load_id"), nothing.alias("position"), number)
+    earliest = F.max(F.struct((-F.unix_micros("fetched_at")).alias("before"), "entry", "load_id", "position", "dn")).alias("w")
+    return (loaded.union(answered).dropna(subset=[*KEY, "dn", "fetched_at"]).groupBy(*KEY).agg(earliest)
+            .select(*KEY, F.timestamp_micros(-F.col("w.before")).alias("known_at"), F.col("w.dn").alias("dn")))
 
 
 def registry_misses(lookups: DataFrame) -> DataFrame:

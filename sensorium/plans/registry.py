@@ -221,15 +221,19 @@ SELECT kafka_partition, kafka_offset, NULL::INT, 'bad_json', value FROM plain_me
 WHERE NOT {_OBJECT.format(v='value')}
 """
 
+#: Every answer of the lookup service, with "0" where it holds no device number.
+ANSWERS_SQL = f"""
+SELECT tenant_id, dsn, metric, fetched_at,
+       coalesce(CASE WHEN status = 200 AND {_OBJECT.format(v='body')} AND json_type(body, '$.data') = 'OBJECT'
+                     THEN json_extract_string(body, '$.data.dn') END, '0') AS dn
+FROM registry_responses
+"""
+
 RESOLVE_REGISTRY_MISSES_SQL = f"""
 WITH misses AS (
   SELECT DISTINCT tenant_id, dsn, metric FROM ({LOOKUP_DEVICE_NUMBERS_SQL})
   WHERE dn_b64 IS NULL AND tenant_id IS NOT NULL AND dsn IS NOT NULL AND metric IS NOT NULL),
-answers AS (
-  SELECT tenant_id, dsn, metric, fetched_at,
-         coalesce(CASE WHEN status = 200 AND {_OBJECT.format(v='body')} AND json_type(body, '$.data') = 'OBJECT'
-                       THEN json_extract_string(body, '$.data.dn') END, '0') AS dn
-  FROM registry_responses),
+answers AS ({ANSWERS_SQL}),
 latest AS (
   SELECT tenant_id, dsn, metric, arg_max(dn, (fetched_at, dn <> '0')) AS dn FROM answers
   GROUP BY tenant_id, dsn, metric)

@@ -16,12 +16,12 @@ from sensorium.functions.keys import DEFAULT_PREFIX
 from sensorium.operators import alarms as alarm_ops
 from sensorium.operators import registry as reg
 from sensorium.operators.evaluators import ThresholdEvaluator
-from sensorium.plans.registry import registry_table
+from sensorium.plans.registry import registry_entries, registry_table
 from sensorium.session import new_work_dir, ship_package, shuffle_partitions
 from sensorium.sources import replay
 from sensorium.sources.messages import read_message_files
 from sensorium.sources.tables import read_table, table_path
-from sensorium.streaming import jobs, stateful
+from sensorium.streaming import jobs, quarantine, stateful
 
 SEGMENTS = 4
 #: Stored files read in one micro-batch at most.
@@ -188,6 +188,20 @@ def plain_points_job(spark: SparkSession, base_dir: str, work_dir: str | None =
     return points
 
 
+@sized_state
+def quarantine_replay_job(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Plain samples of devices registered late, as points once the registry or the lookup service knows their key.
+
+    Run again on the same ``work_dir``, it takes in new messages, entries and answers
+    and returns all points released so far.
+    """
+    folder = work_dir or new_work_dir(spark, "quarantine")
+    known = reg.known_keys(registry_entries(spark, base_dir), read_table(spark, base_dir, "registry_responses"))
+    quarantine.quarantine_samples(_stored_topic(spark, base_dir, "plain_messages"), known, folder)
+    quarantine.release_samples(spark, folder, known)
+    return quarantine.released_points(spark, folder)
+
+
 @sized_state
 def latest_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current value of every sensor, kept by a stream over the DN topic."""
@@ -356,6 +370,30 @@ def _plain_points_job_sql() -> str:
             "LEFT JOIN (" + FLATTEN_POINTS_SQL + ") f USING (kafka_partition, kafka_offset, pos)")
 
 
+def _quarantine_replay_sql() -> str:
+    """Samples that arrived before the first valid device number of their key."""
+    from sensorium.plans.registry import ANSWERS_SQL, PLAIN_SAMPLES_SQL, READ_REGISTRY_SQL
+    return f"""
+WITH d AS (
+  SELECT tenant_id, dsn, metric, fetched_at, 1 AS entry, load_id, position, dn FROM ({READ_REGISTRY_SQL})
+  UNION ALL SELECT tenant_id, dsn, metric, fetched_at AT TIME ZONE 'UTC', 0, 0, 0, dn FROM ({ANSWERS_SQL})),
+v AS (SELECT * EXCLUDE (dn), upper(hex(from_base64(dn))) AS dn FROM d
+      WHERE CASE WHEN regexp_full_match(dn, '[A-Za-z0-9+/]{{22}}==') THEN true ELSE false END),
+known AS (SELECT * FROM v QUALIFY row_number() OVER (
+  PARTITION BY tenant_id, dsn, metric ORDER BY fetched_at, entry DESC, load_id DESC, position DESC, dn DESC) = 1),
+p AS (SELECT s.*, k.dn AS k_dn, k.fetched_at AS released_at, ('0x' || substr(k.dn, 9, 8))::BIGINT AS thing_u,
+             ('0x' || substr(k.dn, 17, 16))::UBIGINT::HUGEINT AS comp_u
+      FROM ({PLAIN_SAMPLES_SQL}) s JOIN known k USING (tenant_id, dsn, metric)
+      WHERE NOT null_sample AND s.arrival_time AT TIME ZONE 'UTC' < k.fetched_at
+        AND ts_ms BETWEEN -62135596800000 AND 253402300799999)
+SELECT kafka_partition, kafka_offset, pos, tenant_id,
+       (CASE WHEN thing_u >= 2147483648 THEN thing_u - 4294967296 ELSE thing_u END)::INT AS thing_id,
+       (CASE WHEN comp_u >= 9223372036854775808 THEN comp_u - 18446744073709551616 ELSE comp_u END)::BIGINT AS component_id,
+       k_dn AS dn, ts_ms, metric, raw_value, released_at
+FROM p"""
+
+
 PLAIN_POINTS_JOB_SQL = _plain_points_job_sql()
+QUARANTINE_REPLAY_SQL = _quarantine_replay_sql()
 EVALUATOR_MONITOR_SQL = _evaluator_monitor_sql()
 LATEST_READINGS_SQL = _latest_readings_sql()
