@@ -8,6 +8,7 @@ returns its final table.
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from sensorium.session import new_work_dir, ship_package, shuffle_partitions
 from sensorium.sources import replay
 from sensorium.sources.messages import read_message_files
 from sensorium.sources.tables import read_table, table_path
-from sensorium.streaming import jobs, quarantine, stateful
+from sensorium.streaming import feed, jobs, quarantine, stateful
 
 SEGMENTS = 4
 #: Stored files read in one micro-batch at most.
@@ -170,6 +171,19 @@ def evaluator_monitor_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.evaluator_monitor_job(stream, snapshot, ThresholdEvaluator, folder)
 
 
+@sized_state
+def alarm_feed_job(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                   publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Every alarm of the DN topic once, with a lasting id and its rule's level, however often its message was delivered.
+
+    ``publish`` also receives the alarms as messages.  Run again on the same
+    ``work_dir``, it publishes the alarms of new files only.
+    """
+    folder = work_dir or new_work_dir(spark, "alarm-feed")
+    find = feed.by_thresholds(read_table(spark, base_dir, "alarm_rules"), alarm_ops.load_rules(read_table(spark, base_dir, "rule_entries")))
+    return feed.alarm_feed(_stored_topic(spark, base_dir, "dn_messages"), find, folder, publish=publish).drop("rule_key")
+
+
 @sized_state
 def plain_points_job(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Points of the plain topic; keys that the registry lacks are answered from recorded lookup responses.
@@ -370,6 +384,17 @@ def _plain_points_job_sql() -> str:
             "LEFT JOIN (" + FLATTEN_POINTS_SQL + ") f USING (kafka_partition, kafka_offset, pos)")
 
 
+def _alarm_feed_sql() -> str:
+    """Alarms of different message texts, with the level of their rule."""
+    from sensorium.plans.alarms import DETECT_ALARMS_SQL
+    return f"""
+WITH l AS (SELECT entry_key, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload, '$.level') = 'VARCHAR'
+                                  THEN json_extract_string(payload, '$.level') END END AS level FROM rule_entries)
+SELECT DISTINCT sha256(sha256(m.value) || ':' || pos || ':event_' || rule_id) AS alarm_id, rule_id, level, pos, tenant_id, thing_id,
+       component_id, dn, metric, a.value, ts_ms
+FROM ({DETECT_ALARMS_SQL}) a JOIN dn_messages m USING (kafka_partition, kafka_offset) LEFT JOIN l ON entry_key = 'event_' || rule_id"""
+
+
 def _quarantine_replay_sql() -> str:
     """Samples that arrived before the first valid device number of their key."""
     from sensorium.plans.registry import ANSWERS_SQL, PLAIN_SAMPLES_SQL, READ_REGISTRY_SQL
@@ -394,6 +419,7 @@ FROM p"""
 
 
 PLAIN_POINTS_JOB_SQL = _plain_points_job_sql()
+ALARM_FEED_SQL = _alarm_feed_sql()
 QUARANTINE_REPLAY_SQL = _quarantine_replay_sql()
 EVALUATOR_MONITOR_SQL = _evaluator_monitor_sql()
 LATEST_READINGS_SQL = _latest_readings_sql()
