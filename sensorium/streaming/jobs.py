@@ -136,15 +136,15 @@ def running_counts(messages: DataFrame, folder: str, trigger: Trigger = "availab
     the latest batch.
     """
     spark = messages.sparkSession
+    groups = ["stat", "tenant_id", "day", "component_id"]
     counts = (counter_entries(points_of(messages), RUNNING_COUNTERS)
-              .groupBy("stat", "tenant_id", "day", "component_id").agg(F.count(F.lit(1)).alias("n")))
+              .groupBy(*groups).agg(F.count(F.lit(1)).alias("n")))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, f"{folder}/updates", batch_id)
+        sinks.write_latest(batch, f"{folder}/updates", batch_id, groups, f"{COUNT_SCHEMA}, n BIGINT", [])
 
     start(counts, on_batch, f"{folder}/checkpoint", trigger, output_mode="update")
-    return sinks.latest_values(spark, f"{folder}/updates", ["stat", "tenant_id", "day", "component_id"],
-                               f"{COUNT_SCHEMA}, n BIGINT", [])
+    return sinks.latest_values(spark, f"{folder}/updates", groups, f"{COUNT_SCHEMA}, n BIGINT", [])
 
 
 def write_counters(messages: DataFrame, folder: str, trigger: Trigger = "available", prefix: str = DEFAULT_PREFIX,
@@ -154,7 +154,7 @@ def write_counters(messages: DataFrame, folder: str, trigger: Trigger = "availab
     spark = messages.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(rendered(counter_deltas(batch, KEY_COUNTERS), prefix), f"{folder}/deltas", batch_id)
+        sinks.write_deltas(rendered(counter_deltas(batch, KEY_COUNTERS), prefix), f"{folder}/deltas", batch_id, ["key"], "key STRING")
 
     start(points_of(messages), on_batch, f"{folder}/checkpoint", trigger)
     totals = sinks.counter_totals(spark, f"{folder}/deltas", ["key"], "key STRING")
@@ -170,7 +170,7 @@ def cube_counters(messages: DataFrame, folder: str, trigger: Trigger = "availabl
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         deltas = (batch.withColumn("day", day_of(F.col("ts_ms"))).select("tenant_id", "day")
                   .cube("tenant_id", "day").agg(F.count(F.lit(1)).alias("n")))
-        sinks.write_batch(deltas, f"{folder}/deltas", batch_id)
+        sinks.write_deltas(deltas, f"{folder}/deltas", batch_id, ["tenant_id", "day"], "tenant_id STRING, day STRING")
 
     start(points_of(messages), on_batch, f"{folder}/checkpoint", trigger)
     return sinks.counter_totals(spark, f"{folder}/deltas", ["tenant_id", "day"], "tenant_id STRING, day STRING")
@@ -216,13 +216,16 @@ def running_distincts(messages: DataFrame, folder: str, trigger: Trigger = "avai
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         deltas = (batch.filter(F.col("is_new"))
                   .groupBy("stat", "tenant_id", "day").agg(F.count(F.lit(1)).alias("n")))
-        sinks.write_batch(deltas, f"{folder}/deltas", batch_id)
+        sinks.write_deltas(deltas, f"{folder}/deltas", batch_id, ["stat", "tenant_id", "day"], "stat STRING, tenant_id STRING, day STRING")
 
     start(members, on_batch, f"{folder}/checkpoint", trigger, output_mode="update")
     return sinks.counter_totals(spark, f"{folder}/deltas", ["stat", "tenant_id", "day"],
                                 "stat STRING, tenant_id STRING, day STRING")
 
 
+MEMBER_SCHEMA = "set_key STRING, tenant_id STRING, day STRING, thing_id INT"
+
+
 def write_members(messages: DataFrame, folder: str, trigger: Trigger = "available", prefix: str = DEFAULT_PREFIX,
                   points_of: Callable[[DataFrame], DataFrame] = dn_points_stream) -> DataFrame:
     """Things seen per tenant and day added to member sets; a member already
@@ -234,11 +237,10 @@ def write_members(messages: DataFrame, folder: str, trigger: Trigger = "availabl
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.filter(F.col("is_new")).select(statistic_key("distinct_things_by_tenant_day", prefix, tenant=F.col("tenant_id"),
                                            day=F.col("day")).alias("set_key"), "tenant_id", "day", "thing_id")
-        sinks.write_batch(keyed, f"{folder}/members", batch_id)
+        sinks.write_folding(keyed, f"{folder}/members", batch_id, MEMBER_SCHEMA)
 
     start(members, on_batch, f"{folder}/checkpoint", trigger, output_mode="update")
-    return sinks.read_batches(spark, f"{folder}/members",
-                              "set_key STRING, tenant_id STRING, day STRING, thing_id INT").drop("batch_id")
+    return sinks.read_batches(spark, f"{folder}/members", MEMBER_SCHEMA).drop("batch_id")
 
 
 # Arrival-time windows --------------------------------------------------------
@@ -250,6 +252,7 @@ GAUGE_FAMILIES = {
     "active_components_by_tenant": (["tenant_id"], "component_id"),
 }
 
+GAUGE_SCHEMA = "key STRING, value BIGINT, window_end TIMESTAMP"
 SLOT_SCHEMA = "family STRING, slot TIMESTAMP, tenant_id STRING, member STRING, slot_day STRING"
 
 
@@ -313,8 +316,7 @@ def window_counts(messages: DataFrame, folder: str, trigger: Trigger = "availabl
         new = stored.filter(F.col("batch_id") == batch_id)
         bounds = new.agg(F.min(F.unix_micros("slot")), F.max(F.unix_micros("slot"))).first()
         if bounds[0] is None:
-            sinks.write_batch(spark.createDataFrame([], "key STRING, value BIGINT, window_end TIMESTAMP"),
-                              f"{folder}/gauges", batch_id)
+            sinks.write_latest(spark.createDataFrame([], GAUGE_SCHEMA), f"{folder}/gauges", batch_id, ["key"], GAUGE_SCHEMA, ["window_end"])
             return
         # Windows touched by this batch, recounted from the slots they span.
         touched = windows_of_slots(new, length, slide).select("family", "window_end", "tenant_id")
@@ -335,8 +337,8 @@ def window_counts(messages: DataFrame, folder: str, trigger: Trigger = "availabl
             k = (statistic_key(fam, prefix, tenant=F.col("tenant_id")) if fam in KEY_TEMPLATES
                  else F.lit(prefix + fam))
             key = F.when(F.col("family") == fam, k) if key is None else key.when(F.col("family") == fam, k)
-        sinks.write_batch(current.select(key.alias("key"), F.col("n").cast("bigint").alias("value"),
-                                         "window_end"), f"{folder}/gauges", batch_id)
+        sinks.write_latest(current.select(key.alias("key"), F.col("n").cast("bigint").alias("value"), "window_end"),
+                           f"{folder}/gauges", batch_id, ["key"], GAUGE_SCHEMA, ["window_end"])
 
     start(members, on_batch, f"{folder}/checkpoint", trigger)
     stored = sinks.read_batches(spark, f"{folder}/slots", SLOT_SCHEMA).drop("batch_id", "slot_day")
@@ -346,8 +348,7 @@ def window_counts(messages: DataFrame, folder: str, trigger: Trigger = "availabl
 def gauges(spark: SparkSession, folder: str) -> DataFrame:
     """Latest value of every gauge key a window job wrote: the value from the
     latest window end (a tenant idle since keeps its last value)."""
-    return sinks.latest_values(spark, f"{folder}/gauges", ["key"],
-                               "key STRING, value BIGINT, window_end TIMESTAMP", ["window_end"])
+    return sinks.latest_values(spark, f"{folder}/gauges", ["key"], GAUGE_SCHEMA, ["window_end"])
 
 
 # Parse once, then stream the points -----------------------------------------
@@ -377,7 +378,7 @@ def ingest_points(messages: DataFrame, classify: Callable[[DataFrame], DataFrame
                               .select("kafka_partition", "kafka_offset", "pos", "reason", "raw", "arrival_time",
                                       *[c for c in reg.KEY if c in classified.columns]),
                               f"{folder}/rejects", batch_id)
-            sinks.write_batch(rendered(counter_deltas(points, KEY_COUNTERS), prefix), f"{folder}/deltas", batch_id)
+            sinks.write_deltas(rendered(counter_deltas(points, KEY_COUNTERS), prefix), f"{folder}/deltas", batch_id, ["key"], "key STRING")
         finally:
             classified.unpersist()
 
@@ -497,7 +498,8 @@ def _monitor(messages: DataFrame, folder: str, trigger: Trigger, find_alarms: Ca
         try:
             points = env.points_of(classified)
             sinks.write_batch(env.rejects_of(classified), f"{folder}/rejects", batch_id)
-            sinks.write_batch(rendered(counter_deltas(points, MONITOR_COUNTERS), prefix), f"{folder}/counters", batch_id)
+            sinks.write_deltas(rendered(counter_deltas(points, MONITOR_COUNTERS), prefix), f"{folder}/counters", batch_id,
+                               ["key"], "key STRING")
             found = find_alarms(to_readings(points)).select("*", F.lit(alarm_key).alias("key"), body.alias("message"))
             sinks.write_batch(found, f"{folder}/alarms", batch_id)
             if publish is not None:
@@ -599,6 +601,10 @@ def found_answers(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_batches(spark, f"{folder}/answers", ANSWER_SCHEMA).where("found").drop("batch_id")
 
 
+LATEST_SCHEMA = ("tenant_id STRING, dn STRING, metric STRING, ts_ms BIGINT, arrival_time TIMESTAMP, kafka_partition INT, "
+                 "kafka_offset BIGINT, pos INT, raw_value STRING")
+
+
 def latest_readings(messages: DataFrame, folder: str, trigger: Trigger = "available",
                     points_of: Callable[[DataFrame], DataFrame] = dn_points_stream) -> DataFrame:
     """The current value of every sensor.
@@ -607,10 +613,10 @@ def latest_readings(messages: DataFrame, folder: str, trigger: Trigger = "availa
     latest of these is the current one, in whatever order batches come.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(sensors.latest_points(batch), f"{folder}/latest", batch_id)
+        sinks.write_folding(sensors.latest_points(batch), f"{folder}/latest", batch_id, LATEST_SCHEMA, sensors.latest_points)
 
     start(points_of(messages), on_batch, f"{folder}/checkpoint", trigger)
-    return sensors.latest_readings(sinks.read_batches(messages.sparkSession, f"{folder}/latest", POINTS_SCHEMA))
+    return sensors.latest_readings(sinks.read_batches(messages.sparkSession, f"{folder}/latest", LATEST_SCHEMA))
 
 
 def run_stream_transform(messages: DataFrame, transform: Callable[[DataFrame], DataFrame], folder: str,

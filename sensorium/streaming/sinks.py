@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -22,29 +24,83 @@ def write_batch_by(df: DataFrame, folder: str, batch_id: int, partition_col: str
      .partitionBy(partition_col, "batch_id").parquet(folder))
 
 
+def _last_folded(spark: SparkSession, folder: str) -> int | None:
+    """The last batch in the newest complete base table of ``folder``; Spark marks a complete table with a file."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}-folded/upto=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return max((int(f.getPath().getParent().getName().partition("=")[2]) for f in found or ()), default=None)
+
+
+def _unfolded(folder: str, last_folded: int | None) -> str:
+    """Where batches after ``last_folded`` lie."""
+    return folder if last_folded is None else f"{folder}-since-{last_folded + 1}"
+
+
+def write_folding(df: DataFrame, folder: str, batch_id: int, schema: str, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+                  every: int = 100) -> None:
+    """Like :func:`write_batch`, but every so many batches all earlier ones become one base table.
+
+    ``fold`` reduces their rows (of the given ``schema``), for example to sums.  The
+    newest batch is never in the base, so it can still be replaced.  A base counts
+    from the moment it is complete; folders of batches in it are no longer read and
+    may be removed.
+    """
+    spark = df.sparkSession
+    last = _last_folded(spark, folder)
+    if batch_id >= every + (0 if last is None else last + 1):
+        rows = fold(read_batches(spark, folder, schema))
+        upto = F.lit(batch_id - 1).cast("bigint").alias("batch_id")
+        names = [c.strip().split(" ")[0] for c in schema.split(",")]
+        last = batch_id - 1
+        rows.select(*names, upto).write.mode("overwrite").parquet(f"{folder}-folded/upto={last}")
+    write_batch(df, _unfolded(folder, last), batch_id)
+
+
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All batches written to ``folder`` (with their ``batch_id``), or an
-    empty frame when nothing was written yet."""
+    empty frame when nothing was written yet.  Rows of folded batches have the
+    id of the last of them."""
+    last = _last_folded(spark, folder)
     try:
-        return spark.read.schema(f"{schema}, batch_id BIGINT").parquet(folder)
+        rows = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(_unfolded(folder, last))
     except AnalysisException:
-        return spark.createDataFrame([], f"{schema}, batch_id BIGINT")
+        rows = spark.createDataFrame([], f"{schema}, batch_id BIGINT")
+    if last is None:
+        return rows
+    return spark.read.schema(f"{schema}, batch_id BIGINT").parquet(f"{folder}-folded/upto={last}").unionByName(rows)
+
+
+def sum_counts(deltas: DataFrame, keys: list[str]) -> DataFrame:
+    return deltas.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))
+
+
+def write_deltas(df: DataFrame, folder: str, batch_id: int, keys: list[str], key_schema: str) -> None:
+    """Write one batch's counter deltas ``(keys..., n)``; older batches are folded into totals."""
+    write_folding(df, folder, batch_id, f"{key_schema}, n BIGINT", lambda rows: sum_counts(rows, keys))
 
 
 def counter_totals(spark: SparkSession, folder: str, keys: list[str], key_schema: str) -> DataFrame:
     """Totals of per-batch counter deltas ``(keys..., n)``."""
-    deltas = read_batches(spark, folder, f"{key_schema}, n BIGINT")
-    return deltas.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))
+    return sum_counts(read_batches(spark, folder, f"{key_schema}, n BIGINT"), keys)
 
 
-def latest_values(spark: SparkSession, folder: str, keys: list[str], schema: str, order: list[str]) -> DataFrame:
+def latest_rows(rows: DataFrame, keys: list[str], schema: str, order: list[str]) -> DataFrame:
     """Per key, the row written last (greatest ``order`` columns, then batch id)."""
-    rows = read_batches(spark, folder, schema)
     value_cols = [c.strip().split(" ")[0] for c in schema.split(",") if c.strip().split(" ")[0] not in keys]
     latest = F.max_by(F.struct(*value_cols), F.struct(*order, "batch_id")).alias("v")
     return rows.groupBy(*keys).agg(latest).select(*keys, "v.*")
 
 
+def write_latest(df: DataFrame, folder: str, batch_id: int, keys: list[str], schema: str, order: list[str]) -> None:
+    """Write one batch's current values; of older batches, only each key's last row is kept."""
+    write_folding(df, folder, batch_id, schema, lambda rows: latest_rows(rows, keys, schema, order))
+
+
+def latest_values(spark: SparkSession, folder: str, keys: list[str], schema: str, order: list[str]) -> DataFrame:
+    """Per key, the row written last to ``folder``."""
+    return latest_rows(read_batches(spark, folder, schema), keys, schema, order)
+
+
 def export_to_store(rows: DataFrame, make_client, command: str = "set", batch_size: int = 500) -> None:
     """Export ``key, value`` rows to an external key-value store.
 
