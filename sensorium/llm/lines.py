@@ -38,9 +38,10 @@ def drop_shared_lines(docs: DataFrame, least_docs: int = 3, least_chars: int = 2
     key = held.select("doc_id", "text_hash", "at", line_key(F.col("line")).alias("key"))
     places = cut_lineage(key.where(F.char_length("key") >= least_chars)
                          .select("doc_id", "text_hash", "at", F.unhex(F.md5("key")).alias("key")))
-    shared = (places.groupBy("key", "doc_id").agg(F.lit(1).alias("one"))  # one row per document, before counting
-              .groupBy("key").agg(F.count("doc_id").alias("n_docs"), F.max("doc_id").alias("keeper"))
-              .where(F.col("n_docs") >= least_docs).select("key", "keeper"))
+    # Stored, so that the join below deals both sides anew and adaptive execution can split the places of a very common line.
+    shared = cut_lineage(places.groupBy("key", "doc_id").agg(F.lit(1).alias("one"))  # one row per document, before counting
+                         .groupBy("key").agg(F.count("doc_id").alias("n_docs"), F.max("doc_id").alias("keeper"))
+                         .where(F.col("n_docs") >= least_docs).select("key", "keeper"))
     lost = (places.join(shared, "key").where(F.col("doc_id").isNull() | (F.col("doc_id") < F.col("keeper")))
             .groupBy(F.col("doc_id").alias("lost_id"), F.col("text_hash").alias("lost_hash"))
             .agg(F.collect_set("at").alias("lost_at")))
