@@ -1,4 +1,4 @@
-"""Reports on single sensors: last signs of life, latest values and unusual readings."""
+"""Reports on single sensors and devices: last signs of life, silence, states, latest values and unusual readings."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorium.functions import device_numbers as dnf
+from sensorium.functions.time import day_of
 from sensorium.functions.values import parse_number, round_half_up
+from sensorium.operators.activity import duration_seconds
 
 #: A sensor's series: its device number under a tenant, and the metric (NULL is a metric of its own).
 SERIES = ["tenant_id", "dn", "metric"]
@@ -80,3 +82,58 @@ def unusual_readings(readings: DataFrame, limit: float = 3.5, min_readings: int
     same = [F.col(c).eqNullSafe(F.col(f"u_{c}")) for c in SERIES]
     return (finite.join(unusual, [*same, F.col("value") == F.col("u_value")])
             .select("kafka_partition", "kafka_offset", "pos", *SERIES, "ts_ms", "value", "median", "score"))
+
+
+def device_outages(arrivals: DataFrame, until: Column, min_silence: str | int = "24 hours") -> DataFrame:
+    """Times over ``min_silence`` between two arrivals of a device, or from its last arrival to ``until``.
+
+    ``overlapping`` counts the outages of the tenant's other devices at the same time.
+    Arrivals are first reduced to the first and last of each slot as long as
+    ``min_silence``; no outage fits into one, so busy devices leave few rows.
+    """
+    longest, device = 1_000_000 * duration_seconds(min_silence), ["tenant_id", "thing_id"]
+    t = F.unix_micros("arrival_time")
+    slots = (arrivals.groupBy(*device, F.floor(t / F.lit(longest)).alias("slot")).agg(F.min(t).alias("first"), F.max(t).alias("last"))
+             .withColumn("ended", F.lead("first").over(Window.partitionBy(*device).orderBy("slot"))))
+    outages = (slots.select(*device, F.col("last").alias("start"), "ended", F.coalesce("ended", F.unix_micros(until)).alias("end"))
+               .where(F.col("end") - F.col("start") > longest))
+    # An outage overlaps those that began before its end, less those that ended by its start, less itself.
+    changes = outages.select("tenant_id", F.explode(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("began"), F.lit(0).alias("over")),
+                                                            F.struct(F.col("end").alias("at"), F.lit(0).alias("began"), F.lit(1).alias("over")))).alias("c"))
+    times = (changes.groupBy("tenant_id", "c.at").agg(F.sum("c.began").alias("began"), F.sum("c.over").alias("over"))
+             .withColumn("slot", F.floor(F.col("at") / F.lit(longest))))
+    earlier = Window.partitionBy("tenant_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    before = times.groupBy("tenant_id", "slot").agg(F.sum("began").alias("began"), F.sum("over").alias("over")).select(
+        "tenant_id", "slot", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_earlier") for c in ("began", "over")])
+    within = Window.partitionBy("tenant_id", "slot").orderBy("at")
+    upto = times.join(before, ["tenant_id", "slot"]).select(
+        "tenant_id", "at", (F.col("began_earlier") + F.sum("began").over(within) - F.col("began")).alias("begun"),
+        (F.col("over_earlier") + F.sum("over").over(within)).alias("finished"))
+    return (outages.join(upto.select("tenant_id", F.col("at").alias("end"), "begun"), ["tenant_id", "end"])
+            .join(upto.select("tenant_id", F.col("at").alias("start"), "finished"), ["tenant_id", "start"])
+            .select(*device, F.timestamp_micros("start").alias("started_at"), F.timestamp_micros("ended").alias("ended_at"),
+                    (F.col("begun") - F.col("finished") - 1).alias("overlapping")))
+
+
+DAY_MS = 86_400_000
+
+
+def state_durations(history: DataFrame, metrics: list[str], max_gap: str | int = "24 hours") -> DataFrame:
+    """Time that each sensor spent in each state per UTC day; a state is the raw value, and lasts until the next one.
+
+    After a gap longer than ``max_gap`` the state is unknown, and the gap does not count.
+    The next time is sought within the day first, then among the first times of the
+    days, so a sensor with very many readings is spread over tasks by day.
+    """
+    order = F.struct("arrival_time", "topic", "kafka_partition", "kafka_offset", "pos")
+    rows = (history.where(F.col("raw_value").isNotNull() & F.col("metric").isin(metrics))
+            .groupBy(*SERIES, "ts_ms").agg(F.max_by("raw_value", order).alias("state")).withColumn("at_day", F.floor(F.col("ts_ms") / DAY_MS)))
+    days = (rows.groupBy(*SERIES, "at_day").agg(F.min("ts_ms").alias("first"))
+            .withColumn("next_day", F.lead("first").over(Window.partitionBy(*SERIES).orderBy("at_day"))).drop("first"))
+    in_day = F.lead("ts_ms").over(Window.partitionBy(*SERIES, "at_day").orderBy("ts_ms"))
+    spans = (rows.withColumn("next", in_day).join(days, [*SERIES, "at_day"]).withColumn("end", F.coalesce("next", "next_day"))
+             .where(F.col("end") - F.col("ts_ms") <= 1000 * duration_seconds(max_gap)))
+    daily = spans.withColumn("on_day", F.explode(F.sequence("at_day", F.floor((F.col("end") - 1) / DAY_MS))))
+    start = F.col("on_day") * DAY_MS
+    lasted = F.least("end", start + DAY_MS) - F.greatest("ts_ms", start)
+    return daily.groupBy(*SERIES, day_of(start).alias("day"), "state").agg(F.sum(lasted).alias("duration_ms"))

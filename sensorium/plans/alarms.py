@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorium.operators import alarms, readings
 from sensorium.plans.dn_points import dn_points
+from sensorium.session import new_work_dir
 from sensorium.sources.tables import read_table
 
 READING_COLUMNS = readings.READING_COLUMNS
@@ -40,8 +41,17 @@ def alarms_by_rule_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return alarms.alarms_by_rule_day(dn_readings(spark, base_dir), alarm_rules(spark, base_dir))
 
 
-def load_rules(spark: SparkSession, base_dir: str) -> DataFrame:
-    return alarms.load_rules(read_table(spark, base_dir, "rule_entries"))
+def load_rules(spark: SparkSession, base_dir: str, reload: bool = False) -> DataFrame:
+    """The rule store as it is now, in a table of its own; with ``reload``, read from the store itself.
+
+    A monitor takes the first at its start, or calls the second for each batch (see
+    ``rules_loader`` of ``streaming.jobs.monitor_job``).
+    """
+    if reload:
+        return alarms.load_rules(read_table(spark, base_dir, "rule_entries"))
+    snapshot = f"{new_work_dir(spark, 'rules')}/snapshot"
+    alarms.load_rules(read_table(spark, base_dir, "rule_entries")).write.parquet(snapshot)
+    return spark.read.parquet(snapshot)
 
 
 def apply_evaluator(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -40,8 +40,9 @@ def read_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     return registry_entries(spark, base_dir)
 
 
-def upsert_registry(spark: SparkSession, base_dir: str) -> DataFrame:
-    return registry_table(spark, base_dir).select(*reg.REGISTRY_COLUMNS)
+def upsert_registry(spark: SparkSession, base_dir: str, registry_dir: str | None = None, work_dir: str | None = None) -> DataFrame:
+    """Write the registry table; entries of an existing one that no document names stay (see :func:`registry_sync`)."""
+    return registry_sync(spark, base_dir, registry_dir, work_dir)
 
 
 def registry_sync(spark: SparkSession, base_dir: str, registry_dir: str | None = None,

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorium.operators import alarms, sensors
 from sensorium.plans.alarms import DETECT_ALARMS_SQL, TO_READINGS_SQL, alarm_rules, dn_readings
 from sensorium.plans.dn_points import DN_POINTS_SQL, dn_points
+from sensorium.plans.history import POINT_HISTORY_SQL, point_history_job
 from sensorium.plans.registry import PLAIN_POINTS_SQL, UPSERT_REGISTRY_SQL, plain_points, registry_table
+from sensorium.sources.messages import read_message_table
 
 
 def sensor_status_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -27,8 +30,45 @@ def alarm_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return alarms.alarm_episodes(dn_readings(spark, base_dir), alarm_rules(spark, base_dir))
 
 
+def device_outages_job(spark: SparkSession, base_dir: str, min_silence: str = "24 hours") -> DataFrame:
+    """Every period in which a device fell silent, and how many others of its tenant did, to tell failed devices from failed sites."""
+    columns = ["tenant_id", "thing_id", "arrival_time"]
+    points = dn_points(spark, base_dir).select(*columns).union(plain_points(spark, base_dir).select(*columns))
+    arrivals = [read_message_table(spark, base_dir, topic).select("arrival_time") for topic in ("dn_messages", "plain_messages")]
+    latest = arrivals[0].union(arrivals[1]).agg(F.max("arrival_time")).first()[0]
+    return sensors.device_outages(points, F.lit(latest).cast("timestamp"), min_silence)
+
+
+def state_durations_job(spark: SparkSession, base_dir: str, metrics: tuple[str, ...] = ("state", "door"), max_gap: str = "24 hours") -> DataFrame:
+    """Time that each machine or door spent in each state per day, for utilisation reports."""
+    return sensors.state_durations(point_history_job(spark, base_dir), list(metrics), max_gap)
+
+
 # Reference SQL (DuckDB), used by the tests.
 
+DEVICE_OUTAGES_SQL = f"""
+WITH p AS (SELECT tenant_id, thing_id, arrival_time FROM ({DN_POINTS_SQL})
+           UNION SELECT tenant_id, thing_id, arrival_time FROM ({PLAIN_POINTS_SQL})),
+latest AS (SELECT max(arrival_time) AS t FROM (SELECT arrival_time FROM dn_messages UNION ALL SELECT arrival_time FROM plain_messages)),
+n AS (SELECT *, lead(arrival_time) OVER (PARTITION BY tenant_id, thing_id ORDER BY arrival_time) AS ended FROM p),
+o AS (SELECT tenant_id, thing_id, arrival_time AS s, ended, coalesce(ended, (SELECT t FROM latest)) AS e FROM n
+      WHERE epoch_us(coalesce(ended, (SELECT t FROM latest))) - epoch_us(arrival_time) > 86400000000)
+SELECT tenant_id, thing_id, s AT TIME ZONE 'UTC' AS started_at, ended AT TIME ZONE 'UTC' AS ended_at,
+       (SELECT count(*) FROM o x WHERE x.tenant_id = o.tenant_id AND x.thing_id <> o.thing_id AND x.s < o.e AND x.e > o.s) AS overlapping
+FROM o
+"""
+
+STATE_DURATIONS_SQL = f"""
+WITH h AS (SELECT * FROM ({POINT_HISTORY_SQL}) WHERE raw_value IS NOT NULL AND metric IN ('state', 'door')
+           QUALIFY row_number() OVER (PARTITION BY tenant_id, dn, metric, ts_ms
+                                      ORDER BY arrival_time DESC, topic DESC, kafka_partition DESC, kafka_offset DESC, pos DESC) = 1),
+n AS (SELECT *, lead(ts_ms) OVER (PARTITION BY tenant_id, dn, metric ORDER BY ts_ms) AS e FROM h),
+d AS (SELECT *, floor(ts_ms / 86400000)::BIGINT + i AS d FROM n, range(0, 2) r(i) WHERE e - ts_ms <= 86400000)
+SELECT tenant_id, dn, metric, CAST(CAST(epoch_ms(d * 86400000) AS DATE) AS VARCHAR) AS day, raw_value AS state,
+       sum(least(e, (d + 1) * 86400000) - greatest(ts_ms, d * 86400000))::BIGINT AS duration_ms
+FROM d WHERE e > d * 86400000 GROUP BY ALL
+"""
+
 SENSOR_STATUS_SQL = f"""
 WITH reg AS ({UPSERT_REGISTRY_SQL}),
 known AS (SELECT DISTINCT upper(hex(from_base64(dn))) AS dn FROM reg
