@@ -8,7 +8,10 @@ joins that adaptive execution may still turn into broadcasts.
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -113,25 +116,35 @@ def resolve_misses_from_responses(misses: DataFrame, responses: DataFrame) -> Da
 FETCH_SCHEMA = "tenant_id STRING, dsn STRING, metric STRING, dn STRING, found BOOLEAN"
 
 
-def resolve_misses_with(misses: DataFrame, fetch: Callable[[str, str, str], str | None],
-                        batch_rows: int = 1000) -> DataFrame:
-    """Ask a lookup service once per missing key.
+def resolve_misses_with(misses: DataFrame, fetch: Callable[[str, str, str], str | None], parallel: int = 16,
+                        attempts: int = 3, pause: float = 0.5) -> DataFrame:
+    """Ask a lookup service once per missing key, with up to ``parallel`` requests of each task under way.
 
-    ``fetch(tenant_id, dsn, metric)`` returns the dn text or None; it runs on
-    executors, one Arrow batch at a time, with the keys already deduplicated
-    so each is asked once.  Failures to answer become "0" and are never
-    stored.
+    ``fetch(tenant_id, dsn, metric)`` returns the dn text or None; it runs in threads
+    on executors, with the keys already deduplicated.  A key that the service does
+    not know has the dn "0" and is not ``found``.  A request that fails is repeated
+    after a growing ``pause``; after the last of the ``attempts``, ``dn`` and ``found`` are
+    NULL, so that the key can be asked for again later.
     """
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            dns = [fetch(t, d, m) or "0" for t, d, m in zip(batch["tenant_id"], batch["dsn"], batch["metric"])]
-            out = batch[KEY].copy()
-            out["dn"] = dns
-            out["found"] = [x != "0" for x in dns]
-            yield out
+    def ask(key: tuple[str, str, str]) -> tuple[str | None, bool | None]:
+        for attempt in range(attempts):
+            try:
+                dn = fetch(*key) or "0"
+                return dn, dn != "0"
+            except Exception as error:  # whatever the caller's client raises
+                logging.getLogger(__name__).warning("lookup of %s failed: %r", key, error)
+                time.sleep(pause * 2 ** attempt if attempt < attempts - 1 else 0)
+        return None, None
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        with ThreadPoolExecutor(parallel) as pool:
+            for batch in batches:
+                answers = list(pool.map(ask, batch[KEY].itertuples(index=False, name=None)))
+                yield pd.DataFrame({**{c: batch[c] for c in KEY}, "dn": pd.Series([dn for dn, _ in answers], batch.index, object),
+                                    "found": pd.Series([found for _, found in answers], batch.index, object)})
 
     ship_package(misses.sparkSession)
-    return misses.select(*KEY).mapInPandas(ask, FETCH_SCHEMA)
+    return misses.select(*KEY).mapInPandas(run, FETCH_SCHEMA)
 
 
 def found_entries(resolved: DataFrame, load_id: int, fetched_at) -> DataFrame:

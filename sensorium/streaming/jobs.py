@@ -559,18 +559,19 @@ def monitor_counters(spark: SparkSession, folder: str) -> DataFrame:
 
 PLAIN_POINT_SCHEMA = ("kafka_partition INT, kafka_offset BIGINT, pos INT, tenant_id STRING, thing_id INT, "
                       "component_id BIGINT, dn STRING, ts_ms BIGINT, metric STRING, raw_value STRING, source STRING")
-ANSWER_SCHEMA = "tenant_id STRING, dsn STRING, metric STRING, dn STRING, found BOOLEAN"
+ANSWER_SCHEMA = "tenant_id STRING, dsn STRING, metric STRING, dn STRING, found BOOLEAN, asked_at TIMESTAMP"
 
 
 def plain_points_job(messages: DataFrame, registry: DataFrame, resolve: Callable[[DataFrame], DataFrame], folder: str,
-                     trigger: Trigger = "available") -> DataFrame:
+                     trigger: Trigger = "available", ask_again_after: str | int = "1 day") -> DataFrame:
     """Points of plain messages, looking up the device numbers that the registry lacks.
 
     ``resolve`` answers a table of keys with ``dn`` and ``found``, for example
-    through ``registry.resolve_misses_with`` and a lookup service.  Each key
-    is asked for once: answers are stored under the batch id, and found ones
-    serve all later batches and restarts as further registry entries (see
-    :func:`found_answers`).  Samples that stay unresolved go to ``rejects``.
+    through ``registry.resolve_misses_with`` and a lookup service.  Answers are
+    stored under the batch id, and found ones serve all later batches and restarts
+    as further registry entries (see :func:`found_answers`).  A key that the service
+    does not know is asked for again when a sample needs it ``ask_again_after`` the
+    last time, and one whose request failed in the next batch.  Samples that stay unresolved go to ``rejects``.
     ``source`` says where a point's device number came from.
     """
     spark = messages.sparkSession
@@ -579,11 +580,14 @@ def plain_points_job(messages: DataFrame, registry: DataFrame, resolve: Callable
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         envelopes = plain.parse_envelopes(batch).persist()
         try:
-            asked = sinks.read_batches(spark, f"{folder}/answers", ANSWER_SCHEMA).where(F.col("batch_id") < batch_id)
+            asked = sinks.read_batches(spark, f"{folder}/answers", ANSWER_SCHEMA).where(F.col("batch_id") < batch_id).where(
+                F.col("found") | (F.unix_seconds("asked_at") > F.unix_seconds(F.current_timestamp()) - duration_seconds(ask_again_after)))
             missing = reg.registry_misses(reg.lookup_device_numbers(plain.plain_samples(envelopes), stored))
             answers = resolve(missing.join(asked, reg.KEY, "left_anti"))
             found = F.col("found")
-            sinks.write_batch(answers.select(*reg.KEY, F.when(found, F.col("dn")).alias("dn"), found), f"{folder}/answers", batch_id)
+            answered = answers.where(found.isNotNull()).select(*reg.KEY, F.when(found, F.col("dn")).alias("dn"), found,
+                                                               F.current_timestamp().alias("asked_at"))
+            sinks.write_batch(answered, f"{folder}/answers", batch_id)
             looked_up = found_answers(spark, folder).select(*reg.KEY, "dn", F.lit("lookup").alias("source"))
             classified = plain.classify_plain_samples(envelopes, stored.unionByName(looked_up))
             names = [c.split(" ")[0] for c in PLAIN_POINT_SCHEMA.split(", ")]
@@ -598,7 +602,7 @@ def plain_points_job(messages: DataFrame, registry: DataFrame, resolve: Callable
 
 def found_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Keys that a plain points job looked up with success, and their ``dn``."""
-    return sinks.read_batches(spark, f"{folder}/answers", ANSWER_SCHEMA).where("found").drop("batch_id")
+    return sinks.read_batches(spark, f"{folder}/answers", ANSWER_SCHEMA).where("found").drop("batch_id", "asked_at")
 
 
 LATEST_SCHEMA = ("tenant_id STRING, dn STRING, metric STRING, ts_ms BIGINT, arrival_time TIMESTAMP, kafka_partition INT, "
