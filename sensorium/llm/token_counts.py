@@ -41,27 +41,30 @@ class PieceCounter:
         for piece, score in pieces.items():
             self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
+        self.longest = max(map(len, pieces), default=1)
         self.single = {p for p in pieces if len(p) == 1}
         self.unknown = min(0.0, *pieces.values()) - 10
 
     def count(self, text: str) -> int:
-        ends: list[list[tuple[int, float]]] = [[] for _ in text]
-        for end, match in self.automaton.iter(text):
-            ends[end].append(match)
-        best, pieces = [0.0], [0]
-        for end, matches in enumerate(ends):
+        width = self.longest + 1  # only positions that a piece can reach back to are kept, in turn
+        best, pieces = [0.0] * width, [0] * width
+        matches = self.automaton.iter(text)
+        at, match = next(matches, (-1, None))
+        for end, char in enumerate(text):
             top, length, n = None, 0, 0
-            for size, score in matches:
-                score += best[end + 1 - size]
+            while at == end:
+                size, score = match
+                start = (end + 1 - size) % width
+                score += best[start]
                 if top is None or score > top or score == top and size > length:
-                    top, length, n = score, size, pieces[end + 1 - size] + 1
-            if text[end] not in self.single:
-                score = best[end] + self.unknown
+                    top, length, n = score, size, pieces[start] + 1
+                at, match = next(matches, (-1, None))
+            if char not in self.single:
+                score = best[end % width] + self.unknown
                 if top is None or score > top:
-                    top, n = score, pieces[end] + len(text[end].encode())
-            best.append(top)
-            pieces.append(n)
-        return pieces[-1]
+                    top, n = score, pieces[end % width] + len(char.encode())
+            best[(end + 1) % width], pieces[(end + 1) % width] = top, n
+        return pieces[len(text) % width]
 
 
 def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
