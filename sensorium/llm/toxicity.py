@@ -16,10 +16,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from sensorium.llm.scan import WORD_BYTES, cut_lineage, scan_texts
 
-#: Kinds of toxicity, with words that tell them apart among texts labelled as toxic.
-KINDS = {"insult": ["clown", "idiot", "loser", "moron", "stupid"],
-         "contempt": ["disgusting", "pathetic", "scum", "trash", "worthless"]}
-
 
 @dataclass
 class ToxicityChain:
@@ -80,28 +76,26 @@ def fit_chain(x: np.ndarray, labels: np.ndarray, folds: int = 3) -> list[np.ndar
     return models
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, kinds: dict[str, list[str]] = KINDS,
+def train_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str] | None = None,
                    max_labelled: int = 10_000, max_words: int = 500) -> ToxicityChain:
-    """Fits a chain on labelled documents: ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
-
-    The categories are the ``kinds``, then ``toxic`` itself.  A toxic text belongs
-    to a kind if it holds one of its words; the words only label the training
-    texts, and the models learn others that go with them.  At most
-    ``max_labelled`` labelled ids are used, those with the lowest hashes, and at
-    most ``max_words`` words, those that tell most about any category.  Rows
-    without an id or label are left out.  Without labels no text is called toxic.
+    """Fits a chain on labelled documents: ``labels`` has ``doc_id`` and a column of 0 or 1 for each category.
+
+    The ``categories`` are predicted in the order given, by default that of the
+    columns, so the one that matters most comes last.  At most ``max_labelled``
+    labelled ids are used, those with the lowest hashes, and at most ``max_words``
+    words, those that tell most about any category.  Rows without an id or with a
+    missing label are left out; of several labels of an id, the greatest counts.
+    Without labels no text is in any category.
     """
-    categories = [*kinds, "toxic"]
+    categories = categories or [c for c in labels.columns if c != "doc_id"]
     names = [f"label_{i}" for i in range(len(categories))]
-    chosen = (labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    chosen = (labels.dropna(subset=["doc_id", *categories]).groupBy("doc_id")
+              .agg(*[F.max(F.col(c).cast("int")).alias(n) for c, n in zip(categories, names)])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
         F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")  # at most max_labelled ids
     words = scan_texts(texts, lambda: lambda text: (sorted(text_words(text)),), "words ARRAY<BINARY>")
-    any_of = lambda seeds: F.arrays_overlap("words", F.array(*[F.lit(seed.encode()) for seed in seeds])).cast("int")
-    known = cut_lineage(words.join(F.broadcast(chosen), "doc_id").select(
-        "doc_id", "words", *[(F.col("toxic") * any_of(seeds)).alias(n) for n, seeds in zip(names, kinds.values())],
-        F.col("toxic").alias(names[-1])))
+    known = cut_lineage(words.join(F.broadcast(chosen), "doc_id").select("doc_id", "words", *names))
     n = known.agg(F.count("*").alias("n"), *[F.sum(name).alias(name) for name in names]).first()
     if not n["n"]:
         return ToxicityChain(categories, {}, [np.array([0.0] * i + [-30.0]) for i in range(len(categories))])

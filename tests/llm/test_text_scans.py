@@ -174,10 +174,11 @@ def test_toxicity_is_learned(spark):
     calm, rude = [f"w{i}" for i in range(200)], ["idiot", "trash", "scum", "moron"]
     rows = [(i, " ".join(rng.choices(calm, k=40) + (rng.sample(rude, 3) if i % 5 == 0 else []))) for i in range(800)]
     docs = spark.createDataFrame(rows + [(None, None)], "doc_id LONG, text STRING")
-    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(400)] + [(None, 1), (3, None)], "doc_id LONG, toxic INT")
+    labels = spark.createDataFrame([(i, int(i % 2 == 0), int(i % 5 == 0)) for i in range(400)] + [(None, 1, 1), (3, 1, None)],
+                                   "doc_id LONG, quality INT, toxic INT")
     chain = toxicity.train_toxicity(docs, labels)
     scored = toxicity.score_toxicity(docs, chain).where("doc_id >= 400").collect()
-    assert scored[0].asDict().keys() == {"doc_id", "p_insult", "p_contempt", "p_toxic"}
+    assert scored[0].asDict().keys() == {"doc_id", "p_quality", "p_toxic"}
     assert all((r["p_toxic"] >= 0.5) == (r["doc_id"] % 5 == 0) for r in scored)
     nothing = toxicity.train_toxicity(docs, labels.limit(0))
     assert toxicity.score_toxicity(docs, nothing).where("p_toxic > 0.1").count() == 0
