@@ -7,19 +7,22 @@ clocks are unreliable, the arrival time is the broker's.
 
 Instead of copying every point into each of its windows, points are first
 reduced to distinct members per slot of ``gcd(length, slide)`` (all times in
-one slot belong to the same windows), and only those slot members are
-expanded into windows.  Every step is a hash aggregation with a map-side
-partial step.
+one slot belong to the same windows).  A member then adds one where a stretch
+of its windows begins and takes one away behind the end; running sums of these
+changes are the counts.  A long window with a short slide costs no more rows
+than a short one.
 """
 
 from __future__ import annotations
 
 from math import gcd
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _US = 1_000_000
+#: Windows whose counts are summed up in one go.
+PART_WINDOWS = 5_000
 
 
 def duration_seconds(duration: str | int) -> int:
@@ -42,24 +45,57 @@ def window_ends(time_us: Column, length_s: int, slide_s: int) -> Column:
     return F.sequence(first_end, slot + length, F.lit(slide))
 
 
+def count_members(slots: DataFrame, member: str, keys: list[str], out: str, length_s: int, slide_s: int) -> DataFrame:
+    """Different ``member`` values per window and ``keys``, from rows whose ``slot`` (epoch µs) starts a slot.
+
+    Repeated rows count once, NULL members never.  Windows are numbered and
+    dealt to parts of equal length in time.  Every stretch ends with its part,
+    so a part is counted alone and the busiest group still spreads over tasks.
+    """
+    slide = slide_s * _US
+    per_part = max(PART_WINDOWS, length_s // slide_s + 1)
+    slot = F.col("slot")
+    first = F.ceil((slot + F.lit(gcd(length_s, slide_s) * _US)) / F.lit(slide)).alias("_first")
+    last = F.floor((slot + F.lit(length_s * _US)) / F.lit(slide)).alias("_last")
+    part_of = lambda window: F.floor(F.col(window) / F.lit(per_part))
+    # A slot between two windows, when they leave gaps, has its first window behind its last.
+    parts = (slots.where(F.col(member).isNotNull()).select(*keys, member, first, last).where("_first <= _last")
+             .select("*", F.explode(F.sequence(part_of("_first"), part_of("_last"))).alias("_part")))
+    begin = F.greatest("_first", F.col("_part") * per_part)
+    end = F.least(F.col("_last") + 1, (F.col("_part") + 1) * per_part)
+    # Windows that the member's earlier slots cover already are left out.
+    earlier = F.lag("_end").over(Window.partitionBy(*keys, member, "_part").orderBy("_end", "_begin"))
+    added = (parts.select(*keys, member, "_part", begin.alias("_begin"), end.alias("_end"))
+             .withColumn("_begin", F.greatest("_begin", earlier)).where("_begin < _end"))
+    change = F.explode(F.array(F.struct(F.col("_begin").alias("at"), F.lit(1).alias("by")),
+                               F.struct(F.col("_end").alias("at"), F.lit(-1).alias("by")))).alias("_c")
+    changes = (added.select(*keys, "_part", change).groupBy(*keys, "_part", F.col("_c.at").alias("_at"))
+               .agg(F.sum("_c.by").alias("_by")).where("_by != 0"))
+    in_time = Window.partitionBy(*keys, "_part").orderBy("_at")
+    runs = changes.select(*keys, "_at", F.sum("_by").over(in_time).alias(out), F.lead("_at").over(in_time).alias("_next"))
+    windows = runs.where(F.col(out) > 0).select(*keys, out, F.explode(F.sequence(F.col("_at"), F.col("_next") - 1)).alias("_window"))
+    window_end = F.col("_window") * slide
+    return windows.select(F.timestamp_micros(window_end - length_s * _US).alias("window_start"),
+                          F.timestamp_micros(window_end).alias("window_end"), *keys, out)
+
+
 def active_counts(points: DataFrame, member: str, keys: list[str], out: str,
                   length: str | int = "30 seconds", slide: str | int = "5 seconds",
                   time_col: str = "arrival_time", approx_rsd: float | None = None) -> DataFrame:
     """Number of different ``member`` values per window (and ``keys``).
 
-    One row per window and key with at least one point; empty windows and
+    One row per window and key with at least one member; empty windows and
     idle keys have no row.  With ``approx_rsd`` the count is a HyperLogLog++
     estimate, otherwise exact.
     """
     length_s, slide_s = duration_seconds(length), duration_seconds(slide)
     g_us = gcd(length_s, slide_s) * _US
     t = F.unix_micros(F.col(time_col))
-    slots = (points.select(*keys, member, (t - F.pmod(t, F.lit(g_us))).alias("_slot"))
-             .distinct())
-    ends = slots.select(*keys, member, F.explode(window_ends(F.col("_slot"), length_s, slide_s)).alias("_end"))
-    count = (F.approx_count_distinct(member, approx_rsd) if approx_rsd is not None
-             else F.count_distinct(member))
-    agg = ends.groupBy("_end", *keys).agg(count.alias(out))
+    slots = points.select(*keys, member, (t - F.pmod(t, F.lit(g_us))).alias("slot")).distinct()
+    if approx_rsd is None:
+        return count_members(slots, member, keys, out, length_s, slide_s)
+    ends = slots.select(*keys, member, F.explode(window_ends(F.col("slot"), length_s, slide_s)).alias("_end"))
+    agg = ends.groupBy("_end", *keys).agg(F.approx_count_distinct(member, approx_rsd).alias(out))
     return agg.select(F.timestamp_micros(F.col("_end") - length_s * _US).alias("window_start"),
                       F.timestamp_micros("_end").alias("window_end"), *keys, out)
 

@@ -24,7 +24,7 @@ from sensorium.operators import alarms as alarm_ops
 from sensorium.operators import envelopes as env
 from sensorium.operators import evaluators, plain, sensors
 from sensorium.operators import registry as reg
-from sensorium.operators.activity import duration_seconds, window_ends
+from sensorium.operators.activity import count_members, duration_seconds
 from sensorium.operators.keys import render_keys
 from sensorium.operators.readings import to_readings
 from sensorium.streaming import sinks
@@ -278,12 +278,9 @@ def slot_members(points: DataFrame, families: dict, length: str | int, slide: st
 def windows_of_slots(members: DataFrame, length: str | int, slide: str | int) -> DataFrame:
     """Distinct members per window and group from slot members:
     ``family, window_start, window_end, tenant_id, n``."""
-    length_s, slide_s = duration_seconds(length), duration_seconds(slide)
-    ends = window_ends(F.unix_micros("slot"), length_s, slide_s)
-    rows = members.select("family", "tenant_id", "member", F.explode(ends).alias("_end"))
-    agg = rows.groupBy("family", "_end", "tenant_id").agg(F.count_distinct("member").alias("n"))
-    return agg.select("family", F.timestamp_micros(F.col("_end") - length_s * 1_000_000).alias("window_start"),
-                      F.timestamp_micros("_end").alias("window_end"), "tenant_id", "n")
+    slots = members.withColumn("slot", F.unix_micros("slot"))
+    counted = count_members(slots, "member", ["family", "tenant_id"], "n", duration_seconds(length), duration_seconds(slide))
+    return counted.select("family", "window_start", "window_end", "tenant_id", "n")
 
 
 def window_counts(messages: DataFrame, folder: str, trigger: Trigger = "available",

@@ -41,6 +41,21 @@ def test_windows_against_brute_force(spark):
         assert dns == _brute(rows, base, length, slide, None, "dn")
 
 
+def test_long_windows_over_the_edges_of_parts(spark, monkeypatch):
+    """Members that pause, return and stay active over several parts count once in each window."""
+    monkeypatch.setattr(activity, "PART_WINDOWS", 7)
+    base, seconds = 1_770_000_000, [0, 1, 1, 2, 9, 30, 31, 75, 76, 130, 131, 400]
+    rows = [(s + shift, tenant, thing, thing, f"D{thing}") for s in seconds
+            for tenant, thing, shift in (("a", 1, 0), ("a", 2, 3), (None, 1, 8))]
+    data = [(EPOCH + datetime.timedelta(seconds=base + s), *rest) for s, *rest in rows]
+    points = spark.createDataFrame(data, "arrival_time TIMESTAMP, tenant_id STRING, thing_id INT, component_id BIGINT, dn STRING")
+    for length, slide in ((60, 1), (60, 7), (5, 10), (1, 1)):
+        got = activity.active_things_by_tenant(points, length, slide).collect()
+        counts = {(_micros(r.window_end), r.tenant_id): r.active_things for r in got}
+        assert counts == _brute(rows, base, length, slide, "tenant", "thing")
+        assert len(got) == len(counts)
+
+
 def test_intervals_and_snapshot(spark):
     points, rows, base = _points(spark)
     got = {_micros(r.batch_start): r.distinct_things for r in activity.batch_distinct_things(points).collect()}
