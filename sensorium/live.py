@@ -1,13 +1,13 @@
 """Run a streaming job on a live topic from the command line.
 
-    python -m sensorium.live statistics /jobs/statistics --kafka broker:9092 --topic plain --table /jobs/registry/current
+    python -m sensorium.live statistics /jobs/statistics --kafka broker:9092 --topic plain --table /jobs/registry
     python -m sensorium.live monitor /jobs/monitor --files /landing/dn_messages --table /data/alarm_rules.parquet
 
     python -m sensorium.live alarms /jobs/alarms --kafka broker:9092 --topic dn --table /data/alarm_rules.parquet \\
         --rule-store /data/rule_entries.parquet --alarm-topic alarms
 
-``--table`` is the registry for the statistics and the alarm rules for the
-monitor and the alarm feed.  The feed publishes each alarm once with its rule's
+``--table`` is the folder of the registry (see ``registry_sync``) for the statistics and
+the table of alarm rules for the monitor and the alarm feed.  The feed publishes each alarm once with its rule's
 level; ``--evaluator package.module:Name`` puts a caller's evaluator in place of the
 thresholds.  The job runs until it is stopped and resumes when started again on
 the same folder; with ``--trigger available`` it ends when all messages are read.
@@ -20,6 +20,7 @@ import importlib
 from functools import partial
 
 from sensorium.operators.alarms import load_rules, publish_alarm_messages
+from sensorium.operators.registry_store import read_store
 from sensorium.session import build_session, ship_package
 from sensorium.sources.messages import read_kafka, read_message_files
 from sensorium.streaming import feed, jobs
@@ -35,7 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     source.add_argument("--files", help="folder in which stored records arrive as Parquet files")
     source.add_argument("--kafka", help="bootstrap servers; needs --topic and the Kafka connector")
     parser.add_argument("--topic")
-    parser.add_argument("--table", help="Parquet table of the registry or the alarm rules")
+    parser.add_argument("--table", help="folder of the registry, or Parquet table of the alarm rules")
     parser.add_argument("--rule-store", help="Parquet table of the rule store (entry_key, payload), for the alarm feed")
     parser.add_argument("--evaluator", help="package.module:Name of an evaluator for the alarm feed")
     parser.add_argument("--alarm-topic", help="Kafka topic to which the monitor or the alarm feed publishes")
@@ -68,7 +69,8 @@ def main(argv: list[str] | None = None) -> int:
         feed.alarm_feed(messages, find, args.folder, args.trigger, publish)
     else:
         more = {"publish": publish} if publish and args.job == "monitor" else {}
-        JOBS[args.job](messages, spark.read.parquet(args.table), args.folder, args.trigger, **more)
+        table = spark.read.parquet(args.table) if args.job == "monitor" else read_store(spark, args.table)
+        JOBS[args.job](messages, table, args.folder, args.trigger, **more)
     if args.trigger != "available":
         spark.streams.awaitAnyTermination()
     return 0

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium.functions import device_numbers as dnf
-from sensorium.operators import plain
+from sensorium.operators import plain, registry_store
 from sensorium.operators import registry as reg
 from sensorium.session import new_work_dir
 from sensorium.sources import registry as docs
@@ -40,31 +40,23 @@ def read_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     return registry_entries(spark, base_dir)
 
 
-def upsert_registry(spark: SparkSession, base_dir: str, registry_dir: str | None = None, work_dir: str | None = None) -> DataFrame:
+def upsert_registry(spark: SparkSession, base_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Write the registry table; entries of an existing one that no document names stay (see :func:`registry_sync`)."""
-    return registry_sync(spark, base_dir, registry_dir, work_dir)
+    return registry_sync(spark, base_dir, registry_dir)
 
 
-def registry_sync(spark: SparkSession, base_dir: str, registry_dir: str | None = None,
-                  work_dir: str | None = None) -> DataFrame:
-    """Bulk-load all registry documents into a registry table and return it.
+def registry_sync(spark: SparkSession, base_dir: str, registry_dir: str | None = None) -> DataFrame:
+    """Bulk-load all registry documents into the registry table in ``registry_dir`` and return it.
 
-    Unreadable documents are written beside the table for reporting.  With an
-    existing ``registry_dir`` the new entries are merged on top of it (keys
-    absent from the documents are kept) and the merged table is written to a
-    new version folder.  The table lands in ``work_dir/current`` (by default
-    a new folder under the checkpoint root), ready to be the next run's
-    ``registry_dir``.
+    The default is a new folder under the checkpoint root.  In an existing
+    registry, keys absent from the documents are kept, and only buckets with
+    new entries are written.  Unreadable documents are added to a table beside
+    it for reporting.
     """
     documents = read_table(spark, base_dir, "registry_documents")
-    existing = None
-    if registry_dir is not None:
-        existing = spark.read.parquet(f"{registry_dir}/current")
-    target = work_dir or new_work_dir(spark, "registry")
-    docs.unreadable_documents(documents).write.parquet(f"{target}/unreadable")
-    merged = reg.upsert_registry(docs.read_registry(documents), existing)
-    merged.write.parquet(f"{target}/current")
-    return spark.read.parquet(f"{target}/current").select(*reg.REGISTRY_COLUMNS)
+    target = registry_dir or new_work_dir(spark, "registry")
+    docs.unreadable_documents(documents).write.mode("append").parquet(f"{target}/unreadable")
+    return registry_store.load_entries(docs.read_registry(documents), target).select(*reg.REGISTRY_COLUMNS)
 
 
 def decode_base64_dns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,8 +99,8 @@ def to_stat_points(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataF
 def resolve_registry_misses(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Answer every key the registry misses from the recorded lookup-service
     responses, once per key, and write the found ones back as a new load:
-    ``resolved`` and the updated registry, ``current``, land in ``work_dir`` (by
-    default a new folder under the checkpoint root), which can be the next
+    ``resolved`` and the updated ``registry`` land in ``work_dir`` (by default a
+    new folder under the checkpoint root); the latter can be the next
     ``registry_dir`` of :func:`registry_sync`."""
     lookups = lookup_device_numbers(spark, base_dir)
     misses = reg.registry_misses(lookups)
@@ -116,8 +108,8 @@ def resolve_registry_misses(spark: SparkSession, base_dir: str, work_dir: str |
     target = work_dir or new_work_dir(spark, "registry-misses")
     resolved.write.parquet(f"{target}/resolved")
     result = spark.read.parquet(f"{target}/resolved")
-    entries = reg.found_entries(result, load_id=-1, fetched_at=None)
-    reg.upsert_registry(entries, registry_table(spark, base_dir)).write.parquet(f"{target}/current")
+    found = reg.found_entries(result, load_id=-1, fetched_at=None)
+    registry_store.load_entries(registry_entries(spark, base_dir).unionByName(found), f"{target}/registry")
     return result
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sensorium.functions.keys import DEFAULT_PREFIX
 from sensorium.operators import alarms as alarm_ops
 from sensorium.operators import registry as reg
+from sensorium.operators import registry_store
 from sensorium.operators.evaluators import ThresholdEvaluator
 from sensorium.plans.registry import registry_entries, registry_table
 from sensorium.session import new_work_dir, ship_package, shuffle_partitions
@@ -188,17 +189,16 @@ def alarm_feed_job(spark: SparkSession, base_dir: str, work_dir: str | None = No
 def plain_points_job(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Points of the plain topic; keys that the registry lacks are answered from recorded lookup responses.
 
-    The registry with the found answers is written to ``registry/current`` in
-    the job folder, where ``registry_sync`` can take it up.
+    The found answers are added to the registry table ``registry`` in the job
+    folder, where ``registry_sync`` can take it up.
     """
     folder = work_dir or new_work_dir(spark, "plain-points")
     responses = read_table(spark, base_dir, "registry_responses")
-    registry_table(spark, base_dir).write.parquet(f"{folder}/registry/loaded")
-    registry = spark.read.parquet(f"{folder}/registry/loaded")
+    registry = registry_store.load_entries(registry_entries(spark, base_dir), f"{folder}/registry")
     points = jobs.plain_points_job(_stored_topic(spark, base_dir, "plain_messages"), registry,
                                    lambda missing: reg.resolve_misses_from_responses(missing, responses), folder)
     found = reg.found_entries(jobs.found_answers(spark, folder), load_id=-1, fetched_at=None)
-    reg.upsert_registry(found, registry).write.parquet(f"{folder}/registry/current")
+    registry_store.load_entries(found, f"{folder}/registry")
     return points
 
 

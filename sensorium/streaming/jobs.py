@@ -198,29 +198,62 @@ def member_entries(points: DataFrame, distincts: dict, tz: str = "UTC") -> DataF
     return p.select(F.explode(F.array(*spec)).alias("e")).select("e.*")
 
 
+THING_SET_SCHEMA = "tenant_id STRING, day STRING, bucket BIGINT, bits BINARY"
+DISTINCT_SCHEMA = "stat STRING, tenant_id STRING, day STRING"
+
+
+def thing_sets(points: DataFrame, tz: str = "UTC") -> DataFrame:
+    """The things of each tenant and day as bitmaps, one for every 32,768 ids in use."""
+    thing = F.col("thing_id").cast("bigint")
+    return (points.groupBy("tenant_id", day_of(F.col("ts_ms"), tz).alias("day"), F.bitmap_bucket_number(thing).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(thing)).alias("bits")))
+
+
+def merge_sets(sets: DataFrame, keys: list[str]) -> DataFrame:
+    return sets.groupBy(*keys, "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
+
+
 def running_distincts(messages: DataFrame, folder: str, trigger: Trigger = "available",
-                      points_of: Callable[[DataFrame], DataFrame] = dn_points_stream,
-                      distincts: dict = RUNNING_DISTINCTS) -> DataFrame:
+                      points_of: Callable[[DataFrame], DataFrame] = dn_points_stream) -> DataFrame:
     """Exact cumulative distinct counts.
 
-    Members are kept in the state store (one row per statistic, group and
-    member), so each passes as new once in the whole stream; every batch
-    writes the number of its new members per group as deltas under its
-    batch id.  The state grows with the distinct members, which is what an
-    exact count needs.
+    Things are numbered closely, so each batch writes them as bitmaps per tenant
+    and day.  Their union gives all counts of things, without any state.  Device
+    numbers and components are too far apart for that: the state store keeps one
+    row per statistic, group and member, so that each passes as new once, and
+    every batch writes the number of its new members.  Both parts are streams of
+    their own over ``messages``.
     """
     spark = messages.sparkSession
-    members = member_first_seen(member_entries(points_of(messages), distincts),
-                                ["stat", "tenant_id", "day", "member"])
+    points = points_of(messages)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_things(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_folding(thing_sets(batch), f"{folder}/things", batch_id, THING_SET_SCHEMA,
+                            lambda rows: merge_sets(rows, ["tenant_id", "day"]))
+
+    start(points.select("tenant_id", "ts_ms", "thing_id"), write_things, f"{folder}/things-checkpoint", trigger)
+    distincts = {stat: spec for stat, spec in RUNNING_DISTINCTS.items() if spec[1] != "thing_id"}
+    members = member_first_seen(member_entries(points, distincts), ["stat", "tenant_id", "day", "member"])
+
+    def write_members_seen(batch: DataFrame, batch_id: int) -> None:
         deltas = (batch.filter(F.col("is_new"))
                   .groupBy("stat", "tenant_id", "day").agg(F.count(F.lit(1)).alias("n")))
-        sinks.write_deltas(deltas, f"{folder}/deltas", batch_id, ["stat", "tenant_id", "day"], "stat STRING, tenant_id STRING, day STRING")
+        sinks.write_deltas(deltas, f"{folder}/deltas", batch_id, ["stat", "tenant_id", "day"], DISTINCT_SCHEMA)
 
-    start(members, on_batch, f"{folder}/checkpoint", trigger, output_mode="update")
-    return sinks.counter_totals(spark, f"{folder}/deltas", ["stat", "tenant_id", "day"],
-                                "stat STRING, tenant_id STRING, day STRING")
+    start(members, write_members_seen, f"{folder}/checkpoint", trigger, output_mode="update")
+    return distinct_totals(spark, folder)
+
+
+def distinct_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts so far (``stat, tenant_id, day, n``) of :func:`running_distincts`."""
+    totals = sinks.counter_totals(spark, f"{folder}/deltas", ["stat", "tenant_id", "day"], DISTINCT_SCHEMA)
+    sets = sinks.read_batches(spark, f"{folder}/things", THING_SET_SCHEMA)
+    for stat, (keys, member) in RUNNING_DISTINCTS.items():
+        if member == "thing_id":
+            counts = merge_sets(sets, keys).groupBy(*keys).agg(F.sum(F.bitmap_count("bits")).alias("n")).where("n IS NOT NULL")
+            group = [(F.col(c) if c in keys else F.lit(None).cast("string")).alias(c) for c in ("tenant_id", "day")]
+            totals = totals.unionByName(counts.select(F.lit(stat).alias("stat"), *group, "n"))
+    return totals
 
 
 MEMBER_SCHEMA = "set_key STRING, tenant_id STRING, day STRING, thing_id INT"
@@ -441,8 +474,7 @@ def statistics_job(messages: DataFrame, registry: DataFrame, folder: str, trigge
 
 def statistics(spark: SparkSession, folder: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """The current ``key, value`` rows of a statistics job."""
-    distincts = sinks.counter_totals(spark, f"{folder}/distincts/deltas", ["stat", "tenant_id", "day"],
-                                     "stat STRING, tenant_id STRING, day STRING")
+    distincts = distinct_totals(spark, f"{folder}/distincts")
     names = F.create_map(*[F.lit(x) for pair in DISTINCT_KEYS.items() for x in pair])
     keyed = render_keys(distincts.select(names[F.col("stat")].alias("stat"), "tenant_id", "day",
                                          F.lit(None).cast("bigint").alias("component_id"), "n"), prefix)

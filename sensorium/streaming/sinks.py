@@ -24,11 +24,17 @@ def write_batch_by(df: DataFrame, folder: str, batch_id: int, partition_col: str
      .partitionBy(partition_col, "batch_id").parquet(folder))
 
 
+def last_numbered(spark: SparkSession, pattern: str) -> int | None:
+    """The greatest number in place of ``=*`` among the paths that exist; ``/_SUCCESS`` at the end finds complete tables only."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    folders = (f.getPath().getParent() if pattern.endswith("/_SUCCESS") else f.getPath() for f in found or ())
+    return max((int(folder.getName().partition("=")[2]) for folder in folders), default=None)
+
+
 def _last_folded(spark: SparkSession, folder: str) -> int | None:
-    """The last batch in the newest complete base table of ``folder``; Spark marks a complete table with a file."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}-folded/upto=*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return max((int(f.getPath().getParent().getName().partition("=")[2]) for f in found or ()), default=None)
+    """The last batch in the newest complete base table of ``folder``."""
+    return last_numbered(spark, f"{folder}-folded/upto=*/_SUCCESS")
 
 
 def _unfolded(folder: str, last_folded: int | None) -> str:

@@ -38,3 +38,13 @@ def test_monitor_starts_from_the_command_line(spark, data_root, work_dir):
     live.main(["monitor", f"{work_dir}/job", "--files", f"{work_dir}/topic", "--table", f"{base}/alarm_rules.parquet",
                "--trigger", "available"])
     assert jobs.monitor_messages(spark, f"{work_dir}/job").count() == alarms.detect_alarms(spark, base).count()
+
+
+def test_statistics_start_from_the_command_line_with_a_stored_registry(spark, data_root, work_dir):
+    base = f"{data_root}/sf0.001"
+    registry.registry_sync(spark, base, f"{work_dir}/registry")
+    spark.read.parquet(f"{base}/plain_messages.parquet").write.parquet(f"{work_dir}/topic")
+    live.main(["light-statistics", f"{work_dir}/job", "--files", f"{work_dir}/topic", "--table", f"{work_dir}/registry",
+               "--trigger", "available"])
+    totals = {r.key: r.value for r in jobs.light_statistics(spark, f"{work_dir}/job").collect()}
+    assert totals["htstream:total:dp"] == registry.plain_points(spark, base).count()

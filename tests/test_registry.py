@@ -1,7 +1,9 @@
 import datetime
 import json
+import os
 
 from sensorium.operators import registry as reg
+from sensorium.operators import registry_store
 from sensorium.sources.registry import read_registry, unreadable_documents
 
 T1 = datetime.datetime(2026, 2, 1)
@@ -89,7 +91,7 @@ def test_misses_written_back(spark, data_root, work_dir):
     base = os.path.join(data_root, "sf0.01")
     resolved = plan.resolve_registry_misses(spark, base, work_dir)
     found = {(r.tenant_id, r.dsn, r.metric): r.dn for r in resolved.filter("found").collect()}
-    updated = spark.read.parquet(f"{work_dir}/current")
+    updated = registry_store.read_store(spark, f"{work_dir}/registry")
     assert updated.filter(F.col("dn") == "0").count() == 0
     stored = {(r.tenant_id, r.dsn, r.metric): r.dn for r in updated.collect()}
     assert all(stored[k] == v for k, v in found.items())
@@ -111,21 +113,38 @@ def test_rejects_keep_the_keys_to_look_up(spark, data_root, work_dir):
     assert keys == {tuple(r) for r in misses.collect()} != set()
 
 
-def test_registry_sync_merges_onto_the_existing_table(spark, data_root):
+def test_registry_sync_merges_into_the_existing_table(spark, data_root, work_dir):
     import os
-    import tempfile
 
     from sensorium.plans import registry as plan
     base = os.path.join(data_root, "sf0.01")
-    first_dir, existing_dir, merged_dir = (tempfile.mkdtemp(prefix="sensorium-test-") for _ in range(3))
-    first = {(r.tenant_id, r.dsn, r.metric): r.dn for r in plan.registry_sync(spark, base, work_dir=first_dir).collect()}
     # A made-up older entry that the documents never mention must survive the merge.
-    old = spark.createDataFrame(
-        [("9", "OLD", "flow", "AAAAAQAAABAAAAAAAANqzg==", 0, "ht:dn:tid:9:dsn:OLD:metric:flow",
-          datetime.datetime(2020, 1, 1), 0)],
-        "tenant_id STRING, dsn STRING, metric STRING, dn STRING, load_id BIGINT, redis_key STRING, "
-        "fetched_at TIMESTAMP, position INT")
-    spark.read.parquet(f"{first_dir}/current").unionByName(old).write.parquet(f"{existing_dir}/current")
-    merged = {(r.tenant_id, r.dsn, r.metric): r.dn
-              for r in plan.registry_sync(spark, base, registry_dir=existing_dir, work_dir=merged_dir).collect()}
-    assert merged == {**first, ("9", "OLD", "flow"): "AAAAAQAAABAAAAAAAANqzg=="}
+    old = spark.createDataFrame([("9", "OLD", "flow", "AAAAAQAAABAAAAAAAANqzg==", 0, datetime.datetime(2020, 1, 1), 0)], ENTRY_SCHEMA)
+    registry_store.load_entries(old, work_dir)
+    expected = {(r.tenant_id, r.dsn, r.metric): r.dn for r in reg.upsert_registry(plan.registry_entries(spark, base)).collect()}
+    for _ in range(2):  # a repeated load changes nothing
+        merged = plan.registry_sync(spark, base, work_dir).collect()
+        assert {(r.tenant_id, r.dsn, r.metric): r.dn for r in merged} == {**expected, ("9", "OLD", "flow"): "AAAAAQAAABAAAAAAAANqzg=="}
+        assert len(merged) == len(expected) + 1
+
+
+ENTRY_SCHEMA = "tenant_id STRING, dsn STRING, metric STRING, dn STRING, load_id BIGINT, fetched_at TIMESTAMP, position INT"
+
+
+def test_a_load_rewrites_only_the_buckets_it_touches(spark, work_dir):
+    """Made-up entries: one new key replaces one bucket, and a failed or overtaken load shows nothing."""
+    entry = lambda serial, dn, load: (("5", serial, "flow", dn, load, T1, 0))
+    many = spark.createDataFrame([entry(f"S{i}", "A", 1) for i in range(200)], ENTRY_SCHEMA)
+    assert registry_store.read_store(spark, work_dir).count() == 0
+    assert registry_store.load_entries(many, work_dir, buckets=8).count() == 200
+    before = registry_store.bucket_folders(spark, work_dir)
+    one = spark.createDataFrame([entry("NEW", "B", 2), entry("NEW", "C", 3), ("5", None, "flow", "D", 4, T1, 0)], ENTRY_SCHEMA)
+    after = {r.dsn: r.dn for r in registry_store.load_entries(one, work_dir).collect()}
+    assert after == {**{f"S{i}": "A" for i in range(200)}, "NEW": "C"}
+    changed = {b for b, place in registry_store.bucket_folders(spark, work_dir).items() if before.get(b) != place}
+    assert len(before) == 8 and len(changed) == 1
+    # The folder of a version list that was never completed.
+    os.makedirs(f"{work_dir}/versions/version=3")
+    assert registry_store.read_store(spark, work_dir).count() == 201
+    assert registry_store.load_entries(spark.createDataFrame([entry("S1", "Z", 5)], ENTRY_SCHEMA), work_dir).where("dn = 'Z'").count() == 1
+    assert registry_store.load_entries(many.limit(0), work_dir).count() == 201
