@@ -9,6 +9,7 @@ from sensorium.functions import device_numbers as dnf
 from sensorium.functions.time import day_of
 from sensorium.functions.values import parse_number, round_half_up
 from sensorium.operators.activity import duration_seconds
+from sensorium.session import checkpoint_root
 
 #: A sensor's series: its device number under a tenant, and the metric (NULL is a metric of its own).
 SERIES = ["tenant_id", "dn", "metric"]
@@ -54,14 +55,23 @@ def is_finite(value: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
 
 
-def with_median(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
-    """``rows`` with the exact median of ``value`` per group, each row counting ``n`` times, and the group's ``total``."""
-    group = Window.partitionBy(*keys)
-    upto = F.sum("n").over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = rows.withColumns({"_upto": upto, "total": F.sum("n").over(group)})
-    at = lambda place: F.min(F.when(F.col("_upto") >= place, F.col(value))).over(group)
-    middle = (at(F.floor((F.col("total") + 1) / 2)) + at(F.floor(F.col("total") / 2) + 1)) / 2
-    return placed.withColumn(name, middle).drop("_upto")
+def with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """``rows`` with the exact median of ``value`` per ``series``, each row counting ``n`` times, and the series' ``total``.
+
+    Readings are counted per whole number first.  Only values that share theirs
+    with the median are put in order, so a busy sensor is not sorted in one task.
+    """
+    held, before, total = F.col("held"), F.col("before"), F.col("total")
+    lower, upper = F.floor((total + 1) / 2), F.floor(total / 2) + 1
+    series = Window.partitionBy("series")
+    counts = rows.groupBy("series", F.floor(value).alias("whole")).agg(F.sum("n").alias("held"))
+    middle = (counts.withColumns({"before": F.sum("held").over(series.orderBy("whole")) - held, "total": F.sum("held").over(series)})
+              .where((before < upper) & (before + held >= lower)))
+    upto = before + F.sum("n").over(Window.partitionBy("series", "whole").orderBy("near"))
+    near = (rows.select("series", F.col(value).alias("near"), "n", F.floor(value).alias("whole"))
+            .join(middle, ["series", "whole"]).withColumn("upto", upto))
+    at = lambda place: F.min(F.when(F.col("upto") >= place, F.col("near")))
+    return rows.join(near.groupBy("series", "total").agg(((at(lower) + at(upper)) / 2).alias(name)), "series")
 
 
 def unusual_readings(readings: DataFrame, limit: float = 3.5, min_readings: int = 20) -> DataFrame:
@@ -70,17 +80,19 @@ def unusual_readings(readings: DataFrame, limit: float = 3.5, min_readings: int
     ``score`` is that ratio, scaled so that it reads like standard deviations.
     Series with fewer than ``min_readings`` finite readings, or whose readings
     mostly equal the median, give no rows.  Medians are taken over counts of
-    different values, which sort and spill; no series is gathered in memory.
+    different values; no series is gathered in memory.
     """
-    finite = readings.where(is_finite(F.col("value")))
-    values = finite.groupBy(*SERIES, "value").agg(F.count(F.lit(1)).alias("n"))
-    around = with_median(values, SERIES, "value", "median").where(F.col("total") >= min_readings)
-    around = with_median(around.withColumn("distance", F.abs(F.col("value") - F.col("median"))), SERIES, "distance", "mad")
+    # As one column, so that series without a metric find their like in joins.
+    finite = readings.where(is_finite(F.col("value"))).withColumn("series", F.struct(*SERIES))
+    # Both medians read their rows three times, hence the checkpoints.
+    checkpoint_root(readings.sparkSession)
+    values = finite.groupBy("series", "value").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    around = with_median(values, "value", "median").where(F.col("total") >= min_readings).drop("total")
+    around = around.withColumn("distance", F.abs(F.col("value") - F.col("median"))).checkpoint()
+    around = with_median(around, "distance", "mad")
     score = F.lit(NORMAL_SCALE) * (F.col("value") - F.col("median")) / F.col("mad")
-    unusual = (around.where("mad > 0").withColumn("score", score).where(F.abs("score") > limit)
-               .select(*[F.col(c).alias(f"u_{c}") for c in [*SERIES, "value"]], "median", "score"))
-    same = [F.col(c).eqNullSafe(F.col(f"u_{c}")) for c in SERIES]
-    return (finite.join(unusual, [*same, F.col("value") == F.col("u_value")])
+    unusual = around.where("mad > 0").withColumn("score", score).where(F.abs("score") > limit)
+    return (finite.join(unusual.select("series", "value", "median", "score"), ["series", "value"])
             .select("kafka_partition", "kafka_offset", "pos", *SERIES, "ts_ms", "value", "median", "score"))
 
 

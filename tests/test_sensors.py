@@ -1,6 +1,8 @@
 """Sensor reports and evaluators on rows built by the tests."""
 
 import datetime
+import statistics
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +39,16 @@ def test_unusual_readings_need_enough_readings_and_spread(spark):
     assert sensors.unusual_readings(_readings(spark, [(i, 1.0) for i in range(30)] + [(99, 500.0)])).count() == 0
 
 
+def test_medians_equal_those_of_a_sorted_list(spark):
+    """Made-up values: ties, negative and huge numbers, and middles between two whole numbers."""
+    series = [[1.0], [1.0, 2.5], [-0.5, -0.4, 0.3, 7.0], [5.0] * 9 + [1e300, -1e300], [3.2, 3.1, 3.3, 3.9, 3.0],
+              [float(i % 7) / 2 for i in range(50)], [1.9, 2.0, 2.0, 3.1], [-1e300, 1e299, 1e300]]
+    rows = spark.createDataFrame([((str(i), None), v, n) for i, values in enumerate(series) for v, n in Counter(values).items()],
+                                 "series STRUCT<dn: STRING, metric: STRING>, value DOUBLE, n BIGINT")
+    found = {int(r.series.dn): (r.middle, r.total) for r in sensors.with_median(rows, "value", "middle").collect()}
+    assert found == {i: (statistics.median(values), len(values)) for i, values in enumerate(series)}
+
+
 def test_latest_point_ignores_late_messages_and_order_of_batches(spark):
     at = datetime.datetime(2026, 2, 3, tzinfo=datetime.timezone.utc)
     rows = [("1", "AA", None, ts, at, 0, i, 0, raw) for i, (ts, raw) in enumerate([(5, "open"), (9, " 1.005 "), (3, "7")])]
