@@ -7,7 +7,8 @@ clocks are unreliable, the arrival time is the broker's.
 
 Instead of copying every point into each of its windows, points are first
 reduced to distinct members per slot of ``gcd(length, slide)`` (all times in
-one slot belong to the same windows).  A member then adds one where a stretch
+one slot belong to the same windows).  If these are few, the members are copied
+into each.  Otherwise a member adds one where a stretch
 of its windows begins and takes one away behind the end; running sums of these
 changes are the counts.  A long window with a short slide costs no more rows
 than a short one.
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 _US = 1_000_000
 #: Windows whose counts are summed up in one go.
 PART_WINDOWS = 5_000
+#: Up to so many windows per slot, copying members into each costs less than the further shuffle of running sums.
+MOST_COPIES = 8
 
 
 def duration_seconds(duration: str | int) -> int:
@@ -92,10 +95,11 @@ def active_counts(points: DataFrame, member: str, keys: list[str], out: str,
     g_us = gcd(length_s, slide_s) * _US
     t = F.unix_micros(F.col(time_col))
     slots = points.select(*keys, member, (t - F.pmod(t, F.lit(g_us))).alias("slot")).distinct()
-    if approx_rsd is None:
+    if approx_rsd is None and not slide_s <= length_s <= MOST_COPIES * slide_s:
         return count_members(slots, member, keys, out, length_s, slide_s)
     ends = slots.select(*keys, member, F.explode(window_ends(F.col("slot"), length_s, slide_s)).alias("_end"))
-    agg = ends.groupBy("_end", *keys).agg(F.approx_count_distinct(member, approx_rsd).alias(out))
+    count = F.count_distinct(member) if approx_rsd is None else F.approx_count_distinct(member, approx_rsd)
+    agg = ends.groupBy("_end", *keys).agg(count.alias(out))
     return agg.select(F.timestamp_micros(F.col("_end") - length_s * _US).alias("window_start"),
                       F.timestamp_micros("_end").alias("window_end"), *keys, out)
 
