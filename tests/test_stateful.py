@@ -1,11 +1,13 @@
 import datetime
 import json
 import random
+from types import SimpleNamespace
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from sensorium.sources.messages import read_message_files
-from sensorium.streaming.stateful import DebouncedThresholds, run_stateful_evaluator, unordered_readings
+from sensorium.streaming.stateful import DebouncedThresholds, TurnKeeper, run_stateful_evaluator, unordered_readings
 from tests.conftest import messages_frame
 
 DN = "00000001000000100000000000036ACE"   # thing 16, component 223950
@@ -41,7 +43,6 @@ def test_streak_survives_batches_and_follows_event_time(spark, work_dir):
 
 
 def test_debounce_unit():
-    import pandas as pd
     readings = pd.DataFrame({
         "kafka_partition": [0] * 4, "kafka_offset": [0, 1, 2, 3], "pos": [0] * 4,
         "ts_ms": [1, 2, 3, 4], "value": [20.0, float("nan"), 20.0, 20.0],
@@ -110,3 +111,48 @@ def test_readings_wait_for_their_turn_over_runs(spark, work_dir):
     assert run(_topic(spark, f"{work_dir}/topic", arrivals, [[2]])) == 1
     assert run(_topic(spark, f"{work_dir}/topic", arrivals, [[3]])) == 3
     assert run(read_message_files(spark, f"{work_dir}/topic", 1), ended=True) == 4
+
+
+class StoreInMemory:
+    """Stands in for the state store of one device number."""
+
+    def __init__(self):
+        self.entries, self.value, self.timers = {}, None, []
+        self.map = SimpleNamespace(exists=lambda: bool(self.entries), keys=lambda: iter(list(self.entries)), getValue=self.entries.get,
+                                   removeKey=self.entries.pop, updateValue=self.entries.__setitem__)
+        self.single = SimpleNamespace(exists=lambda: self.value is not None, get=lambda: self.value, update=lambda v: setattr(self, "value", v))
+
+    def getMapState(self, *_):
+        return self.map
+
+    def getValueState(self, *_):
+        return self.single
+
+    def registerTimer(self, due_ms):
+        self.timers.append(due_ms)
+
+
+def test_readings_of_a_busy_device_come_in_parts_and_in_order():
+    calls = []
+
+    class Recorder:
+        def usable(self, rules):
+            return [r for r in rules if r["payload"]]
+
+        def evaluate(self, dn, readings, state):
+            calls.append(readings)
+            return []
+
+    times = random.Random(5).sample(range(200_000), 100_000)
+    own = json.dumps([{"rule_key": "own", "payload": "p"}, {"rule_key": "empty", "payload": None}])
+    frames = [pd.DataFrame({"ts_ms": times[at:at + 5_000], "kafka_partition": 0, "kafka_offset": range(at, at + 5_000), "pos": 0, "value": 1.0,
+                            "rules": own, "reason": None}) for at in range(0, 100_000, 5_000)]
+    store = StoreInMemory()
+    keeper = TurnKeeper(Recorder, [("general", "p"), ("unused", None)], wait_ms=10)
+    keeper.init(store)
+    list(keeper.handleInputRows((DN,), iter(frames), None))
+    for clock in (150_010, 200_010):
+        list(keeper.handleExpiredTimer((DN,), SimpleNamespace(getCurrentWatermarkInMs=lambda: clock), None))
+        assert [t for c in calls for t in c["ts_ms"]] == sorted(t for t in times if t <= clock - 10)
+    assert not store.entries and max(map(len, calls)) < 50_000
+    assert {tuple(r["rule_key"] for r in rules) for c in calls for rules in c["candidates"]} == {("own", "general")}
