@@ -142,3 +142,20 @@ def test_evaluator_hooks_run_once_per_task(spark, work_dir):
     assert {r.evaluator_version for r in rows} == {"recording-1"}
     hooks = open(log_path).read().split()
     assert hooks.count("init") == hooks.count("destroy") >= 1
+
+
+def test_rules_that_an_evaluator_cannot_use_do_not_come_with_every_reading(spark):
+    class ListsRules(alarms.ThresholdPayloadEvaluator):
+        """Returns the keys of all rules that come with a reading."""
+
+        def evaluate(self, reading, rules):
+            return [key for key, _ in rules]
+
+    _, reads = _frames(spark)
+    snapshot = spark.createDataFrame(
+        [("event_1", json.dumps({"component": 10, "metric": "flow", "expr": "value gt 1"})),
+         ("event_2", json.dumps({"component": 10, "metric": "flow", "expr": "unknown"})),
+         ("event_3", json.dumps({"expr": "value lt 5"})), *[(f"event_{i}", "not json") for i in range(4, 50)]], "rule_key STRING, payload STRING")
+    out = alarms.apply_evaluator(reads, snapshot, ListsRules).collect()
+    assert {r.rule_key for r in out} == {"event_1", "event_3"}
+    assert sum(r.rule_key == "event_3" for r in out) == reads.count()
