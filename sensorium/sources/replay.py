@@ -8,10 +8,12 @@ grows, so a stopped job can be restarted on more data.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorium.sources.messages import read_message_files
+from sensorium.sources.messages import STORED_RECORD_SCHEMA, read_message_files
 from sensorium.sources.tables import table_path
 
 
@@ -26,18 +28,23 @@ def segmented(records: DataFrame, segments: int) -> DataFrame:
     return records.withColumn("segment", index)
 
 
-def publish(records_with_segment: DataFrame, folder: str, first: int, last: int) -> None:
+def publish(records_with_segment: DataFrame, folder: str, first: int, last: int) -> int:
     """Append segments ``first`` .. ``last`` (inclusive) to the topic folder,
-    each in its own write so that file times follow arrival order."""
+    each in its own write so that file times follow arrival order.
+
+    Returns how many files a segment has on average, counting from segment 0: a
+    large topic has many, and a batch of few files would then be a small part of a segment.
+    """
     for i in range(first, last + 1):
         (records_with_segment.filter(F.col("segment") == i).drop("segment")
          .write.mode("append").parquet(folder))
+    return ceil(len(records_with_segment.sparkSession.read.schema(STORED_RECORD_SCHEMA).parquet(folder).inputFiles()) / (last + 1))
 
 
 def replay_topic(spark: SparkSession, base_dir: str, topic: str, folder: str, segments: int = 4,
                  max_files_per_trigger: int = 1, min_partitions: int | None = None) -> DataFrame:
     """Spool a stored topic into ``folder`` and return it as a message stream
-    of at most ``max_files_per_trigger`` segment files per batch."""
+    of about ``max_files_per_trigger`` segments per batch, however many files each has."""
     records = segmented(spark.read.parquet(table_path(base_dir, topic)), segments)
-    publish(records, folder, 0, segments - 1)
-    return read_message_files(spark, folder, max_files_per_trigger, min_partitions)
+    files = publish(records, folder, 0, segments - 1)
+    return read_message_files(spark, folder, max_files_per_trigger * files, min_partitions)
