@@ -12,22 +12,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every round hangs the neighbours of each node on the smallest of them: first
     the larger neighbours, then the others.  The edges end as stars around the
-    smallest nodes.  Only minima are grouped, so a node with very many
-    neighbours is no burden to one task.  Loops and repeated edges are allowed.
+    smallest nodes: each node with a smaller neighbour has no other.  Only minima
+    and maxima are grouped, so a node with very many neighbours is no burden to
+    one task.  Loops and repeated edges are allowed.
     """
-    edges = cut_lineage(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    mark = None
+    edges = cut_lineage(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     while True:
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        hung = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        hung = hung.where("a <> b").distinct()
+        around = (edges.union(edges.select("b", "a")).groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high"))
+                  .select(F.col("a").alias("node"), F.least("a", "low").alias("component"),
+                          F.expr("low < a AND low < high").alias("open")))
+        around = cut_lineage(around)
+        if not around.agg(F.max("open")).first()[0]:
+            return around.select("node", "component")
+        hung = (edges.join(around, F.col("b") == F.col("node")).select("a", F.col("component").alias("b"))
+                .where("a IS NOT NULL AND b IS NOT NULL"))  # always true; lets both uses below share one shuffle
         least = hung.groupBy("a").agg(F.min("b").alias("least"))
-        moved = hung.join(least, "a")
-        edges = cut_lineage(moved.select(F.explode(F.array(F.struct("a", F.col("least").alias("b")),
-                                                           F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e"))
-                            .select("e.*").where("a <> b").distinct())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == mark:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b")).distinct()
-        mark = now
+        others = hung.join(least, "a").where("b <> least").select("b", "least")
+        edges = cut_lineage(least.union(others).distinct().toDF("a", "b"))

@@ -163,7 +163,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame
 
 
 def missing_links(members: DataFrame, least: float) -> DataFrame:
-    """Pairs ``a``, ``b`` that join different classes found in one bucket, as many as it takes to join them.
+    """Pairs ``a``, ``b`` of different classes that similar texts in one bucket join, as many as it takes to join them.
 
     ``members``: ``band``, ``n`` (the bucket's size), ``node``, ``class_id``,
     ``bands``, ``sketch`` and ``text``.  Large buckets are dealt into blocks, and
@@ -183,18 +183,18 @@ def missing_links(members: DataFrame, least: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[int, np.ndarray] = {}
 
-        def shingles(node: int, text: pa.Scalar) -> np.ndarray:
+        def shingles(node: int, texts: pa.ChunkedArray, at: int) -> np.ndarray:
             if node not in known:
                 if len(known) > 2000:
                     known.clear()
-                known[node] = counted(shingle_hashes(text.as_py()))
+                known[node] = counted(shingle_hashes(texts[at].as_py()))
             return known[node]
 
         def links(table: pa.Table) -> list[tuple[int, int]]:
             band, i, j = (table.column(c)[0].as_py() for c in ("band", "i", "j"))
             block, node, owner = (table.column(c).to_numpy() for c in ("block", "node", "class_id"))
             sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(node), SIZE)
-            bands = np.stack(table.column("bands").to_numpy())
+            bands, text = np.stack(table.column("bands").to_numpy()), table.column("text")
             joined: dict[int, int] = {}
 
             def root(c: int) -> int:
@@ -203,17 +203,18 @@ def missing_links(members: DataFrame, least: float) -> DataFrame:
                 return c
 
             found, left, right = [], np.flatnonzero(block == i), np.flatnonzero(block == j)
-            for at in range(0, len(left), 50):
-                part = left[at:at + 50]
-                agree = (sketch[part][:, None, :] == sketch[right][None, :, :]).sum(2)
-                x, y = np.nonzero((agree >= bound) & (owner[part][:, None] != owner[right][None, :]))
-                for a, b in zip(part[x], right[y]):
-                    if ((one := root(owner[a])) != (two := root(owner[b]))
-                            and bands[a][(bands[a] == bands[b]).argmax()] == band
-                            and similarity(shingles(node[a], table.column("text")[int(a)]),
-                                           shingles(node[b], table.column("text")[int(b)])) >= least):
-                        joined[one] = two
-                        found.append((node[a], node[b]))
+            for c in np.unique(owner[left]):
+                own, others = left[owner[left] == c], right[(owner[right] > c) if i == j else (owner[right] != c)]
+                for at in range(0, len(own), 50):
+                    part = own[at:at + 50]
+                    x, y = np.nonzero((sketch[part][:, None, :] == sketch[others][None, :, :]).sum(2) >= bound)
+                    x, y = part[x], others[y]
+                    first = bands[x, (bands[x] == bands[y]).argmax(1)] == band
+                    for a, b in zip(x[first], y[first]):
+                        if ((one := root(owner[a])) != (two := root(owner[b]))
+                                and similarity(shingles(node[a], text, int(a)), shingles(node[b], text, int(b))) >= least):
+                            joined[one] = two
+                            found.append((owner[a], owner[b]))
             return found
 
         def emit(table: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -245,10 +246,9 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     text, else null.  Other columns are ignored.
     """
     rows = cut_lineage(describe_texts(docs))
-    equal = rows.groupBy("text_hash").agg(F.min("doc_id").alias("node"))
-    nodes = (rows.join(equal, "text_hash").where(F.col("doc_id") == F.col("node"))
-             .select("node", "bands", "sketch"))
-    buckets = nodes.select("node", F.explode("bands").alias("band"))
+    nodes = cut_lineage(rows.groupBy("text_hash").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"),
+                                                      F.first("sketch").alias("sketch")))
+    buckets = nodes.where("node IS NOT NULL").select("node", F.explode("bands").alias("band"))
     sizes = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     buckets = cut_lineage(buckets.join(sizes, "band"))
     sought = buckets.groupBy("node").agg(F.sum("n").alias("shares"))
@@ -259,17 +259,17 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     hubs = buckets.join(sought, "node").groupBy("band").agg(F.max_by("node", weight).alias("hub"))
     pairs = (buckets.join(hubs, "band").where("node <> hub")
              .select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct())
-    links = cut_lineage(similar_pairs(pairs, texts, least))
-    classes = connected_components(links)
+    classes = connected_components(similar_pairs(pairs, texts, least)).withColumnRenamed("component", "class_id")
 
-    members = (buckets.join(classes, "node", "left")
-               .select("band", "n", "node", F.coalesce("component", "node").alias("class_id")))
+    class_id = F.coalesce("class_id", "node").alias("class_id")
+    members = buckets.join(classes, "node", "left").select("band", "n", "node", class_id)
     mixed = members.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
-    members = members.join(mixed.select("band"), "band", "left_semi").join(nodes, "node").join(texts, "node")
-    classes = connected_components(links.union(missing_links(members, least)))
+    members = (members.join(mixed.select("band"), "band", "left_semi")
+               .join(nodes.select("node", "bands", "sketch"), "node").join(texts, "node"))
+    joined = connected_components(missing_links(members, least)).withColumnRenamed("node", "class_id")
 
-    by_text = (equal.join(classes, "node", "left")
-               .select("text_hash", F.coalesce("component", "node").alias("class_id")))
+    by_text = (nodes.join(classes, "node", "left").select("text_hash", class_id).join(joined, "class_id", "left")
+               .select("text_hash", F.coalesce("component", "class_id").alias("class_id")))
     return rows.select("doc_id", "text_hash").join(by_text, "text_hash").select("doc_id", "text_hash", "class_id")
 
 

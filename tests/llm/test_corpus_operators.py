@@ -162,6 +162,15 @@ def test_components_equal_union_find(spark):
     assert {r["node"]: r["component"] for r in out} == {x: find(x) for x in nodes} and len(out) == len(nodes)
 
 
+def test_components_that_are_stars_take_no_further_round(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(components, "cut_lineage", lambda df: stored.append(df) or df.localCheckpoint())
+    edges = spark.createDataFrame([(1, x) for x in range(2, 30)] + [(50, 40), (50, 40)], "a LONG, b LONG")
+    out = {r["node"]: r["component"] for r in components.connected_components(edges).collect()}
+    assert out == {x: 1 for x in range(1, 30)} | {40: 40, 50: 40}
+    assert len(stored) == 2  # the edges and the smallest neighbours
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(6)
     errors = []
